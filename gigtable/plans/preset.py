@@ -69,3 +69,36 @@ class ListingSite:
 
 
 SITE = ListingSite()
+
+
+def _event_page_spec():
+    """Selectors of the agenda site's event detail page (schema.org microdata in div#eventinfo)."""
+    from gigtable.operators.html import Field, PageSpec, Step
+
+    def find(tag, nth=0, **attrs):
+        return Step(tag, tuple(attrs.items()), nth)
+
+    return PageSpec(
+        scope=find("div", id="eventinfo"),
+        fields=(
+            Field("name", (find("div", **{"class": "titlewithnav"}),)),
+            Field("start_date", (find("meta", itemprop="startDate"),), attr="content"),
+            Field("end_date", (find("meta", itemprop="endDate"),), attr="content"),
+            Field("location", (find("div", itemprop="location"), find("span", itemprop="name"))),
+            Field("address", (find("span", itemprop="streetAddress"),)),
+            Field("locality", (find("span", itemprop="addressLocality"),)),
+            Field("country", (find("span", itemprop="addressRegion"),)),
+            Field("latitude", (find("meta", itemprop="latitude"),), attr="content"),
+            Field("longitude", (find("meta", itemprop="longitude"),), attr="content"),
+            Field("capacity", (find("div", 1, **{"class": "table-partydetail"}),
+                               find("div", **{"class": "value-partydetail"})), digits_only=True),
+            Field("price", (find("div", itemprop="offers"),)),
+            Field("genre", (find("div", **{"class": "label-partydetail", "title": "Genre indication"}),
+                            Step("div", (("class", "value-partydetail"),), kind="next"))),
+            Field("lineup", (find("div", **{"class": "lineup-partydetail"}), find("div"))),
+            Field("state", (find("span", **{"class": "red smallfont"}),)),
+        ),
+    )
+
+
+EVENT_PAGE = _event_page_spec()
