@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def date_part(c: Column) -> Column:

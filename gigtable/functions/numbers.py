@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+_DECIMAL_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def plain_double(c: Column) -> Column:

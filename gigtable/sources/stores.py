@@ -9,7 +9,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from gigtable.plans.preset import CLEAN_NAMES, RAW_FIELDS, RAW_SCHEMA
 
 # Options that make CSV writing and reading exact inverses: a header, quotes escaped by
-# doubling, no whitespace trimming, and an empty quoted string distinct from NULL.
+# doubling, no whitespace trimming, quoted fields that may span lines. NULL is an empty
+# unquoted field and '' a quoted empty field ("").
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -18,9 +19,14 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "multiLine": "true",
 }
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
+# The reader returns this private-use character for a quoted empty field, so that it is told
+# apart from NULL (Spark turns any value equal to ``nullValue`` into NULL); it is mapped back
+# to '' right after reading.
+_EMPTY_MARK = "\ue000"
+_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
 
 
 def write_raw_store(df: DataFrame, path: str, year_col: str = "year", mode: str = "overwrite") -> None:
@@ -33,7 +39,7 @@ def write_raw_store(df: DataFrame, path: str, year_col: str = "year", mode: str
     (out.hint("rebalance", "year")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .options(**_CSV_OPTIONS)
+        .options(**_WRITE_OPTIONS)
         .partitionBy("year")
         .csv(path))
 
@@ -41,7 +47,9 @@ def write_raw_store(df: DataFrame, path: str, year_col: str = "year", mode: str
 def read_raw_store(spark: SparkSession, path: str) -> DataFrame:
     """Read the raw CSV store with its declared schema (14 strings) plus the folder's year."""
     schema = StructType(list(RAW_SCHEMA.fields) + [StructField("year", IntegerType(), True)])
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    raw = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    return raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in RAW_FIELDS],
+                      "year")
 
 
 def write_clean_table(clean: DataFrame, path: str) -> None:
