@@ -167,6 +167,25 @@ def _walk(page: _Page, start: int, steps: Sequence[Step]) -> int | None:
 _NON_DIGIT = re.compile(r"\D")
 
 
+def spec_from_dict(d: dict) -> PageSpec:
+    """A page spec from plain data (as read from JSON or YAML), for example::
+
+        {"scope": {"tag": "div", "attrs": {"id": "eventinfo"}},
+         "fields": [{"name": "title", "steps": [{"tag": "h1"}]},
+                    {"name": "starts", "steps": [{"tag": "meta", "attrs": {"itemprop": "startDate"}}],
+                     "attr": "content"}]}
+
+    A step may carry ``nth`` (0-based) and ``kind`` ('find' or 'next' for the next sibling).
+    """
+    def step(s: dict) -> Step:
+        return Step(s.get("tag"), tuple(sorted((s.get("attrs") or {}).items())), int(s.get("nth", 0)),
+                    s.get("kind", "find"))
+
+    fields = tuple(Field(f["name"], tuple(step(s) for s in f["steps"]), f.get("attr"), bool(f.get("digits_only", False)))
+                   for f in d["fields"])
+    return PageSpec(fields=fields, scope=step(d["scope"]) if d.get("scope") else None)
+
+
 def extract_record(html: str | None, spec: PageSpec) -> tuple[str | None, list[str | None]]:
     """(error, values) for one page: error 'no_html', 'no_scope' or None."""
     n = len(spec.fields)
