@@ -74,18 +74,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return labels.select("id", F.col("label").alias("component"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-             max_iter: int = 200) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
+             max_iter: int = 300, check_every: int = 10, broadcast_nodes: int = 2_000_000) -> DataFrame:
     """(id, rank) of an undirected graph: rank(i) = (1-d)/N + d*(sum of rank(j)/deg(j) over
     neighbours j + S/N), S the rank held by nodes without neighbours; ranks sum to 1.
 
     Nodes without neighbours all share one rank c = (1-d)/(N - d*D) (D of them), so S = D*c is
-    known up front and only connected nodes iterate, until the largest change is below ``tol``
-    times the smallest possible rank.
+    known up front and only connected nodes iterate, starting from degree-proportional ranks.
+    The edge list (with 1/deg of its source) is checkpointed once, partitioned by source, so an
+    iteration moves only the node ranks to the edges and one partial sum per target node.
+    Every ``check_every`` iterations the ranks are checkpointed and iteration stops once no
+    rank moved by more than ``tol`` (relative) since the previous check.
     """
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
-    e = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    deg = e.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
+    e = _checkpoint(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
+    deg = _checkpoint(e.groupBy("u").agg(F.count(F.lit(1)).alias("deg")))
     ids = nodes.select("id").distinct()
     counts = ids.join(deg, ids["id"] == deg["u"], "left").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("deg").isNull()).alias("d")).first()
@@ -94,18 +97,28 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         return ids.withColumn("rank", F.lit(None).cast("double"))
     lone = (1 - damping) / (n - damping * d_count)
     base = ((1 - damping) + damping * d_count * lone) / n
-    e = _checkpoint(e.join(deg, "u"))
-    ranks = _checkpoint(deg.select(F.col("u").alias("id"), "deg", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_iter):
-        contrib = e.join(ranks.select(F.col("id").alias("u"), F.col("rank").alias("ru")), "u") \
-            .groupBy("v").agg(F.sum(F.col("ru") / F.col("deg")).alias("c"))
-        new = ranks.join(contrib, ranks["id"] == contrib["v"], "left").select(
-            "id", "deg", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"), ranks["rank"].alias("_old"))
-        new = _checkpoint(new)
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = new.drop("_old")
-        if delta is None or delta < tol * base:
-            break
-    connected = ranks.select("id", "rank")
+    parts = max(e.sparkSession.sparkContext.defaultParallelism, int(e.rdd.getNumPartitions()))
+    weighted = _checkpoint(e.join(deg, "u").select("u", "v", (F.lit(1.0) / F.col("deg")).alias("w"))
+                           .repartition(parts, "u"))
+    total_deg = deg.agg(F.sum("deg")).first()[0]
+    spread = 1.0 - d_count * lone - (n - d_count) * base
+    ranks = deg.select(F.col("u").alias("id"), (F.lit(base) + F.lit(spread) * F.col("deg") / F.lit(total_deg)).alias("rank"))
+    checked = _checkpoint(ranks)
+    ranks = checked
+    # The rank table has one row per connected node (n is known), so it is broadcast to the
+    # edge partitions while it fits the bound; beyond it both sides shuffle on the node id.
+    small = (n - d_count) <= broadcast_nodes
+    for it in range(1, max_iter + 1):
+        current = ranks.select(F.col("id").alias("u"), F.col("rank").alias("ru"))
+        contrib = weighted.join(F.broadcast(current) if small else current, "u") \
+            .groupBy("v").agg(F.sum(F.col("ru") * F.col("w")).alias("c"))
+        ranks = contrib.select(F.col("v").alias("id"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"))
+        if it % check_every == 0 or it == max_iter:
+            ranks = _checkpoint(ranks)
+            moved = ranks.join(checked.withColumnRenamed("rank", "_old"), "id") \
+                .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+            checked = ranks
+            if moved is None or moved < tol:
+                break
     lonely = ids.join(deg, ids["id"] == deg["u"], "left_anti").withColumn("rank", F.lit(lone))
-    return connected.unionByName(lonely)
+    return ranks.select("id", "rank").unionByName(lonely)

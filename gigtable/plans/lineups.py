@@ -9,8 +9,6 @@ from pyspark.sql.window import Window
 from gigtable.operators import stats
 from gigtable.plans.clean import clean_events
 
-COUNT = F.count(F.lit(1))
-
 
 def performer_rows(clean: DataFrame) -> DataFrame:
     """(Edition, performer) once per clean row that lists the performer."""
@@ -23,7 +21,7 @@ def tag_rows(clean: DataFrame) -> DataFrame:
 
 
 def appearances(clean: DataFrame) -> DataFrame:
-    return performer_rows(clean).groupBy("Edition", "performer").agg(COUNT.alias("events"))
+    return performer_rows(clean).groupBy("Edition", "performer").agg(F.count(F.lit(1)).alias("events"))
 
 
 def performer_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +29,7 @@ def performer_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_performers(spark: SparkSession, tables_dir: str, top: int = 25) -> DataFrame:
-    totals = performer_rows(clean_events(spark, tables_dir)).groupBy("performer").agg(COUNT.alias("events"))
+    totals = performer_rows(clean_events(spark, tables_dir)).groupBy("performer").agg(F.count(F.lit(1)).alias("events"))
     return stats.global_top(totals, [F.desc("events"), F.asc("performer")], top).select("rank", "performer", "events")
 
 
@@ -46,7 +44,7 @@ def returning_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
     app = appearances(clean_events(spark, tables_dir)).where(F.col("Edition").isNotNull()).select("Edition", "performer")
     before = app.select((F.col("Edition") + 1).alias("Edition"), "performer", F.lit(True).alias("_ret"))
     joined = app.join(before, ["Edition", "performer"], "left")
-    return joined.groupBy("Edition").agg(COUNT.alias("performers"), F.count("_ret").alias("returning")) \
+    return joined.groupBy("Edition").agg(F.count(F.lit(1)).alias("performers"), F.count("_ret").alias("returning")) \
         .withColumn("share", F.col("returning") / F.col("performers"))
 
 
@@ -67,7 +65,7 @@ def approx_top_performers(spark: SparkSession, tables_dir: str, share: float = 0
 
 
 def genre_counts(clean: DataFrame) -> DataFrame:
-    return tag_rows(clean).groupBy("Edition", "tag").agg(COUNT.alias("events"))
+    return tag_rows(clean).groupBy("Edition", "tag").agg(F.count(F.lit(1)).alias("events"))
 
 
 def genre_counts_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +80,7 @@ def top_genres_per_edition(spark: SparkSession, tables_dir: str, top: int = 5) -
 
 def genre_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = clean_events(spark, tables_dir).where(F.col("Edition").isNotNull())
-    tagged = clean.where(F.size("Genre") > 0).groupBy("Edition").agg(COUNT.alias("tagged"))
+    tagged = clean.where(F.size("Genre") > 0).groupBy("Edition").agg(F.count(F.lit(1)).alias("tagged"))
     share = genre_counts(clean).join(tagged, "Edition").withColumn("share", F.col("events") / F.col("tagged"))
     prev = share.select((F.col("Edition") + 1).alias("Edition"), "tag", F.col("share").alias("_prev"))
     prev_tagged = tagged.select((F.col("Edition") + 1).alias("Edition"), F.col("tagged").alias("_prev_tagged"))
@@ -103,7 +101,7 @@ def performer_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = clean_events(spark, tables_dir).where((F.size("Lineup") > 0) & (F.size("Genre") > 0))
     rows = c.select(F.array_distinct("Lineup").alias("ps"), F.array_distinct("Genre").alias("ts"))
     # identical (line-up, tags) rows are counted once with a weight before any explode
-    rows = rows.groupBy("ps", "ts").agg(COUNT.alias("w"))
+    rows = rows.groupBy("ps", "ts").agg(F.count(F.lit(1)).alias("w"))
     per_p = rows.select(F.explode("ps").alias("performer"), "ts", "w")
     tagged = per_p.groupBy("performer").agg(F.sum("w").alias("tagged_events"))
     pt = per_p.select("performer", F.explode("ts").alias("tag"), "w").groupBy("performer", "tag").agg(F.sum("w").alias("n"))
@@ -114,9 +112,9 @@ def performer_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def venue_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = clean_events(spark, tables_dir).where(F.col("VenueName").isNotNull() & (F.size("Genre") > 0))
-    tagged = c.groupBy("VenueName").agg(COUNT.alias("tagged_events"))
+    tagged = c.groupBy("VenueName").agg(F.count(F.lit(1)).alias("tagged_events"))
     vt = c.select("VenueName", F.explode(F.array_distinct("Genre")).alias("tag")).groupBy("VenueName", "tag") \
-        .agg(COUNT.alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     top = _top_tag(vt, "VenueName")
     return top.join(tagged, "VenueName").select(
         "VenueName", F.col("tag").alias("top_tag"), F.col("n").alias("top_tag_events"), "tagged_events",

@@ -9,7 +9,7 @@ from gigtable.plans.preset import RAW_FIELDS
 from gigtable.sources import stores
 from gigtable.sources.tables import new_location, read_table
 
-COUNT = F.count(F.lit(1))
+
 EVENT_KEY = ["year", "_k_name", "_k_start", "_k_address"]
 
 
@@ -64,10 +64,10 @@ def merge_recrawled_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crawl_files_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "raw_listings")
     cols = RAW_FIELDS + ["year", "crawled_at", "source_file"]
-    per_row = raw.groupBy(*cols).agg(COUNT.alias("_n"))
+    per_row = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy("source_file").agg(
         F.min("year").alias("year"), F.min("crawled_at").alias("first_crawled_at"),
-        F.max("crawled_at").alias("last_crawled_at"), F.sum("_n").alias("rows"), COUNT.alias("distinct_rows"))
+        F.max("crawled_at").alias("last_crawled_at"), F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
 
 
 def recrawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,12 +75,12 @@ def recrawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "raw_listings")
     rows = with_event_key(raw.select(*RAW_FIELDS, "year", "crawled_at").distinct())
     per_crawl = rows.groupBy(*EVENT_KEY, "crawled_at").agg(
-        COUNT.alias("n"), F.first(F.trim("state")).alias("state"), F.first(F.trim("price")).alias("price"))
+        F.count(F.lit(1)).alias("n"), F.first(F.trim("state")).alias("state"), F.first(F.trim("price")).alias("price"))
     snap = F.struct("n", "state", "price")
     per_event = per_crawl.groupBy(*EVENT_KEY).agg(
         F.min_by(snap, F.col("crawled_at")).alias("old"), F.max_by(snap, F.col("crawled_at")).alias("new"),
         F.min("crawled_at").alias("first_crawled_at"), F.max("crawled_at").alias("last_crawled_at"),
-        COUNT.alias("crawls"))
+        F.count(F.lit(1)).alias("crawls"))
     usable = per_event.where((F.col("crawls") >= 2) & (F.col("old.n") == 1) & (F.col("new.n") == 1))
     fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"old.{f}").alias("old_value"),
                                 F.col(f"new.{f}").alias("new_value")) for f in ("state", "price")])

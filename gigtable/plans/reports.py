@@ -12,13 +12,11 @@ from gigtable.plans.clean import clean_events
 from gigtable.plans.preset import CLEAN_NAMES
 from gigtable.sources.tables import new_location
 
-COUNT = F.count(F.lit(1))
-
 
 def venue_edition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and lowest door price per edition and canonical venue."""
     return (clean_events(spark, tables_dir).groupBy("Edition", "VenueName")
-            .agg(COUNT.alias("events"), F.min("PriceDoor").alias("min_door_price")))
+            .agg(F.count(F.lit(1)).alias("events"), F.min("PriceDoor").alias("min_door_price")))
 
 
 def edition_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +24,7 @@ def edition_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = clean_events(spark, tables_dir)
     free = (F.col("PricePresale") == 0) & (F.col("PriceDoor") == 0)
     return c.groupBy("Edition").agg(
-        COUNT.alias("events"), F.count_distinct("VenueName").alias("venues"),
+        F.count(F.lit(1)).alias("events"), F.count_distinct("VenueName").alias("venues"),
         F.count_if("IsSoldOut").alias("sold_out"), F.count_if("IsCancelled").alias("cancelled"),
         F.count_if(F.coalesce(free, F.lit(False))).alias("free_events"),
         F.avg("EventDurationMin").alias("avg_duration_min"))
@@ -36,12 +34,12 @@ def venue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = clean_events(spark, tables_dir).where(F.col("VenueName").isNotNull())
     return c.groupBy("VenueName").agg(
         F.min("Edition").alias("first_edition"), F.max("Edition").alias("last_edition"),
-        F.count_distinct("Edition").alias("editions"), COUNT.alias("events"))
+        F.count_distinct("Edition").alias("editions"), F.count(F.lit(1)).alias("events"))
 
 
 def venue_events(clean: DataFrame) -> DataFrame:
     return (clean.where(F.col("Edition").isNotNull() & F.col("VenueName").isNotNull())
-                 .groupBy("Edition", "VenueName").agg(COUNT.alias("events")))
+                 .groupBy("Edition", "VenueName").agg(F.count(F.lit(1)).alias("events")))
 
 
 def top_venues_per_edition(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
@@ -63,20 +61,20 @@ def venue_event_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def venue_status_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = clean_events(spark, tables_dir).where(F.col("VenueName").isNotNull())
     return c.groupBy("VenueName").agg(
-        COUNT.alias("events"), F.count_if("IsSoldOut").alias("sold_out"), F.count_if("IsCancelled").alias("cancelled"),
+        F.count(F.lit(1)).alias("events"), F.count_if("IsSoldOut").alias("sold_out"), F.count_if("IsCancelled").alias("cancelled"),
     ).withColumns({"sold_out_rate": F.col("sold_out") / F.col("events"),
                    "cancel_rate": F.col("cancelled") / F.col("events")})
 
 
 def start_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = clean_events(spark, tables_dir).where(F.col("Edition").isNotNull() & F.col("StartTime").isNotNull())
-    counts = c.groupBy("Edition", F.substring("StartTime", 1, 2).cast("int").alias("start_hour")).agg(COUNT.alias("events"))
+    counts = c.groupBy("Edition", F.substring("StartTime", 1, 2).cast("int").alias("start_hour")).agg(F.count(F.lit(1)).alias("events"))
     return counts.withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("Edition")))
 
 
 def festival_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = clean_events(spark, tables_dir).where(F.col("StartDate").isNotNull())
-    return c.groupBy("StartDate").agg(COUNT.alias("events"), F.count_if("IsSoldOut").alias("sold_out")).select(
+    return c.groupBy("StartDate").agg(F.count(F.lit(1)).alias("events"), F.count_if("IsSoldOut").alias("sold_out")).select(
         "StartDate", F.year("StartDate").alias("Edition"), (F.weekday("StartDate") + 1).alias("weekday"),
         "events", "sold_out")
 
@@ -85,7 +83,7 @@ def title_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies in clean event names; a word counts once per row."""
     c = clean_events(spark, tables_dir).where(F.col("EventName").isNotNull())
     words = c.select("Edition", F.explode(F.array_distinct(text.title_words(F.col("EventName")))).alias("word"))
-    return words.groupBy("word").agg(COUNT.alias("events"), F.count_distinct("Edition").alias("editions"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("events"), F.count_distinct("Edition").alias("editions"))
 
 
 def price_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +99,7 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     """Door-price quartiles from a bounded-memory quantile sketch (rank error n/accuracy)."""
     c = clean_events(spark, tables_dir).where(F.col("Edition").isNotNull() & F.col("PriceDoor").isNotNull())
     qs = F.percentile_approx(F.col("PriceDoor").cast("double"), [0.25, 0.5, 0.75], accuracy)
-    return c.groupBy("Edition").agg(COUNT.alias("n"), qs.alias("q")).select(
+    return c.groupBy("Edition").agg(F.count(F.lit(1)).alias("n"), qs.alias("q")).select(
         "Edition", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"))
 
 
@@ -114,15 +112,15 @@ def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     Identical rows are collapsed first, so a heavily repeated listing costs one row.
     """
     c = clean_events(spark, tables_dir)
-    versions = c.groupBy(*CLEAN_NAMES).agg(COUNT.alias("_n"))
+    versions = c.groupBy(*CLEAN_NAMES).agg(F.count(F.lit(1)).alias("_n"))
     return (versions.groupBy(*EVENT_KEY)
-            .agg(F.sum("_n").alias("copies"), COUNT.alias("versions"))
+            .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("copies") >= 2))
 
 
 def merged_events(clean: DataFrame) -> DataFrame:
     return clean.groupBy(*EVENT_KEY).agg(
-        COUNT.alias("copies"), F.bool_or("IsSoldOut").alias("IsSoldOut"), F.bool_or("IsCancelled").alias("IsCancelled"),
+        F.count(F.lit(1)).alias("copies"), F.bool_or("IsSoldOut").alias("IsSoldOut"), F.bool_or("IsCancelled").alias("IsCancelled"),
         F.min("PricePresale").alias("PricePresale"), F.min("PriceDoor").alias("PriceDoor"),
         F.max("Capacity").alias("Capacity"))
 
@@ -147,7 +145,7 @@ def price_capacity_correlation(spark: SparkSession, tables_dir: str) -> DataFram
     c = clean_events(spark, tables_dir).where(
         F.col("Edition").isNotNull() & F.col("PriceDoor").isNotNull() & F.col("Capacity").isNotNull())
     return c.groupBy("Edition").agg(
-        COUNT.alias("n"), F.corr(F.col("PriceDoor").cast("double"), F.col("Capacity").cast("double")).alias("corr"))
+        F.count(F.lit(1)).alias("n"), F.corr(F.col("PriceDoor").cast("double"), F.col("Capacity").cast("double")).alias("corr"))
 
 
 def edition_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20241017) -> DataFrame:
@@ -160,7 +158,7 @@ def address_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gigtable.plans.clean import featured_rows, raw_listings
     rows = featured_rows(raw_listings(spark, tables_dir)).where(F.col("Address").isNotNull())
     keyed = rows.select(text.address_match_key(F.col("Address")).alias("match_key"), "Address")
-    per_spelling = keyed.groupBy("match_key", "Address").agg(COUNT.alias("_n"))
+    per_spelling = keyed.groupBy("match_key", "Address").agg(F.count(F.lit(1)).alias("_n"))
     return (per_spelling.groupBy("match_key")
             .agg(F.array_sort(F.collect_list("Address")).alias("variants"), F.sum("_n").alias("rows"))
             .where(F.size("variants") >= 2))

@@ -16,8 +16,6 @@ from gigtable.plans.preset import EVENT_PAGE, RAW_FIELDS, SITE, ListingSite
 from gigtable.sources import stores
 from gigtable.sources.tables import new_location, read_table
 
-COUNT = F.count(F.lit(1))
-
 
 def listing_links_of(listing_pages: DataFrame, site: ListingSite = SITE) -> DataFrame:
     """Event links of agenda pages in page order: page_id, year, pos, href, event_url."""
@@ -32,7 +30,7 @@ def latest_pages(detail_pages: DataFrame) -> DataFrame:
     often costs one row per task, not all its pages.
     """
     latest = F.max_by(F.struct("page_id", "fetched_at", "http_status", "html"), F.struct("fetched_at", "page_id"))
-    return (detail_pages.groupBy("url").agg(latest.alias("p"), COUNT.alias("fetch_count"))
+    return (detail_pages.groupBy("url").agg(latest.alias("p"), F.count(F.lit(1)).alias("fetch_count"))
             .select("url", "p.page_id", "p.fetched_at", "p.http_status", "p.html", "fetch_count"))
 
 
@@ -59,7 +57,7 @@ def crawl_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linked events whose detail page was never stored."""
     links = listing_links(spark, tables_dir)
     stored = read_table(spark, tables_dir, "detail_pages").select(F.col("url").alias("event_url"))
-    per_url = links.groupBy("event_url").agg(F.min("year").alias("year"), COUNT.alias("link_count"))
+    per_url = links.groupBy("event_url").agg(F.min("year").alias("year"), F.count(F.lit(1)).alias("link_count"))
     return per_url.join(stored, "event_url", "left_anti")
 
 
@@ -67,7 +65,7 @@ def orphan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored detail pages that no agenda page links to."""
     linked = listing_links(spark, tables_dir).select(F.col("event_url").alias("url"))
     pages = read_table(spark, tables_dir, "detail_pages")
-    per_url = pages.groupBy("url").agg(COUNT.alias("fetches"), F.max("fetched_at").alias("last_fetched_at"))
+    per_url = pages.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"), F.max("fetched_at").alias("last_fetched_at"))
     return per_url.join(linked, "url", "left_anti")
 
 
@@ -92,7 +90,7 @@ def refetch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = listing_links(spark, tables_dir)
-    return (links.groupBy("page_id", "event_url").agg(COUNT.alias("occurrences"), F.min("pos").alias("first_pos"))
+    return (links.groupBy("page_id", "event_url").agg(F.count(F.lit(1)).alias("occurrences"), F.min("pos").alias("first_pos"))
                  .where(F.col("occurrences") >= 2))
 
 
@@ -113,8 +111,8 @@ def page_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def links_per_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
     lp = read_table(spark, tables_dir, "listing_pages")
-    pages = lp.groupBy("year").agg(COUNT.alias("pages"))
-    links = listing_links_of(lp).groupBy("year").agg(COUNT.alias("links"), F.count_distinct("event_url").alias("distinct_events"))
+    pages = lp.groupBy("year").agg(F.count(F.lit(1)).alias("pages"))
+    links = listing_links_of(lp).groupBy("year").agg(F.count(F.lit(1)).alias("links"), F.count_distinct("event_url").alias("distinct_events"))
     return pages.join(links, "year", "left").select(
         "year", "pages", F.coalesce("links", F.lit(0)).alias("links"),
         F.coalesce("distinct_events", F.lit(0)).alias("distinct_events"))
@@ -141,7 +139,7 @@ def extraction_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = page_fields(latest_pages(read_table(spark, tables_dir, "detail_pages")).select("page_id", "url", "html"))
     rec = links.join(parsed.select(F.col("url").alias("event_url"), "error", *RAW_FIELDS), "event_url") \
         .where(F.col("error").isNull())
-    counts = rec.groupBy("year").agg(COUNT.alias("records"), *[F.count(c).alias(c) for c in RAW_FIELDS])
+    counts = rec.groupBy("year").agg(F.count(F.lit(1)).alias("records"), *[F.count(c).alias(c) for c in RAW_FIELDS])
     pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("present")) for c in RAW_FIELDS])
     return counts.select("year", "records", F.inline(pairs)).select(
         "year", "field", "records", "present", (F.col("present") / F.col("records")).alias("share"))
