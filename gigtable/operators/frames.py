@@ -46,28 +46,35 @@ def mutual_fill(a: Column, b: Column) -> tuple[Column, Column]:
 def with_row_features(df: DataFrame, site: ListingSite = SITE) -> DataFrame:
     """All per-row clean columns of a trimmed, filtered raw frame (everything but VenueName).
 
-    Input columns: the 12 trimmed raw fields. Output adds EventName, dates and times, duration,
-    Edition, LocationLabel, Address (label), coordinates, capacity, prices, tags, names, flags.
+    The 12 raw fields come out as ``raw_<field>``: Spark resolves names case-insensitively, so
+    the raw ``address`` and the clean ``Address`` could not both keep their names. Output adds
+    EventName, dates and times, duration, Edition, LocationLabel, Address (label), coordinates,
+    capacity, prices, tags, names and flags.
     """
-    start_d, end_d = dates.date_part(F.col("start_date")), dates.date_part(F.col("end_date"))
-    start_t, end_t = dates.time_part(F.col("start_date")), dates.time_part(F.col("end_date"))
-    presale = numbers.labelled_amount(F.col("price"), site.presale_label, site.free_text)
-    door = numbers.labelled_amount(F.col("price"), site.door_label, site.free_text)
+    df = df.withColumnsRenamed({c: f"raw_{c}" for c in KEPT_FIELDS})
+
+    def raw(c: str) -> Column:
+        return F.col(f"raw_{c}")
+
+    start_d, end_d = dates.date_part(raw("start_date")), dates.date_part(raw("end_date"))
+    start_t, end_t = dates.time_part(raw("start_date")), dates.time_part(raw("end_date"))
+    presale = numbers.labelled_amount(raw("price"), site.presale_label, site.free_text)
+    door = numbers.labelled_amount(raw("price"), site.door_label, site.free_text)
     presale, door = mutual_fill(presale, door)
     staged = df.withColumns({
-        "EventName": text.normalize_title(F.col("name"), text.title_patterns(site.festival_tag)),
+        "EventName": text.normalize_title(raw("name"), text.title_patterns(site.festival_tag)),
         "StartDate": start_d, "StartTime": start_t, "EndDate": end_d, "EndTime": end_t,
-        "LocationLabel": text.normalize_label(F.col("location")),
-        "Address": text.normalize_label(F.col("address")),
-        "Latitude": numbers.plain_double(F.col("latitude")),
-        "Longitude": numbers.plain_double(F.col("longitude")),
-        "Capacity": numbers.plain_int(F.col("capacity")),
+        "LocationLabel": text.normalize_label(raw("location")),
+        "Address": text.normalize_label(raw("address")),
+        "Latitude": numbers.plain_double(raw("latitude")),
+        "Longitude": numbers.plain_double(raw("longitude")),
+        "Capacity": numbers.plain_int(raw("capacity")),
         "PricePresale": numbers.comma_decimal(presale),
         "PriceDoor": numbers.comma_decimal(door),
-        "Genre": text.tokenize_tags(F.col("genre")),
-        "Lineup": text.tokenize_names(F.col("lineup")),
-        "IsSoldOut": text.contains_flag(F.col("state"), site.sold_out_word),
-        "IsCancelled": text.contains_flag(F.col("state"), site.cancelled_word),
+        "Genre": text.tokenize_tags(raw("genre")),
+        "Lineup": text.tokenize_names(raw("lineup")),
+        "IsSoldOut": text.contains_flag(raw("state"), site.sold_out_word),
+        "IsCancelled": text.contains_flag(raw("state"), site.cancelled_word),
     })
     return staged.withColumns({
         "EventDurationMin": dates.duration_minutes(

@@ -50,6 +50,11 @@ def run_cleaning_job(spark: SparkSession, raw_store: str, clean_path: str, site:
 
 # ---- single steps, each over the rows the cleaning job sees at that point ----------------
 
+def _raw(field: str):
+    """A trimmed raw field under its own name (the feature step carries it as raw_<field>)."""
+    return F.col(f"raw_{field}").alias(field)
+
+
 def trim_rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frames.trim_fields(raw_listings(spark, tables_dir))
 
@@ -59,24 +64,24 @@ def drop_umbrella_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_event_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return featured_rows(raw_listings(spark, tables_dir)).select("name", "EventName")
+    return featured_rows(raw_listings(spark, tables_dir)).select(_raw("name"), "EventName")
 
 
 def split_start_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return featured_rows(raw_listings(spark, tables_dir)).select(
-        "start_date", "end_date", "StartDate", "StartTime", "EndDate", "EndTime")
+        _raw("start_date"), _raw("end_date"), "StartDate", "StartTime", "EndDate", "EndTime")
 
 
 def event_duration_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return featured_rows(raw_listings(spark, tables_dir)).select("start_date", "end_date", "EventDurationMin")
+    return featured_rows(raw_listings(spark, tables_dir)).select(_raw("start_date"), _raw("end_date"), "EventDurationMin")
 
 
 def edition_from_start(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return featured_rows(raw_listings(spark, tables_dir), keep=("year",)).select("start_date", "year", "Edition")
+    return featured_rows(raw_listings(spark, tables_dir), keep=("year",)).select(_raw("start_date"), "year", "Edition")
 
 
 def venue_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return featured_rows(raw_listings(spark, tables_dir)).select("location", "address", "LocationLabel", "Address")
+    return featured_rows(raw_listings(spark, tables_dir)).select(_raw("location"), _raw("address"), "LocationLabel", "Address")
 
 
 def canonical_venue_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,30 +90,30 @@ def canonical_venue_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_canonical_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = featured_rows(raw_listings(spark, tables_dir)).select("location", "address", "Address", "LocationLabel")
+    rows = featured_rows(raw_listings(spark, tables_dir)).select("raw_location", "raw_address", "Address", "LocationLabel")
     lookup = venues.shortest_per_key(rows)
-    return venues.attach_canonical(rows, lookup).select("location", "address", "Address", "VenueName")
+    return venues.attach_canonical(rows, lookup).select(_raw("location"), _raw("address"), "Address", "VenueName")
 
 
 def coordinates_and_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return featured_rows(raw_listings(spark, tables_dir)).select(
-        "latitude", "longitude", "capacity", "Latitude", "Longitude", "Capacity")
+        _raw("latitude"), _raw("longitude"), _raw("capacity"), "Latitude", "Longitude", "Capacity")
 
 
 def status_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return featured_rows(raw_listings(spark, tables_dir)).select("state", "IsSoldOut", "IsCancelled")
+    return featured_rows(raw_listings(spark, tables_dir)).select(_raw("state"), "IsSoldOut", "IsCancelled")
 
 
 def ticket_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return featured_rows(raw_listings(spark, tables_dir)).select("price", "PricePresale", "PriceDoor")
+    return featured_rows(raw_listings(spark, tables_dir)).select(_raw("price"), "PricePresale", "PriceDoor")
 
 
 def genre_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return featured_rows(raw_listings(spark, tables_dir)).select("genre", "Genre")
+    return featured_rows(raw_listings(spark, tables_dir)).select(_raw("genre"), "Genre")
 
 
 def lineup_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return featured_rows(raw_listings(spark, tables_dir)).select("lineup", "Lineup")
+    return featured_rows(raw_listings(spark, tables_dir)).select(_raw("lineup"), "Lineup")
 
 
 def inside_city_box(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,8 +123,8 @@ def inside_city_box(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unparsed_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price texts from which no amount could be read, with their frequency."""
     rows = featured_rows(raw_listings(spark, tables_dir))
-    return (rows.where(F.col("price").isNotNull() & F.col("PricePresale").isNull() & F.col("PriceDoor").isNull())
-                .groupBy("price").agg(F.count(F.lit(1)).alias("rows")))
+    return (rows.where(F.col("raw_price").isNotNull() & F.col("PricePresale").isNull() & F.col("PriceDoor").isNull())
+                .groupBy(_raw("price")).agg(F.count(F.lit(1)).alias("rows")))
 
 
 def edition_slice(spark: SparkSession, tables_dir: str, edition: int = 2015) -> DataFrame:
@@ -127,3 +132,49 @@ def edition_slice(spark: SparkSession, tables_dir: str, edition: int = 2015) ->
     path = new_location(spark, "clean_events")
     stores.write_clean_table(clean_events(spark, tables_dir), path)
     return stores.read_edition(spark, path, edition)
+
+
+# ---- reference SQL (DuckDB) of the same steps, over a table named raw_listings -------------
+
+def with_clean_sql(body: str) -> str:
+    """Prefix ``body`` with a ``clean`` relation holding the clean rows (plus the trimmed raw
+    fields as t_name, t_start, ... and LocationLabel), computed by ``clean_listings.sql``."""
+    from pathlib import Path
+    clean = Path(__file__).with_name("clean_listings.sql").read_text()
+    body = body.strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH clean AS ({clean}), {body[5:]}"
+    return f"WITH clean AS ({clean}) {body}"
+
+
+CLEAN_COLUMNS_SQL = ("Edition, EventName, StartDate, StartTime, EndDate, EndTime, EventDurationMin, VenueName, "
+                     "Address, Latitude, Longitude, PricePresale, PriceDoor, Capacity, Genre, Lineup, IsSoldOut, "
+                     "IsCancelled")
+KEPT_FIELDS_SQL = ("t_name AS name, t_start AS start_date, t_end AS end_date, t_location AS location, "
+                   "t_address AS address, t_latitude AS latitude, t_longitude AS longitude, t_capacity AS capacity, "
+                   "t_price AS price, t_genre AS genre, t_lineup AS lineup, t_state AS state")
+
+TRIMMED_FIELDS_SQL = ("SELECT trim(name, ' ') AS name, trim(start_date, ' ') AS start_date, trim(end_date, ' ') AS end_date, "
+                      "trim(location, ' ') AS location, trim(address, ' ') AS address, trim(latitude, ' ') AS latitude, "
+                      "trim(longitude, ' ') AS longitude, trim(capacity, ' ') AS capacity, trim(price, ' ') AS price, "
+                      "trim(genre, ' ') AS genre, trim(lineup, ' ') AS lineup, trim(state, ' ') AS state FROM raw_listings")
+KEPT_ROWS_SQL = f"SELECT {KEPT_FIELDS_SQL} FROM clean"
+TITLES_SQL = "SELECT t_name AS name, EventName FROM clean"
+DATE_PARTS_SQL = "SELECT t_start AS start_date, t_end AS end_date, StartDate, StartTime, EndDate, EndTime FROM clean"
+DURATIONS_SQL = "SELECT t_start AS start_date, t_end AS end_date, EventDurationMin FROM clean"
+EDITIONS_SQL = "SELECT t_start AS start_date, t_year AS year, Edition FROM clean"
+LABELS_SQL = "SELECT t_location AS location, t_address AS address, LocationLabel, Address FROM clean"
+VENUE_LOOKUP_SQL = "SELECT DISTINCT Address, VenueName FROM clean WHERE Address IS NOT NULL"
+ATTACHED_VENUES_SQL = "SELECT t_location AS location, t_address AS address, Address, VenueName FROM clean"
+TYPED_NUMBERS_SQL = ("SELECT t_latitude AS latitude, t_longitude AS longitude, t_capacity AS capacity, "
+                     "Latitude, Longitude, Capacity FROM clean")
+FLAGS_SQL = "SELECT t_state AS state, IsSoldOut, IsCancelled FROM clean"
+PRICES_SQL = "SELECT t_price AS price, PricePresale, PriceDoor FROM clean"
+GENRE_TAGS_SQL = "SELECT t_genre AS genre, Genre FROM clean"
+LINEUP_NAMES_SQL = "SELECT t_lineup AS lineup, Lineup FROM clean"
+CLEAN_TABLE_SQL = f"SELECT {CLEAN_COLUMNS_SQL} FROM clean"
+CITY_BOX_SQL = (f"SELECT {CLEAN_COLUMNS_SQL} FROM clean "
+                "WHERE Latitude BETWEEN 52.28 AND 52.50 AND Longitude BETWEEN 4.63 AND 5.08")
+EDITION_2015_SQL = f"SELECT {CLEAN_COLUMNS_SQL} FROM clean WHERE Edition = 2015"
+UNPARSED_PRICES_SQL = ("SELECT t_price AS price, count(*) AS rows FROM clean "
+                       "WHERE t_price IS NOT NULL AND PricePresale IS NULL AND PriceDoor IS NULL GROUP BY t_price")

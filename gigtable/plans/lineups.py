@@ -119,3 +119,59 @@ def venue_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.join(tagged, "VenueName").select(
         "VenueName", F.col("tag").alias("top_tag"), F.col("n").alias("top_tag_events"), "tagged_events",
         (F.col("n") / F.col("tagged_events")).alias("share"))
+
+
+# ---- reference SQL (DuckDB) over the clean relation of clean.with_clean_sql ----------------
+
+_PERFORMERS = "SELECT Edition, unnest(list_distinct(Lineup)) AS performer FROM clean"
+_TAGS = "SELECT Edition, unnest(list_distinct(Genre)) AS tag FROM clean"
+PERFORMER_APPEARANCES_SQL = f"SELECT Edition, performer, count(*) AS events FROM ({_PERFORMERS}) GROUP BY ALL"
+TOP_PERFORMERS_SQL = ("SELECT CAST(rank AS INTEGER) AS rank, performer, events FROM (SELECT performer, count(*) AS events, "
+                      "row_number() OVER (ORDER BY count(*) DESC, performer) AS rank "
+                      f"FROM ({_PERFORMERS}) GROUP BY performer) WHERE rank <= 25")
+PERFORMER_SPAN_SQL = ("SELECT performer, min(Edition) AS first_edition, max(Edition) AS last_edition, "
+                      "count(Edition) AS editions, sum(events) AS events FROM "
+                      f"({PERFORMER_APPEARANCES_SQL}) GROUP BY performer")
+RETURNING_PERFORMERS_SQL = (f"WITH app AS (SELECT DISTINCT Edition, performer FROM ({_PERFORMERS}) WHERE Edition IS NOT NULL) "
+                            "SELECT a.Edition, count(*) AS performers, count(b.performer) AS returning, "
+                            "count(b.performer) / count(*) AS share FROM app AS a LEFT JOIN app AS b "
+                            "ON b.Edition = a.Edition - 1 AND b.performer = a.performer GROUP BY a.Edition")
+GENRE_COUNTS_SQL = f"SELECT Edition, tag, count(*) AS events FROM ({_TAGS}) GROUP BY ALL"
+TOP_GENRES_SQL = ("SELECT Edition, CAST(rank AS INTEGER) AS rank, tag, events FROM (SELECT Edition, tag, count(*) AS events, "
+                  "row_number() OVER (PARTITION BY Edition ORDER BY count(*) DESC, tag) AS rank "
+                  f"FROM ({_TAGS}) WHERE Edition IS NOT NULL GROUP BY Edition, tag) WHERE rank <= 5")
+GENRE_SHARE_TREND_SQL = (
+    "WITH tagged AS (SELECT Edition, count(*) AS tagged FROM clean WHERE Edition IS NOT NULL AND len(Genre) > 0 "
+    f"GROUP BY Edition), counts AS (SELECT Edition, tag, count(*) AS events FROM ({_TAGS}) "
+    "WHERE Edition IS NOT NULL GROUP BY ALL), share AS (SELECT c.Edition, c.tag, c.events / t.tagged AS share "
+    "FROM counts AS c JOIN tagged AS t USING (Edition)) "
+    "SELECT s.Edition, s.tag, s.share, CASE WHEN pt.tagged > 0 THEN coalesce(p.share, 0.0) END AS prev_share, "
+    "s.share - CASE WHEN pt.tagged > 0 THEN coalesce(p.share, 0.0) END AS delta FROM share AS s "
+    "LEFT JOIN share AS p ON p.Edition = s.Edition - 1 AND p.tag = s.tag "
+    "LEFT JOIN tagged AS pt ON pt.Edition = s.Edition - 1")
+
+
+def _pairs_sql(col: str, a: str, b: str, having: str = "") -> str:
+    return (f"WITH r AS (SELECT row_number() OVER () AS rid, list_distinct({col}) AS l FROM clean), "
+            f"x AS (SELECT rid, unnest(l) AS v FROM r) SELECT x1.v AS {a}, x2.v AS {b}, count(*) AS events "
+            f"FROM x AS x1 JOIN x AS x2 ON x1.rid = x2.rid AND x1.v < x2.v GROUP BY x1.v, x2.v {having}")
+
+
+CO_BILLED_PAIRS_SQL = _pairs_sql("Lineup", "performer_a", "performer_b", "HAVING count(*) >= 2")
+GENRE_PAIRS_SQL = _pairs_sql("Genre", "tag_a", "tag_b")
+PERFORMER_GENRE_PROFILE_SQL = (
+    "WITH r AS (SELECT row_number() OVER () AS rid, list_distinct(Lineup) AS ps, list_distinct(Genre) AS ts "
+    "FROM clean WHERE len(Lineup) > 0 AND len(Genre) > 0), p AS (SELECT rid, unnest(ps) AS performer FROM r), "
+    "t AS (SELECT rid, unnest(ts) AS tag FROM r), pt AS (SELECT performer, tag, count(*) AS n FROM p JOIN t USING (rid) "
+    "GROUP BY ALL), best AS (SELECT performer, tag, n, row_number() OVER (PARTITION BY performer ORDER BY n DESC, tag) AS k "
+    "FROM pt), tagged AS (SELECT performer, count(*) AS tagged_events FROM p GROUP BY performer) "
+    "SELECT b.performer, b.tag AS top_tag, b.n AS top_tag_events, g.tagged_events FROM best AS b "
+    "JOIN tagged AS g USING (performer) WHERE b.k = 1")
+VENUE_GENRE_PROFILE_SQL = (
+    "WITH r AS (SELECT row_number() OVER () AS rid, VenueName, list_distinct(Genre) AS ts FROM clean "
+    "WHERE VenueName IS NOT NULL AND len(Genre) > 0), vt AS (SELECT VenueName, unnest(ts) AS tag FROM r), "
+    "c AS (SELECT VenueName, tag, count(*) AS n FROM vt GROUP BY ALL), best AS (SELECT VenueName, tag, n, "
+    "row_number() OVER (PARTITION BY VenueName ORDER BY n DESC, tag) AS k FROM c), "
+    "tagged AS (SELECT VenueName, count(*) AS tagged_events FROM r GROUP BY VenueName) "
+    "SELECT b.VenueName, b.tag AS top_tag, b.n AS top_tag_events, g.tagged_events, b.n / g.tagged_events AS share "
+    "FROM best AS b JOIN tagged AS g USING (VenueName) WHERE b.k = 1")

@@ -110,3 +110,12 @@ def raw_format_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_c{i}").alias("checked"), F.col(f"_v{i}").alias("violations"))
                       for i, f in enumerate(RAW_FORMATS)])
     return counts.select("year", F.inline(pairs))
+
+
+# ---- reference SQL (DuckDB) over a table named raw_listings ---------------------------------
+
+RAW_FORMAT_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT year, '{f}' AS field, count(trim({f}, ' ')) AS checked, "
+    f"count_if(trim({f}, ' ') IS NOT NULL AND NOT regexp_full_match(trim({f}, ' '), '{p[1:-2]}')) AS violations "
+    "FROM raw_listings GROUP BY year"
+    for f, p in RAW_FORMATS.items())

@@ -162,3 +162,64 @@ def address_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (per_spelling.groupBy("match_key")
             .agg(F.array_sort(F.collect_list("Address")).alias("variants"), F.sum("_n").alias("rows"))
             .where(F.size("variants") >= 2))
+
+
+# ---- reference SQL (DuckDB) over the clean relation of clean.with_clean_sql ----------------
+
+VENUE_EDITION_SUMMARY_SQL = ("SELECT Edition, VenueName, count(*) AS events, min(PriceDoor) AS min_door_price "
+                             "FROM clean GROUP BY Edition, VenueName")
+EDITION_OVERVIEW_SQL = ("SELECT Edition, count(*) AS events, count(DISTINCT VenueName) AS venues, "
+                        "count_if(IsSoldOut) AS sold_out, count_if(IsCancelled) AS cancelled, "
+                        "count_if(coalesce(PricePresale = 0 AND PriceDoor = 0, false)) AS free_events, "
+                        "avg(EventDurationMin) AS avg_duration_min FROM clean GROUP BY Edition")
+VENUE_HISTORY_SQL = ("SELECT VenueName, min(Edition) AS first_edition, max(Edition) AS last_edition, "
+                     "count(DISTINCT Edition) AS editions, count(*) AS events FROM clean "
+                     "WHERE VenueName IS NOT NULL GROUP BY VenueName")
+TOP_VENUES_SQL = ("SELECT Edition, CAST(rank AS INTEGER) AS rank, VenueName, events FROM ("
+                  "SELECT Edition, VenueName, count(*) AS events, row_number() OVER "
+                  "(PARTITION BY Edition ORDER BY count(*) DESC, VenueName) AS rank FROM clean "
+                  "WHERE Edition IS NOT NULL AND VenueName IS NOT NULL GROUP BY Edition, VenueName) WHERE rank <= 10")
+VENUE_GROWTH_SQL = ("WITH v AS (SELECT VenueName, Edition, count(*) AS events FROM clean "
+                    "WHERE Edition IS NOT NULL AND VenueName IS NOT NULL GROUP BY VenueName, Edition) "
+                    "SELECT VenueName, Edition, events, lag(Edition) OVER w AS prev_edition, "
+                    "lag(events) OVER w AS prev_events, events - lag(events) OVER w AS change FROM v "
+                    "WINDOW w AS (PARTITION BY VenueName ORDER BY Edition)")
+VENUE_STATUS_SQL = ("SELECT VenueName, count(*) AS events, count_if(IsSoldOut) AS sold_out, "
+                    "count_if(IsCancelled) AS cancelled, count_if(IsSoldOut) / count(*) AS sold_out_rate, "
+                    "count_if(IsCancelled) / count(*) AS cancel_rate FROM clean WHERE VenueName IS NOT NULL "
+                    "GROUP BY VenueName")
+START_HOURS_SQL = ("SELECT Edition, start_hour, events, events / sum(events) OVER (PARTITION BY Edition) AS share "
+                   "FROM (SELECT Edition, CAST(substr(StartTime, 1, 2) AS INTEGER) AS start_hour, count(*) AS events "
+                   "FROM clean WHERE Edition IS NOT NULL AND StartTime IS NOT NULL GROUP BY ALL)")
+FESTIVAL_DAYS_SQL = ("SELECT StartDate, CAST(year(StartDate) AS INTEGER) AS Edition, "
+                     "CAST(isodow(StartDate) AS INTEGER) AS weekday, count(*) AS events, "
+                     "count_if(IsSoldOut) AS sold_out FROM clean WHERE StartDate IS NOT NULL GROUP BY StartDate")
+TITLE_TERMS_SQL = ("SELECT word, count(*) AS events, count(DISTINCT Edition) AS editions FROM ("
+                   "SELECT Edition, unnest(list_distinct(list_filter(string_split_regex(EventName, ' +'), "
+                   "lambda x: x <> ''))) AS word FROM clean WHERE EventName IS NOT NULL) GROUP BY word")
+DOOR_PRICE_QUARTILES_SQL = ("SELECT Edition, count(*) AS priced_events, CAST(min(PriceDoor) AS DOUBLE) AS min_price, "
+                            "quantile_cont(CAST(PriceDoor AS DOUBLE), 0.25) AS p25, "
+                            "quantile_cont(CAST(PriceDoor AS DOUBLE), 0.5) AS p50, "
+                            "quantile_cont(CAST(PriceDoor AS DOUBLE), 0.75) AS p75, "
+                            "CAST(max(PriceDoor) AS DOUBLE) AS max_price FROM clean "
+                            "WHERE Edition IS NOT NULL AND PriceDoor IS NOT NULL GROUP BY Edition")
+DUPLICATE_LISTINGS_SQL = ("SELECT Edition, EventName, StartDate, StartTime, VenueName, sum(n) AS copies, "
+                          "count(*) AS versions FROM (SELECT Edition, EventName, StartDate, StartTime, EndDate, "
+                          "EndTime, EventDurationMin, VenueName, Address, Latitude, Longitude, PricePresale, "
+                          "PriceDoor, Capacity, Genre, Lineup, IsSoldOut, IsCancelled, count(*) AS n FROM clean "
+                          "GROUP BY ALL) GROUP BY Edition, EventName, StartDate, StartTime, VenueName "
+                          "HAVING sum(n) >= 2")
+MERGED_EVENTS_SQL = ("SELECT Edition, EventName, StartDate, StartTime, VenueName, count(*) AS copies, "
+                     "bool_or(IsSoldOut) AS IsSoldOut, bool_or(IsCancelled) AS IsCancelled, "
+                     "min(PricePresale) AS PricePresale, min(PriceDoor) AS PriceDoor, max(Capacity) AS Capacity "
+                     "FROM clean GROUP BY Edition, EventName, StartDate, StartTime, VenueName")
+LINEUP_SIZES_SQL = ("SELECT Edition, count(Lineup) AS with_lineup, count_if(len(Lineup) = 0) AS empty_lineups, "
+                    "avg(len(Lineup)) AS avg_performers, CAST(max(len(Lineup)) AS INTEGER) AS max_performers "
+                    "FROM clean WHERE Edition IS NOT NULL GROUP BY Edition")
+PRICE_CAPACITY_SQL = ("SELECT Edition, count(*) AS n, CASE WHEN count(*) < 2 OR var_pop(CAST(PriceDoor AS DOUBLE)) = 0 "
+                      "OR var_pop(CAST(Capacity AS DOUBLE)) = 0 THEN NULL "
+                      "ELSE corr(CAST(PriceDoor AS DOUBLE), CAST(Capacity AS DOUBLE)) END AS corr FROM clean "
+                      "WHERE Edition IS NOT NULL AND PriceDoor IS NOT NULL AND Capacity IS NOT NULL GROUP BY Edition")
+ADDRESS_VARIANTS_SQL = ("SELECT match_key, list_sort(list(DISTINCT Address)) AS variants, count(*) AS rows FROM ("
+                        "SELECT regexp_replace(lower(Address), '[^\\p{L}\\p{N}]', '', 'g') AS match_key, Address "
+                        "FROM clean WHERE Address IS NOT NULL) GROUP BY match_key HAVING count(DISTINCT Address) >= 2")
