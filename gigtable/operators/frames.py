@@ -58,10 +58,13 @@ def with_row_features(df: DataFrame, site: ListingSite = SITE) -> DataFrame:
 
     start_d, end_d = dates.date_part(raw("start_date")), dates.date_part(raw("end_date"))
     start_t, end_t = dates.time_part(raw("start_date")), dates.time_part(raw("end_date"))
-    presale = numbers.labelled_amount(raw("price"), site.presale_label, site.free_text)
-    door = numbers.labelled_amount(raw("price"), site.door_label, site.free_text)
-    presale, door = mutual_fill(presale, door)
+    # the extracted amounts are staged as columns so each regex runs once per row
     staged = df.withColumns({
+        "_presale": numbers.labelled_amount(raw("price"), site.presale_label, site.free_text),
+        "_door": numbers.labelled_amount(raw("price"), site.door_label, site.free_text),
+    })
+    presale, door = mutual_fill(F.col("_presale"), F.col("_door"))
+    staged = staged.withColumns({
         "EventName": text.normalize_title(raw("name"), text.title_patterns(site.festival_tag)),
         "StartDate": start_d, "StartTime": start_t, "EndDate": end_d, "EndTime": end_t,
         "LocationLabel": text.normalize_label(raw("location")),
@@ -80,4 +83,4 @@ def with_row_features(df: DataFrame, site: ListingSite = SITE) -> DataFrame:
         "EventDurationMin": dates.duration_minutes(
             F.col("StartDate"), F.col("StartTime"), F.col("EndDate"), F.col("EndTime")),
         "Edition": dates.edition_year(F.col("StartDate")),
-    })
+    }).drop("_presale", "_door")

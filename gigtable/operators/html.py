@@ -24,6 +24,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from gigtable.sources.tables import spread
+
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset(("script", "style"))
 
@@ -254,7 +256,7 @@ def extract_fields(pages: DataFrame, spec: PageSpec, keep: Sequence[str] = ("pag
             data = [cols[k] for k in keep] + [pa.array(errors, pa.string())] + [pa.array(v, pa.string()) for v in values]
             yield pa.RecordBatch.from_arrays(data, schema=arrow_schema)
 
-    return pages.select(*keep, html_col).mapInArrow(run, schema)
+    return spread(pages.select(*keep, html_col)).mapInArrow(run, schema)
 
 
 def scope_flags(pages: DataFrame, scope: Step, keep: Sequence[str], html_col: str = "html") -> DataFrame:
@@ -269,7 +271,7 @@ def scope_flags(pages: DataFrame, scope: Step, keep: Sequence[str], html_col: st
             yield pa.RecordBatch.from_arrays([b.column(k) for k in keep] + [pa.array(flags, pa.string())],
                                              schema=arrow_schema)
 
-    return pages.select(*keep, html_col).mapInArrow(run, schema)
+    return spread(pages.select(*keep, html_col)).mapInArrow(run, schema)
 
 
 def extract_links(pages: DataFrame, css_class: str, prefix: str, keep: Sequence[str] = ("page_id", "year"),
@@ -293,7 +295,7 @@ def extract_links(pages: DataFrame, css_class: str, prefix: str, keep: Sequence[
                 [b.column(k).take(idx) for k in keep] + [pa.array(pos, pa.int32()), pa.array(hrefs, pa.string())],
                 schema=arrow_schema)
 
-    return pages.select(*keep, html_col).mapInArrow(run, schema)
+    return spread(pages.select(*keep, html_col)).mapInArrow(run, schema)
 
 
 def _arrow_type(t):

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from gigtable.operators import frames, venues
 from gigtable.plans.preset import CLEAN_NAMES, KEPT_FIELDS, SITE, ListingSite
 from gigtable.sources import stores
-from gigtable.sources.tables import new_location, read_table
+from gigtable.sources.tables import new_location, read_table, spread
 
 
 def raw_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_listings")
+    return spread(read_table(spark, tables_dir, "raw_listings"))
 
 
 def kept_rows(raw: DataFrame, site: ListingSite = SITE, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -43,7 +43,7 @@ def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_cleaning_job(spark: SparkSession, raw_store: str, clean_path: str, site: ListingSite = SITE) -> DataFrame:
     """Whole job: read the raw CSV store with its declared schema, clean every record and
     replace the clean table (Parquet, one folder per Edition). Returns the written table."""
-    raw = stores.read_raw_store(spark, raw_store)
+    raw = spread(stores.read_raw_store(spark, raw_store))
     stores.write_clean_table(clean_listings(raw, site), clean_path)
     return stores.read_clean_table(spark, clean_path)
 

@@ -34,3 +34,19 @@ def storage_root(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the storage root for one written table."""
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A scan yields one task per file split; a small input held in a few large row groups would
+    leave most cores idle during parsing and cleaning. Such input is redistributed round-robin
+    to the session's default parallelism. Large inputs already have more splits than cores and
+    pass through untouched, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
