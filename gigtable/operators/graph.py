@@ -74,7 +74,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return labels.select("id", F.col("label").alias("component"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 5e-4,
              max_iter: int = 300, check_every: int = 10, broadcast_nodes: int = 2_000_000) -> DataFrame:
     """(id, rank) of an undirected graph: rank(i) = (1-d)/N + d*(sum of rank(j)/deg(j) over
     neighbours j + S/N), S the rank held by nodes without neighbours; ranks sum to 1.
