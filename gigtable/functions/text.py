@@ -8,19 +8,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def title_patterns(tag: str) -> list[str]:
+def title_patterns(tag: str, unicode_edges: bool = False) -> list[str]:
     """The four ordered deletions applied to an upper-cased event title.
 
     1. the festival tag followed by a space at the start, or preceded by a space at the end;
     2. the colon form of the tag at the start, and again the tag at the end;
     3. the first '@' and everything after it (a venue suffix);
-    4. a run of non-word characters (ASCII ``\\w``) at either edge.
+    4. a run of non-word characters at either edge. Word characters are ASCII letters, digits
+       and '_', so an accented letter at an edge is deleted ('CAFÉ' -> 'CAF');
+       ``unicode_edges=True`` keeps every Unicode letter and digit instead.
     """
+    edge = r"[^\p{L}\p{N}_]" if unicode_edges else r"[^\w]"
     return [
         rf"^({tag} )|( {tag})$",
         rf"^({tag}: )|( {tag})$",
         r"(?s)@.*$",
-        r"^[^\w]+|[^\w]+$",
+        rf"^{edge}+|{edge}+$",
     ]
 
 
@@ -51,21 +54,30 @@ def contains_flag(c: Column, keyword: str) -> Column:
     return F.coalesce(F.upper(c).contains(keyword), F.lit(False))
 
 
-def tokenize_tags(c: Column) -> Column:
+def tokenize_tags(c: Column, retrim: bool = False) -> Column:
     """Genre text -> ordered upper-case tags.
 
     '.' becomes ','; split on ','; upper-case and trim spaces; delete every character that is
-    not an ASCII letter, digit, ASCII white space or ','; drop empty tags. No second trim.
+    not an ASCII letter, digit, ASCII white space or ','; drop empty tags. There is no second
+    trim, so a tag that began with a no-break space keeps a leading space; ``retrim=True``
+    trims again after the deletion.
     """
     parts = F.split(F.regexp_replace(c, r"\.", ","), ",", -1)
-    cleaned = F.transform(parts, lambda x: F.regexp_replace(F.trim(F.upper(x)), r"[^a-zA-Z0-9\s,]", ""))
-    return F.array_remove(cleaned, "")
+
+    def clean(x: Column) -> Column:
+        kept = F.regexp_replace(F.trim(F.upper(x)), r"[^a-zA-Z0-9\s,]", "")
+        return F.trim(kept) if retrim else kept
+
+    return F.array_remove(F.transform(parts, clean), "")
 
 
 # Characters deleted from line-ups before splitting: right single quote, replacement char, apostrophe.
 LINEUP_DELETED = "[\u2019\ufffd']"
 # A separator word between performers: one white-space char, then vs / en / b2b, then white space.
+# It needs no boundary after the word, so 'Mia Enders' splits into 'MIA' and 'DERS'.
 LINEUP_SEPARATOR = r"(?i)\s(?:vs|en|b2b)\s*"
+# Opt-in stricter form: the word (and an optional '.') must be followed by white space or the end.
+LINEUP_SEPARATOR_WORD = r"(?i)\s(?:vs\.?|en|b2b)(?=\s|$)\s*"
 
 
 def tokenize_names(c: Column, deleted: str = LINEUP_DELETED, separator: str = LINEUP_SEPARATOR) -> Column:

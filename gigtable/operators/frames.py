@@ -31,11 +31,14 @@ def drop_umbrella_rows(df: DataFrame, site: ListingSite = SITE) -> DataFrame:
     return exclude_values(df, "name", site.umbrella_names)
 
 
-def bbox_filter(df: DataFrame, box: CityBox, lat: str = "Latitude", lon: str = "Longitude") -> DataFrame:
-    """Keep rows whose coordinates lie in ``box``, bounds included; NULL coordinates drop."""
-    return df.where(
-        F.col(lat).between(box.lat_low, box.lat_high) & F.col(lon).between(box.lon_low, box.lon_high)
-    )
+def bbox_filter(df: DataFrame, box: CityBox, lat: str = "Latitude", lon: str = "Longitude",
+                keep_nulls: bool = False) -> DataFrame:
+    """Keep rows whose coordinates lie in ``box``, bounds included. Rows with a NULL coordinate
+    are dropped unless ``keep_nulls``."""
+    inside = F.col(lat).between(box.lat_low, box.lat_high) & F.col(lon).between(box.lon_low, box.lon_high)
+    if keep_nulls:
+        inside = inside | F.col(lat).isNull() | F.col(lon).isNull()
+    return df.where(inside)
 
 
 def mutual_fill(a: Column, b: Column) -> tuple[Column, Column]:

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from gigtable.sources.tables import storage_root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder, cutting its lineage."""
+    return _checkpoint(df)
+
+
 def item_sets(df: DataFrame, items: str) -> DataFrame:
     """Distinct sorted item sets with their multiplicity ``w``.
 
@@ -50,24 +55,35 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
+                         broadcast_nodes: int = 2_000_000) -> DataFrame:
     """(id, component): the smallest id of each node's connected component.
 
     Min-label propagation over the edges, sped up by pointer jumping (a node adopts its
-    label's label), until no label changes. Nodes without edges keep their own id.
+    label's label), until no label changes. Nodes without edges keep their own id. The label
+    table has one row per node; while the node count is within ``broadcast_nodes`` it is
+    broadcast to the edge partitions, beyond that the joins shuffle on the node id.
     """
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
     e = _checkpoint(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
     labels = _checkpoint(nodes.select(F.col("id")).distinct().withColumn("label", F.col("id")))
+    small = labels.count() <= broadcast_nodes
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     for _ in range(max_rounds):
-        heard = e.join(labels.select(F.col("id").alias("u"), F.col("label").alias("lu")), "u") \
+        heard = e.join(side(labels.select(F.col("id").alias("u"), F.col("label").alias("lu"))), "u") \
             .groupBy("v").agg(F.min("lu").alias("m"))
         step = labels.join(heard, labels["id"] == heard["v"], "left") \
             .select("id", F.least("label", F.coalesce("m", "label")).alias("label"))
-        hop = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.id"), "left") \
-            .select(F.col("s.id").alias("id"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
+        step = _checkpoint(step)
+        hop = step.join(side(step.select(F.col("id").alias("_l"), F.col("label").alias("_ll"))),
+                        step["label"] == F.col("_l"), "left") \
+            .select("id", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
         new = _checkpoint(hop)
-        changed = new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        changed = new.join(side(labels.select("id", F.col("label").alias("_old"))), "id") \
+            .where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new
         if changed == 0:
             break

@@ -23,7 +23,7 @@ def genre_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lineup_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    sets = graph.item_sets(clean_events(spark, tables_dir), "Lineup")
+    sets = graph.checkpointed(graph.item_sets(clean_events(spark, tables_dir), "Lineup"))
     nodes = sets.select(F.explode("items").alias("id")).distinct()
     return sets, nodes, graph.star_edges(sets)
 
@@ -38,7 +38,7 @@ def performer_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def performer_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of performers in the undirected co-billing graph (every co-billed pair an edge)."""
-    sets = graph.item_sets(clean_events(spark, tables_dir), "Lineup")
+    sets = graph.checkpointed(graph.item_sets(clean_events(spark, tables_dir), "Lineup"))
     nodes = sets.select(F.explode("items").alias("id")).distinct()
     edges = sets.select(F.explode(graph.pairs_of(F.col("items"))).alias("p")).select(
         F.col("p.a").alias("src"), F.col("p.b").alias("dst")).distinct()

@@ -118,14 +118,31 @@ def links_per_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("distinct_events", F.lit(0)).alias("distinct_events"))
 
 
-def pages_to_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole scrape job: records from stored pages, written to the raw CSV store by year."""
-    links = listing_links_of(read_table(spark, tables_dir, "listing_pages"))
-    parsed = page_fields(latest_pages(read_table(spark, tables_dir, "detail_pages")).select("page_id", "url", "html"))
-    parsed = parsed.select(F.col("url").alias("event_url"), F.lit(True).alias("_found"), "error", *RAW_FIELDS)
-    records = links.join(parsed, "event_url", "left").select(
+def scrape_records(listing_pages: DataFrame, detail_pages: DataFrame, site: ListingSite = SITE,
+                   spec=EVENT_PAGE) -> DataFrame:
+    """Every agenda link with the fields of its latest stored page: page_id, pos, year,
+    event_url, error ('no_page' when the link's page was never stored) and the raw fields.
+
+    Each stored page is parsed once, however often it is linked; the links then join the
+    parsed pages on the url.
+    """
+    links = listing_links_of(listing_pages, site)
+    latest = latest_pages(detail_pages).select("page_id", "url", "html")
+    names = [f.name for f in spec.fields]
+    parsed = html.extract_fields(latest, spec, keep=("page_id", "url"))
+    parsed = parsed.select(F.col("url").alias("event_url"), F.lit(True).alias("_found"), "error", *names)
+    return links.join(parsed, "event_url", "left").select(
         "page_id", "pos", "year", "event_url",
-        F.when(F.col("_found").isNull(), F.lit("no_page")).otherwise(F.col("error")).alias("error"), *RAW_FIELDS)
+        F.when(F.col("_found").isNull(), F.lit("no_page")).otherwise(F.col("error")).alias("error"), *names)
+
+
+def pages_to_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole scrape job: records from stored pages, written to the raw CSV store by year.
+
+    Records are materialised once; the CSV store (one folder per listing year, only the years
+    of this run replaced) is written from them, and the records are returned with their errors.
+    """
+    records = scrape_records(read_table(spark, tables_dir, "listing_pages"), read_table(spark, tables_dir, "detail_pages"))
     staged = new_location(spark, "scraped_records")
     records.write.mode("overwrite").parquet(staged)
     scraped = spark.read.parquet(staged)
@@ -135,10 +152,8 @@ def pages_to_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extraction_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listing year and raw field: parsed records and how many found the field."""
-    links = listing_links_of(read_table(spark, tables_dir, "listing_pages"))
-    parsed = page_fields(latest_pages(read_table(spark, tables_dir, "detail_pages")).select("page_id", "url", "html"))
-    rec = links.join(parsed.select(F.col("url").alias("event_url"), "error", *RAW_FIELDS), "event_url") \
-        .where(F.col("error").isNull())
+    rec = scrape_records(read_table(spark, tables_dir, "listing_pages"),
+                         read_table(spark, tables_dir, "detail_pages")).where(F.col("error").isNull())
     counts = rec.groupBy("year").agg(F.count(F.lit(1)).alias("records"), *[F.count(c).alias(c) for c in RAW_FIELDS])
     pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("present")) for c in RAW_FIELDS])
     return counts.select("year", "records", F.inline(pairs)).select(

@@ -103,3 +103,13 @@ def test_edition_slice_reads_one_partition(spark, small):
 def test_no_python_in_cleaning_plan(spark, small):
     plan = clean.clean_events(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_venue_options(spark):
+    from gigtable.operators import venues
+    df = spark.createDataFrame([("a", "Dock"), ("a", None), ("b", None), (None, "Barn")], "Address string, LocationLabel string")
+    skip = {r.Address: r.VenueName for r in venues.shortest_per_key(df, skip_nulls=True).collect()}
+    assert skip == {"a": "Dock", "b": None}
+    plain = venues.shortest_per_key(df)
+    own = venues.attach_canonical(df, plain, fallback="LocationLabel").collect()
+    assert sorted((r.Address or "", r.VenueName or "") for r in own) == [("", "Barn"), ("a", ""), ("a", "Dock"), ("b", "")]

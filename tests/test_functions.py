@@ -112,3 +112,13 @@ def test_ansi_off_gives_same(spark):
         test_prices(spark)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_opt_in_corrections(spark):
+    pats = text.title_patterns("NHF", unicode_edges=True)
+    assert one_col(spark, ["Night Café", "!!!"], lambda c: text.normalize_title(c, pats)) == ["NIGHT CAFÉ", ""]
+    assert one_col(spark, ["Dub,  deep"], lambda c: text.tokenize_tags(c, retrim=True)) == [["DUB", "DEEP"]]
+    def strict(c):
+        return text.tokenize_names(c, separator=text.LINEUP_SEPARATOR_WORD)
+
+    assert one_col(spark, ["Mia Enders", "Ana vs. Bo", "Ana en Bo"], strict) == [["MIA ENDERS"], ["ANA", "BO"], ["ANA", "BO"]]
