@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def exact_quantiles(df: DataFrame, by: str, value: str, qs: Sequence[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, by: str | Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
     """Exact quantiles with linear interpolation, per group of ``by``.
 
     The value at fraction q sits at position q*(n-1) of the sorted values and is interpolated
@@ -17,11 +17,12 @@ def exact_quantiles(df: DataFrame, by: str, value: str, qs: Sequence[float]) ->
     has few distinct values, so even an edition holding most of the rows becomes a short
     frequency table, and no group's values are ever gathered in one buffer.
     """
-    freq = df.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keys = [by] if isinstance(by, str) else list(by)
+    freq = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     freq = freq.withColumn("_cum", F.sum("_c").over(w))
     n = F.sum("_c")
-    out = freq.groupBy(by).agg(n.alias("n"), F.min(value).alias("_min"), F.max(value).alias("_max"),
+    out = freq.groupBy(*keys).agg(n.alias("n"), F.min(value).alias("_min"), F.max(value).alias("_max"),
                                 F.collect_list(F.struct("_cum", F.col(value).alias("v"))).alias("_steps"))
     cols = []
     for q in qs:
@@ -29,13 +30,12 @@ def exact_quantiles(df: DataFrame, by: str, value: str, qs: Sequence[float]) ->
         lo, hi = F.floor(pos), F.ceil(pos)
 
         def value_at(k: Column) -> Column:
-            # smallest value whose cumulative count exceeds index k
-            return F.aggregate(
-                F.filter("_steps", lambda s: s["_cum"] > k), F.lit(None).cast("double"),
-                lambda acc, s: F.coalesce(acc, s["v"].cast("double")))
+            # the smallest value whose cumulative count exceeds index k
+            later = F.filter("_steps", lambda st: st["_cum"] > k)
+            return F.array_min(F.transform(later, lambda st: st["v"].cast("double")))
         v_lo, v_hi = value_at(lo), value_at(hi)
         cols.append((v_lo + (pos - lo) * (v_hi - v_lo)).alias(f"q{q}"))
-    return out.select(by, "n", F.col("_min").cast("double").alias("min"), *cols,
+    return out.select(*keys, "n", F.col("_min").cast("double").alias("min"), *cols,
                       F.col("_max").cast("double").alias("max"))
 
 

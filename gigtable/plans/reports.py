@@ -164,6 +164,28 @@ def address_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.size("variants") >= 2))
 
 
+def venue_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per edition and canonical venue, each raw venue label merged into it and its events, so
+    that canonical choices (rooms, spellings, different venues sharing an address) can be
+    reviewed."""
+    from gigtable.plans.clean import featured_rows, raw_listings
+    from gigtable.operators import venues
+    rows = featured_rows(raw_listings(spark, tables_dir)).select("Edition", "Address", "LocationLabel")
+    named = venues.attach_canonical(rows, venues.shortest_per_key(rows))
+    return (named.where(F.col("VenueName").isNotNull())
+                 .groupBy("Edition", "VenueName", "LocationLabel").agg(F.count(F.lit(1)).alias("events")))
+
+
+def price_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact door-price quartiles per edition and genre tag (a listing counts once per tag)."""
+    c = clean_events(spark, tables_dir).where(F.col("Edition").isNotNull() & F.col("PriceDoor").isNotNull())
+    tagged = c.select("Edition", F.explode(F.array_distinct("Genre")).alias("tag"), "PriceDoor")
+    q = stats.exact_quantiles(tagged, ["Edition", "tag"], "PriceDoor", [0.25, 0.5, 0.75])
+    return q.select("Edition", "tag", F.col("n").alias("priced_events"), F.col("min").alias("min_price"),
+                    F.col("`q0.25`").alias("p25"), F.col("`q0.5`").alias("p50"), F.col("`q0.75`").alias("p75"),
+                    F.col("max").alias("max_price"))
+
+
 # ---- reference SQL (DuckDB) over the clean relation of clean.with_clean_sql ----------------
 
 VENUE_EDITION_SUMMARY_SQL = ("SELECT Edition, VenueName, count(*) AS events, min(PriceDoor) AS min_door_price "
@@ -223,3 +245,10 @@ PRICE_CAPACITY_SQL = ("SELECT Edition, count(*) AS n, CASE WHEN count(*) < 2 OR
 ADDRESS_VARIANTS_SQL = ("SELECT match_key, list_sort(list(DISTINCT Address)) AS variants, count(*) AS rows FROM ("
                         "SELECT regexp_replace(lower(Address), '[^\\p{L}\\p{N}]', '', 'g') AS match_key, Address "
                         "FROM clean WHERE Address IS NOT NULL) GROUP BY match_key HAVING count(DISTINCT Address) >= 2")
+VENUE_NAME_HISTORY_SQL = ("SELECT Edition, VenueName, LocationLabel, count(*) AS events FROM clean "
+                          "WHERE VenueName IS NOT NULL GROUP BY Edition, VenueName, LocationLabel")
+PRICE_BY_GENRE_SQL = ("SELECT Edition, tag, count(*) AS priced_events, min(p) AS min_price, "
+                      "quantile_cont(p, 0.25) AS p25, quantile_cont(p, 0.5) AS p50, quantile_cont(p, 0.75) AS p75, "
+                      "max(p) AS max_price FROM (SELECT Edition, unnest(list_distinct(Genre)) AS tag, "
+                      "CAST(PriceDoor AS DOUBLE) AS p FROM clean WHERE Edition IS NOT NULL AND PriceDoor IS NOT NULL) "
+                      "GROUP BY Edition, tag")
