@@ -6,6 +6,7 @@ checkpoint folder, so a lost executor recomputes one iteration, not the whole hi
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +52,14 @@ def star_edges(sets: DataFrame, items: str = "items") -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint that computes ``df`` once: the rows are persisted while the
+    checkpoint files are written (otherwise writing them would recompute the plan), then
+    released, since the result depends only on the checkpoint files."""
     storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,

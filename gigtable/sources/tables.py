@@ -50,3 +50,15 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared storage folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, but computes the plan a single time
+    (a reliable checkpoint of an unpersisted plan computes it twice), and the written table
+    survives the loss of any executor.
+    """
+    path = new_location(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
