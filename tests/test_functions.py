@@ -66,7 +66,7 @@ def test_dates(spark):
 
 
 def test_duration_ignores_session_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "Europe/Amsterdam")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
     try:
         df = spark.createDataFrame([("2006-10-28T23:00", "2006-10-29T05:00")], "s string, e string")
         sd, st = dates.date_part(F.col("s")), dates.time_part(F.col("s"))
