@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gigtable.functions import text
-from gigtable.operators import stats
-from gigtable.plans.clean import clean_events
+from gigtable.operators import stats, venues
+from gigtable.plans.clean import clean_events, featured_rows, raw_listings
 from gigtable.plans.preset import CLEAN_NAMES
 from gigtable.sources.tables import new_location
 
@@ -155,7 +155,6 @@ def edition_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
 
 def address_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Address spellings that differ only in case, spacing or punctuation."""
-    from gigtable.plans.clean import featured_rows, raw_listings
     rows = featured_rows(raw_listings(spark, tables_dir)).where(F.col("Address").isNotNull())
     keyed = rows.select(text.address_match_key(F.col("Address")).alias("match_key"), "Address")
     per_spelling = keyed.groupBy("match_key", "Address").agg(F.count(F.lit(1)).alias("_n"))
@@ -168,8 +167,6 @@ def venue_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per edition and canonical venue, each raw venue label merged into it and its events, so
     that canonical choices (rooms, spellings, different venues sharing an address) can be
     reviewed."""
-    from gigtable.plans.clean import featured_rows, raw_listings
-    from gigtable.operators import venues
     rows = featured_rows(raw_listings(spark, tables_dir)).select("Edition", "Address", "LocationLabel")
     named = venues.attach_canonical(rows, venues.shortest_per_key(rows))
     return (named.where(F.col("VenueName").isNotNull())

@@ -98,7 +98,7 @@ def page_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive successful fetches of one url whose trimmed state differs."""
     pages = read_table(spark, tables_dir, "detail_pages").where(
         (F.col("http_status") == 200) & F.col("html").isNotNull())
-    spec = EVENT_PAGE.__class__(fields=tuple(f for f in EVENT_PAGE.fields if f.name == "state"), scope=EVENT_PAGE.scope)
+    spec = html.PageSpec(fields=tuple(f for f in EVENT_PAGE.fields if f.name == "state"), scope=EVENT_PAGE.scope)
     states = html.extract_fields(pages, spec, keep=("page_id", "url", "fetched_at")) \
         .withColumn("state", F.trim("state"))
     w = Window.partitionBy("url").orderBy("fetched_at", "page_id")
