@@ -185,3 +185,35 @@ def test_crawl_reports_agree(spark, small):
     records = scrape.pages_to_raw_records(spark, small)
     assert records.count() == links.count()
     assert records.where(F.col("error") == "no_page").count() == links.where(~F.col("event_url").isin(list(stored))).count()
+
+
+def test_venue_address_clusters(spark, odd):
+    rows = clean.featured_rows(clean.raw_listings(spark, odd)).select(
+        "Address", "LocationLabel", "Latitude", "Longitude").collect()
+    addrs = sorted({r.Address for r in rows if r.Address is not None})
+    parent = {a: a for a in addrs}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    by_key = {}
+    for r in rows:
+        if r.Address is None:
+            continue
+        if r.LocationLabel is not None:
+            by_key.setdefault(("label", r.LocationLabel), set()).add(r.Address)
+        if r.Latitude is not None and r.Longitude is not None:
+            by_key.setdefault(("coord", r.Latitude, r.Longitude), set()).add(r.Address)
+    for members in by_key.values():
+        first, *rest = sorted(members)
+        for m in rest:
+            ra, rb = find(first), find(m)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for a in addrs:
+        groups.setdefault(find(a), []).append(a)
+    want = {a: (min(g), len(g)) for g in groups.values() for a in g}
+    got = {r.Address: (r.cluster, r.cluster_size) for r in network.venue_address_clusters(spark, odd).collect()}
+    assert got == want
