@@ -44,10 +44,16 @@ def write_raw_store(df: DataFrame, path: str, year_col: str = "year", mode: str
         .csv(path))
 
 
-def read_raw_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read the raw CSV store with its declared schema (14 strings) plus the folder's year."""
+def read_raw_store(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Read the raw CSV store with its declared schema (14 strings) plus the folder's year.
+
+    Quoted values may contain line breaks, so by default each file is parsed whole
+    (``multiLine``); files written by ``write_raw_store`` are bounded in size by the rebalance
+    before writing, so this keeps one task per file. A store known to hold no line breaks can
+    pass ``multiline=False`` to let Spark split large files.
+    """
     schema = StructType(list(RAW_SCHEMA.fields) + [StructField("year", IntegerType(), True)])
-    raw = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    raw = spark.read.schema(schema).options(**{**_READ_OPTIONS, "multiLine": str(multiline).lower()}).csv(path)
     return raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in RAW_FIELDS],
                       "year")
 
