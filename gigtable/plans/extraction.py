@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigtable.operators import html
-from gigtable.sources.tables import read_table
+from gigtable.sources.tables import read_table, spread
 
 # Specification of the agenda site's detail pages as plain data: the page title, the event
 # block's schema.org microdata, and the first paragraph of the description.
@@ -54,4 +54,4 @@ def extract_by_site(pages: DataFrame, specs: Mapping[str, dict]) -> DataFrame:
 
 
 def configurable_page_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract_by_site(read_table(spark, tables_dir, "detail_pages"), SITE_SPECS)
+    return extract_by_site(spread(read_table(spark, tables_dir, "detail_pages")), SITE_SPECS)

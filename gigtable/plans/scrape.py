@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from gigtable.operators import html
 from gigtable.plans.preset import EVENT_PAGE, RAW_FIELDS, SITE, ListingSite
 from gigtable.sources import stores
-from gigtable.sources.tables import new_location, read_table
+from gigtable.sources.tables import new_location, read_table, spread
 
 
 def listing_links_of(listing_pages: DataFrame, site: ListingSite = SITE) -> DataFrame:
@@ -38,12 +38,17 @@ def page_fields(detail_pages: DataFrame) -> DataFrame:
     return html.extract_fields(detail_pages, EVENT_PAGE, keep=("page_id", "url"))
 
 
+def stored_pages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored page table, spread over all cores when it arrives in a few large row groups."""
+    return spread(read_table(spark, tables_dir, name))
+
+
 def listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listing_links_of(read_table(spark, tables_dir, "listing_pages"))
+    return listing_links_of(stored_pages(spark, tables_dir, "listing_pages"))
 
 
 def event_page_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return page_fields(read_table(spark, tables_dir, "detail_pages"))
+    return page_fields(stored_pages(spark, tables_dir, "detail_pages"))
 
 
 def latest_page_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +101,7 @@ def duplicate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive successful fetches of one url whose trimmed state differs."""
-    pages = read_table(spark, tables_dir, "detail_pages").where(
+    pages = stored_pages(spark, tables_dir, "detail_pages").where(
         (F.col("http_status") == 200) & F.col("html").isNotNull())
     spec = html.PageSpec(fields=tuple(f for f in EVENT_PAGE.fields if f.name == "state"), scope=EVENT_PAGE.scope)
     states = html.extract_fields(pages, spec, keep=("page_id", "url", "fetched_at")) \
@@ -110,7 +115,7 @@ def page_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def links_per_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lp = read_table(spark, tables_dir, "listing_pages")
+    lp = stored_pages(spark, tables_dir, "listing_pages")
     pages = lp.groupBy("year").agg(F.count(F.lit(1)).alias("pages"))
     links = listing_links_of(lp).groupBy("year").agg(F.count(F.lit(1)).alias("links"), F.count_distinct("event_url").alias("distinct_events"))
     return pages.join(links, "year", "left").select(
@@ -142,7 +147,8 @@ def pages_to_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     Records are materialised once; the CSV store (one folder per listing year, only the years
     of this run replaced) is written from them, and the records are returned with their errors.
     """
-    records = scrape_records(read_table(spark, tables_dir, "listing_pages"), read_table(spark, tables_dir, "detail_pages"))
+    records = scrape_records(stored_pages(spark, tables_dir, "listing_pages"),
+                             read_table(spark, tables_dir, "detail_pages"))
     staged = new_location(spark, "scraped_records")
     records.write.mode("overwrite").parquet(staged)
     scraped = spark.read.parquet(staged)
@@ -152,7 +158,7 @@ def pages_to_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extraction_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listing year and raw field: parsed records and how many found the field."""
-    rec = scrape_records(read_table(spark, tables_dir, "listing_pages"),
+    rec = scrape_records(stored_pages(spark, tables_dir, "listing_pages"),
                          read_table(spark, tables_dir, "detail_pages")).where(F.col("error").isNull())
     counts = rec.groupBy("year").agg(F.count(F.lit(1)).alias("records"), *[F.count(c).alias(c) for c in RAW_FIELDS])
     pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("present")) for c in RAW_FIELDS])

@@ -42,7 +42,8 @@ def spread(df: DataFrame) -> DataFrame:
     A scan yields one task per file split; a small input held in a few large row groups would
     leave most cores idle during parsing and cleaning. Such input is redistributed round-robin
     to the session's default parallelism. Large inputs already have more splits than cores and
-    pass through untouched, so no shuffle is added at scale.
+    pass through untouched, so no shuffle is added at scale. Apply it to a plain table scan:
+    asking a plan with a shuffle for its partition count would run that shuffle.
     """
     if df.isStreaming:
         return df
