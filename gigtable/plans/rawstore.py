@@ -57,7 +57,7 @@ def merge_recrawled_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert re-crawls: the merged store keeps each event's latest crawled version."""
     merged = latest_versions(read_table(spark, tables_dir, "raw_listings"))
     path = new_location(spark, "raw_merged")
-    merged.write.mode("overwrite").partitionBy("year").parquet(path)
+    merged.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
     return spark.read.parquet(path).select(*RAW_FIELDS, "year", "crawled_at")
 
 

@@ -128,7 +128,8 @@ def merged_events(clean: DataFrame) -> DataFrame:
 def merged_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per event with the most informative values; written as the merged table."""
     path = new_location(spark, "merged_events")
-    merged_events(clean_events(spark, tables_dir)).write.mode("overwrite").partitionBy("Edition").parquet(path)
+    merged_events(clean_events(spark, tables_dir)).hint("rebalance", "Edition") \
+        .write.mode("overwrite").partitionBy("Edition").parquet(path)
     return spark.read.parquet(path).select(*EVENT_KEY, "copies", "IsSoldOut", "IsCancelled",
                                            "PricePresale", "PriceDoor", "Capacity")
 
