@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigtable.sources.tables import storage_root
+from gigtable.sources.tables import materialize, storage_root
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -62,39 +62,30 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return out
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         broadcast_nodes: int = 2_000_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest id of each node's connected component.
 
-    Min-label propagation over the edges, sped up by pointer jumping (a node adopts its
-    label's label), until no label changes. Nodes without edges keep their own id. The label
-    table has one row per node; while the node count is within ``broadcast_nodes`` it is
-    broadcast to the edge partitions, beyond that the joins shuffle on the node id.
+    Edges (``src``, ``dst``) are rewired until every node hangs directly on its component's smallest
+    id: in turn, a node hands its larger and then its smaller neighbours to the smallest id it knows.
+    Edges only ever move to smaller ids, so this ends, after a number of rounds that grows with
+    the logarithm of the graph's size. Each round is written to the storage folder. Nodes
+    without edges are their own component.
     """
-    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
-    e = _checkpoint(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
-    labels = _checkpoint(nodes.select(F.col("id")).distinct().withColumn("label", F.col("id")))
-    small = labels.count() <= broadcast_nodes
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    for _ in range(max_rounds):
-        heard = e.join(side(labels.select(F.col("id").alias("u"), F.col("label").alias("lu"))), "u") \
-            .groupBy("v").agg(F.min("lu").alias("m"))
-        step = labels.join(heard, labels["id"] == heard["v"], "left") \
-            .select("id", F.least("label", F.coalesce("m", "label")).alias("label"))
-        step = _checkpoint(step)
-        hop = step.join(side(step.select(F.col("id").alias("_l"), F.col("label").alias("_ll"))),
-                        step["label"] == F.col("_l"), "left") \
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
-        new = _checkpoint(hop)
-        changed = new.join(side(labels.select("id", F.col("label").alias("_old"))), "id") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
+    e = edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).where("a != b").distinct()
+    e, before = materialize(e, "edges"), None
+    while True:
+        state = e.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x")).first()
+        if state == before:
             break
-    return labels.select("id", F.col("label").alias("component"))
+        before = state
+        both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        low = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
+        e = materialize(small.unionByName(low.select("a", F.col("m").alias("b"))).distinct(), "edges")
+    ids = nodes.select("id").distinct()
+    return ids.join(e, ids["id"] == e["a"], "left").select("id", F.coalesce("b", "id").alias("component"))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 5e-4,
