@@ -40,6 +40,8 @@ CONTAINERS = frozenset("div section ul ol dl table header figure details center
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = CONTAINERS | {"article", "main", "body", "html", "td", "th", "aside", "nav", "footer", "blockquote"}
 
+SPREAD = 64
+
 
 @dataclass
 class Element:
@@ -191,7 +193,10 @@ def extract_main_text(pages: DataFrame, least_pages: int = 10, least_share: floa
                      zip(batch.column("html").to_pylist(), batch.column("templates").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], [*kept, "text"])
 
-    marked = pages.join(site_templates(pages, least_pages, least_share), "host", "left")
+    # A host may hold most pages: its pages and its templates are dealt over SPREAD parts.
+    templates = site_templates(pages, least_pages, least_share).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dealt = pages.withColumn("_part", F.pmod(F.xxhash64("url", "html"), F.lit(SPREAD)).cast("int"))
+    marked = dealt.join(templates, ["host", "_part"], "left")
     return marked.select(*kept, "html", "templates").mapInArrow(extract, pages.select(*kept).schema.add("text", "string"))
 
 

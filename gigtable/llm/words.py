@@ -1,6 +1,6 @@
 """Words and hashes of whole Arrow text columns, as numpy arrays.
 
-Tasks read UTF-8 text straight from the Arrow buffers, a few megabytes at a time, so memory is
+Tasks read UTF-8 text straight from the Arrow buffers, about a megabyte at a time, so memory is
 bounded by the longest single text and no Python string is made per word.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 
 #: Byte tables: the byte itself where it belongs to a word, else 0. The first splits at white space;
 #: the second lower-cases A-Z and keeps ASCII letters, digits and everything beyond ASCII.
