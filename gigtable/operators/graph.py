@@ -88,8 +88,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return ids.join(e, ids["id"] == e["a"], "left").select("id", F.coalesce("b", "id").alias("component"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 5e-4,
-             max_iter: int = 300, check_every: int = 10, broadcast_nodes: int = 2_000_000) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 5e-4, check_every: int = 10) -> DataFrame:
     """(id, rank) of an undirected graph: rank(i) = (1-d)/N + d*(sum of rank(j)/deg(j) over
     neighbours j + S/N), S the rank held by nodes without neighbours; ranks sum to 1.
 
@@ -119,15 +118,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ranks = deg.select(F.col("u").alias("id"), (F.lit(base) + F.lit(spread) * F.col("deg") / F.lit(total_deg)).alias("rank"))
     checked = _checkpoint(ranks)
     ranks = checked
-    # The rank table has one row per connected node (n is known), so it is broadcast to the
-    # edge partitions while it fits the bound; beyond it both sides shuffle on the node id.
-    small = (n - d_count) <= broadcast_nodes
-    for it in range(1, max_iter + 1):
+    step = 0
+    while True:
+        step += 1
         current = ranks.select(F.col("id").alias("u"), F.col("rank").alias("ru"))
-        contrib = weighted.join(F.broadcast(current) if small else current, "u") \
+        contrib = weighted.join(current, "u") \
             .groupBy("v").agg(F.sum(F.col("ru") * F.col("w")).alias("c"))
         ranks = contrib.select(F.col("v").alias("id"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"))
-        if it % check_every == 0 or it == max_iter:
+        if step % check_every == 0:
             ranks = _checkpoint(ranks)
             moved = ranks.join(checked.withColumnRenamed("rank", "_old"), "id") \
                 .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]

@@ -28,7 +28,7 @@ def overlapping_pairs(df: DataFrame, by: Sequence[str], start: str, end: str) ->
     events = events.withColumn("_ended", F.sum("_ne").over(w))
     per_group = events.groupBy(*by).agg(
         F.sum("_ns").alias("_n"), F.sum(F.col("_ns") * F.col("_ended")).alias("_apart"))
-    pairs = (F.col("_n") * (F.col("_n") - 1) / 2).cast("long") - F.col("_apart")
+    pairs = F.shiftright(F.col("_n") * (F.col("_n") - 1), 1) - F.col("_apart")
     return per_group.select(*by, pairs.alias("overlapping_pairs"))
 
 

@@ -12,13 +12,14 @@ def shortest_per_key(df: DataFrame, key: str = "Address", value: str = "Location
 
     A NULL value counts as shorter than any text, so a key with any NULL value maps to NULL;
     ``skip_nulls=True`` ignores NULL values instead (a key with only NULLs maps to NULL).
-    The aggregate runs partially before the shuffle, so a hot key (one hall holding a large
-    share of all listings) is reduced map-side to one row per task.
+    Rows are first reduced to distinct pairs, by hashing and map-side, so that a hot key (one hall
+    holding a large share of all listings) costs a few rows and only the pairs are ever sorted.
     """
     v = F.col(value)
     null_len = F.lit(1 << 30) if skip_nulls else F.lit(-1)
     order = F.struct(F.coalesce(F.length(v), null_len).alias("len"), v.alias("v"))
     return (df.where(F.col(key).isNotNull())
+              .select(key, value).distinct()
               .groupBy(key)
               .agg(F.min_by(v, order).alias(out)))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigtable.operators import html
-from gigtable.sources.tables import read_table, spread
+from gigtable.sources.tables import read_table
 
 # Specification of the agenda site's detail pages as plain data: the page title, the event
 # block's schema.org microdata, and the first paragraph of the description.
@@ -38,7 +38,7 @@ SITE_SPECS = {"agenda.example.org": AGENDA_SITE_SPEC}
 
 def extract_by_site(pages: DataFrame, specs: Mapping[str, dict]) -> DataFrame:
     """Long table (page_id, url, site, error, field, value): each page parsed with the spec of
-    its url's host; pages of hosts without a spec are left out."""
+    its url's host. A page of a host without a spec is one row with the error ``no_spec``."""
     host = F.regexp_extract(F.col("url"), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/:?#]+)", 1)
     keyed = pages.withColumn("site", F.lower(host))
     parts = []
@@ -47,11 +47,13 @@ def extract_by_site(pages: DataFrame, specs: Mapping[str, dict]) -> DataFrame:
         got = html.extract_fields(keyed.where(F.col("site") == site.lower()), spec, keep=("page_id", "url", "site"))
         pairs = F.array(*[F.struct(F.lit(f.name).alias("field"), F.col(f.name).alias("value")) for f in spec.fields])
         parts.append(got.select("page_id", "url", "site", "error", F.inline(pairs)))
-    out = parts[0]
-    for p in parts[1:]:
+    known = F.coalesce(F.col("site").isin([s.lower() for s in specs]), F.lit(False))
+    none = F.lit(None).cast("string")
+    out = keyed.where(~known).select("page_id", "url", "site", F.lit("no_spec").alias("error"), none.alias("field"), none.alias("value"))
+    for p in parts:
         out = out.unionByName(p)
     return out
 
 
 def configurable_page_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract_by_site(spread(read_table(spark, tables_dir, "detail_pages")), SITE_SPECS)
+    return extract_by_site(read_table(spark, tables_dir, "detail_pages"), SITE_SPECS)

@@ -54,14 +54,16 @@ def approx_distinct_performers(spark: SparkSession, tables_dir: str, rsd: float
     return rows.groupBy("Edition").agg(F.approx_count_distinct("performer", rsd).cast("double").alias("approx_performers"))
 
 
-def approx_top_performers(spark: SparkSession, tables_dir: str, share: float = 0.0045) -> DataFrame:
-    """Heavily booked performers per edition: those holding at least ``share`` of the edition's
-    performer bookings. Counts are combined map-side per task (memory bounded by the task's
-    distinct performers, spilling if needed), so reported counts are exact."""
-    app = appearances(clean_events(spark, tables_dir)).where(F.col("Edition").isNotNull())
-    total = F.sum("events").over(Window.partitionBy("Edition"))
-    return (app.withColumn("_t", total).where(F.col("events") >= F.lit(share) * F.col("_t"))
-               .select("Edition", "performer", F.col("events").cast("double").alias("approx_events")))
+def approx_top_performers(spark: SparkSession, tables_dir: str, share: float = 0.0045, tracked: int = 1 << 14) -> DataFrame:
+    """Heavily booked performers per edition: those with at least ``share`` of its performer bookings.
+
+    Each edition keeps a frequent-items sketch of at most ``tracked`` performers, so memory is
+    bounded whatever their number; a count is off by at most about 3.5 / ``tracked`` of all bookings.
+    """
+    rows = performer_rows(clean_events(spark, tables_dir)).where(F.col("Edition").isNotNull())
+    top = rows.groupBy("Edition").agg(F.expr(f"approx_top_k(performer, {int(1 / share) + 1}, {tracked})").alias("top"), F.count("performer").alias("_all"))
+    return top.select("Edition", "_all", F.inline("top")).where(F.col("count") >= share * F.col("_all")) \
+        .select("Edition", F.col("item").alias("performer"), F.col("count").cast("double").alias("approx_events"))
 
 
 def genre_counts(clean: DataFrame) -> DataFrame:

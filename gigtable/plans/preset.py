@@ -79,7 +79,7 @@ def _event_page_spec():
         return Step(tag, tuple(attrs.items()), nth)
 
     return PageSpec(
-        scope=find("div", id="eventinfo"),
+        scope=find(None, id="eventinfo"),
         fields=(
             Field("name", (find("div", **{"class": "titlewithnav"}),)),
             Field("start_date", (find("meta", itemprop="startDate"),), attr="content"),

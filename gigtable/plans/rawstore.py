@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gigtable.plans.preset import RAW_FIELDS
 from gigtable.sources import stores
-from gigtable.sources.tables import new_location, read_table
+from gigtable.sources.tables import new_location, read_table, read_written
 
 
 EVENT_KEY = ["year", "_k_name", "_k_start", "_k_address"]
@@ -58,7 +58,7 @@ def merge_recrawled_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = latest_versions(read_table(spark, tables_dir, "raw_listings"))
     path = new_location(spark, "raw_merged")
     merged.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
-    return spark.read.parquet(path).select(*RAW_FIELDS, "year", "crawled_at")
+    return read_written(merged, path).select(*RAW_FIELDS, "year", "crawled_at")
 
 
 def crawl_files_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql.window import Window
 
 from gigtable.functions import text
 from gigtable.operators import stats, venues
-from gigtable.plans.clean import clean_events, featured_rows, raw_listings
+from gigtable.plans.clean import clean_events, clean_listings, featured_rows, raw_listings
 from gigtable.plans.preset import CLEAN_NAMES
-from gigtable.sources.tables import new_location
+from gigtable.sources.tables import new_location, read_written
 
 
 def venue_edition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,9 +128,9 @@ def merged_events(clean: DataFrame) -> DataFrame:
 def merged_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per event with the most informative values; written as the merged table."""
     path = new_location(spark, "merged_events")
-    merged_events(clean_events(spark, tables_dir)).hint("rebalance", "Edition") \
-        .write.mode("overwrite").partitionBy("Edition").parquet(path)
-    return spark.read.parquet(path).select(*EVENT_KEY, "copies", "IsSoldOut", "IsCancelled",
+    merged = merged_events(clean_events(spark, tables_dir))
+    merged.hint("rebalance", "Edition").write.mode("overwrite").partitionBy("Edition").parquet(path)
+    return read_written(merged, path).select(*EVENT_KEY, "copies", "IsSoldOut", "IsCancelled",
                                            "PricePresale", "PriceDoor", "Capacity")
 
 
@@ -150,8 +150,15 @@ def price_capacity_correlation(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def edition_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20241017) -> DataFrame:
-    """Reproducible Bernoulli sample of clean rows (each row kept independently)."""
-    return clean_events(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Reproducible Bernoulli sample of clean rows (each row kept independently).
+
+    A row's draw is a hash of the seed and its place in the raw table (file name and row number),
+    so it depends neither on cores nor on partitions, and repeated rows are drawn on their own.
+    Venue names still come from all rows.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    raw = raw_listings(spark, tables_dir).withColumn("_draw", F.pmod(place, F.lit(1_000_000_007)) / 1_000_000_007)
+    return clean_listings(raw, keep=("_draw",)).where(F.col("_draw") < fraction).drop("_draw")
 
 
 def address_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

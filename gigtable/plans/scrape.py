@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from gigtable.operators import html
 from gigtable.plans.preset import EVENT_PAGE, RAW_FIELDS, SITE, ListingSite
 from gigtable.sources import stores
-from gigtable.sources.tables import new_location, read_table, spread
+from gigtable.sources.tables import new_location, read_table, read_written
 
 
 def listing_links_of(listing_pages: DataFrame, site: ListingSite = SITE) -> DataFrame:
@@ -39,8 +39,8 @@ def page_fields(detail_pages: DataFrame) -> DataFrame:
 
 
 def stored_pages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A stored page table, spread over all cores when it arrives in a few large row groups."""
-    return spread(read_table(spark, tables_dir, name))
+    """A stored page table over all cores when it arrives in a few large row groups."""
+    return read_table(spark, tables_dir, name)
 
 
 def listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,8 +54,9 @@ def event_page_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_page_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current pages table: one fetch per url, written over older fetches."""
     path = new_location(spark, "current_pages")
-    latest_pages(read_table(spark, tables_dir, "detail_pages")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    latest = latest_pages(read_table(spark, tables_dir, "detail_pages"))
+    latest.write.mode("overwrite").parquet(path)
+    return read_written(latest, path)
 
 
 def crawl_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +152,7 @@ def pages_to_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                              read_table(spark, tables_dir, "detail_pages"))
     staged = new_location(spark, "scraped_records")
     records.write.mode("overwrite").parquet(staged)
-    scraped = spark.read.parquet(staged)
+    scraped = read_written(records, staged)
     stores.write_raw_store(scraped.where(F.col("error").isNull()), new_location(spark, "raw_store"))
     return scraped
 

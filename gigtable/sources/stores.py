@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from gigtable.plans.preset import CLEAN_NAMES, RAW_FIELDS, RAW_SCHEMA
+from gigtable.plans.preset import CLEAN_COLUMNS, CLEAN_NAMES, RAW_FIELDS, RAW_SCHEMA
 
 # Options that make CSV writing and reading exact inverses: a header, quotes escaped by
 # doubling, no whitespace trimming, quoted fields that may span lines. NULL is an empty
@@ -71,7 +71,8 @@ def write_clean_table(clean: DataFrame, path: str) -> None:
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CLEAN_NAMES)
+    schema = ", ".join(f"{name} {kind}" for name, kind in CLEAN_COLUMNS)
+    return spark.read.schema(schema).parquet(path).select(*CLEAN_NAMES)
 
 
 def read_edition(spark: SparkSession, path: str, edition: int) -> DataFrame:

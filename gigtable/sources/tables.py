@@ -36,21 +36,16 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
-
-    A scan yields one task per file split; a small input held in a few large row groups would
-    leave most cores idle during parsing and cleaning. Such input is redistributed round-robin
-    to the session's default parallelism. Large inputs already have more splits than cores and
-    pass through untouched, so no shuffle is added at scale. Apply it to a plain table scan:
-    asking a plan with a shuffle for its partition count would run that shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_written(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, to which ``df`` was written. Its schema is declared, so a table
+    written from no rows reads back as an empty one."""
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -62,4 +57,4 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     path = new_location(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return read_written(df, path)
