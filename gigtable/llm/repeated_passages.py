@@ -16,8 +16,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from gigtable.llm.near_duplicates import whole_parts
-from gigtable.llm.words import _BYTE_VALUES, Texts, _powers_to, mix, text_chunks
-from gigtable.sources.tables import materialize, read_table
+from gigtable.llm.words import _BYTE_VALUES, _powers_to, mix, text_chunks
+from gigtable.sources.tables import read_table
 
 LENGTH, GRAM = 100, 32
 REACH = LENGTH - GRAM + 1  #: grams in a string
@@ -36,48 +36,58 @@ def running(x: np.ndarray, pick: np.ufunc) -> np.ndarray:
     size = 1
     while 2 * size <= REACH:
         x, size = pick(x[:-size], x[size:]), 2 * size
-    rest = REACH - size
-    return pick(x[:len(x) - rest], x[rest:]) if rest else x
+    return pick(x[:len(x) - REACH + size], x[REACH - size:])
 
 
-def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of all 100-byte strings."""
-    if len(texts.data) < LENGTH:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    h = gram_hashes(texts.data, GRAM)
-    least = running(h, np.minimum)
-    for end in texts.offsets[1:]:  # no string crosses the end of its text
+def string_anchors(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The anchor of the 100-byte string at each position: its smallest gram; 0 where the text ends before it does."""
+    least = running(grams, np.minimum)
+    for end in offsets[1:]:
         least[max(end - LENGTH + 1, 0):end] = 0
-    most = running(np.concatenate((np.zeros(REACH - 1, dtype=np.uint64), least, np.zeros(REACH - 1, dtype=np.uint64))), np.maximum)
-    at = np.flatnonzero((most == h) & (h > 0))
-    return at, h[at]
+    return least
 
 
 def anchor_places(docs: DataFrame) -> DataFrame:
-    """(anchor, row_key, at) of every anchor of every text."""
+    """(anchor, row_key) for every place of a gram that is the anchor of a string over it.
+
+    A text that repeats itself has one anchor in many places, so places are counted, not strings.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("row_key").to_numpy()
             for texts in text_chunks(batch.column("text")):
-                at, h = anchors(texts)
+                if len(texts.data) < LENGTH:
+                    continue
+                grams, edge = gram_hashes(texts.data, GRAM), np.zeros(REACH - 1, dtype=np.uint64)
+                most = running(np.concatenate((edge, string_anchors(grams, texts.offsets), edge)), np.maximum)
+                at = np.flatnonzero(most == grams)
                 owner = np.searchsorted(texts.offsets, at, side="right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(keys[texts.first + owner]), pa.array((at - texts.offsets[owner]).astype(np.int32))],
-                                                 ["anchor", "row_key", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(grams[at].view(np.int64)), pa.array(keys[texts.first + owner])], ["anchor", "row_key"])
+
+    return docs.select("row_key", "text").mapInArrow(find, "anchor long, row_key long")
+
 
-    return docs.select("row_key", "text").mapInArrow(find, "anchor long, row_key long, at int")
+def string_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end (exclusive) and anchor of each run of neighbouring strings of one text with one anchor."""
+    if len(data) < LENGTH:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    anchor = running(gram_hashes(data, GRAM), np.minimum)
+    start = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
+    return start, np.concatenate((start[1:], [len(anchor)])), anchor[start].view(np.int64)
 
 
 def surroundings(docs: DataFrame) -> DataFrame:
-    """(part, doc_id, row_key, start, around): the bytes of all strings around each place in ``places``."""
+    """(part, doc_id, row_key, start, around): the bytes of each run of strings whose anchor is in ``anchors``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.select(["doc_id", "row_key", "text", "places"]).to_pylist():
-                data = row["text"].encode()
-                h = gram_hashes(np.frombuffer(data, dtype=np.uint8), GRAM).view(np.int64)
-                at = np.array(row["places"])
-                start = np.maximum(at - REACH + 1, 0)
-                yield pa.RecordBatch.from_arrays([pa.array(h[at]), pa.array([row["doc_id"]] * len(at), pa.int64()), pa.array([row["row_key"]] * len(at), pa.int64()),
-                                                  pa.array(start), pa.array([data[a:b + LENGTH] for a, b in zip(start, at, strict=True)], pa.binary())],
+            for doc_id, key, text, found in zip(*(batch.column(c) for c in ("doc_id", "row_key", "text", "anchors")), strict=True):
+                data = text.as_py().encode()
+                start, end, anchor = string_runs(np.frombuffer(data, dtype=np.uint8))
+                shared = np.isin(anchor, found.values.to_numpy())
+                start, end, n = start[shared], end[shared], int(shared.sum())
+                order = doc_id.as_py() if doc_id.is_valid else -(1 << 63)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[shared]), pa.array(np.full(n, order)), pa.array(np.full(n, key.as_py())), pa.array(start),
+                                                  pa.array([data[a:b + LENGTH - 1] for a, b in zip(start, end, strict=True)], pa.binary())],
                                                  ["part", "doc_id", "row_key", "start", "around"])
 
     return docs.mapInArrow(cut, "part long, doc_id long, row_key long, start long, around binary")
@@ -121,11 +131,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     null ids come first, and rows of one id don't count as earlier than each other.
     """
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
-    places = anchor_places(keyed).distinct().withColumn("n", F.count(F.lit(1)).over(W.partitionBy("anchor"))).where("n > 1")
-    places = places.groupBy("row_key").agg(F.collect_list("at").alias("places"))
-    order = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    around = surroundings(keyed.withColumn("doc_id", order).join(places, "row_key"))
-    runs = materialize(seen_before(around), "repeats").groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
+    shared = anchor_places(keyed).withColumn("n", F.count(F.lit(1)).over(W.partitionBy("anchor"))).where("n > 1")
+    shared = shared.groupBy("row_key").agg(F.collect_set("anchor").alias("anchors"))
+    # Both joins read the texts dealt by row_key, so Spark shuffles them once.
+    around = surroundings(keyed.join(shared, "row_key").select("doc_id", "row_key", "text", "anchors"))
+    runs = seen_before(around).groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
