@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gigtable.llm import (chat, contamination, corpus_stages, language, main_text, mixing, near_duplicates, personal_data, quality,
-                          url_rules)
+                          repeated_passages, url_rules)
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -173,3 +173,20 @@ def test_stages_keep_columns_and_empty_tables(spark, docs, odd):
         assert stage(docs.limit(0)).count() == 0
     kept = corpus_stages.one_of_each(docs)
     assert kept.where("doc_id = -4").count() == 1 and kept.where("doc_id = -1").count() == 1
+
+
+def test_repeated_passages_match_a_scan(docs, spark):
+    # Texts that repeat themselves, each other, and only just too little (made up).
+    more = [(-10, "abc " * 60), (-9, "xy" + "abc " * 30), (-8, "0123456789" * 9 + "abcdefghi"), (-7, "0123456789" * 9 + "abcdefghi")]
+    rows = docs.where("doc_id is not null").select("doc_id", "text").distinct().unionByName(spark.createDataFrame(more, "doc_id long, text string"))
+    seen, want = set(), []
+    for doc_id, text in sorted((tuple(r) for r in rows.collect()), key=lambda r: r[0]):
+        data = (text or "").encode()
+        gone = bytearray(len(data))
+        for i in range(len(data) - 99):
+            if data[i:i + 100] in seen:
+                gone[i:i + 100] = b"\1" * 100
+            seen.add(data[i:i + 100])
+        want.append((doc_id, sum(gone), bytes(x for x, g in zip(data, gone, strict=True) if not g)))
+    got = repeated_passages.remove_repeats(rows).collect()
+    assert sorted((r["doc_id"], r["n_removed"], bytes(r["kept"])) for r in got) == want
