@@ -1,4 +1,4 @@
-"""Dates, times and durations, computed on the wall clock with no time zone involved."""
+"""Dates, times and durations. No result depends on the session's time zone."""
 
 from __future__ import annotations
 
@@ -30,17 +30,20 @@ def wall_minutes(d: Column, hhmm: Column) -> Column:
     return F.date_diff(d, F.lit("1970-01-01").cast("date")).cast("long") * 1440 + minute_of_day(hhmm)
 
 
-def duration_minutes(start_d: Column, start_t: Column, end_d: Column, end_t: Column) -> Column:
-    """End minus start in whole minutes as a double; negative when the end is earlier."""
-    return (wall_minutes(end_d, end_t) - wall_minutes(start_d, start_t)).cast("double")
+def duration_minutes(start_d: Column, start_t: Column, end_d: Column, end_t: Column, tz: str | None = None) -> Column:
+    """End minus start in minutes as a double; negative when the end is earlier.
 
+    Without ``tz`` the minutes are counted on the wall clock. With it, both are local times of that
+    zone and the minutes are those that really pass, clock changes included: a local time that
+    occurs twice means its first occurrence, and a skipped one is moved later by the gap.
+    """
+    start, end = wall_minutes(start_d, start_t), wall_minutes(end_d, end_t)
+    if tz is None:
+        return (end - start).cast("double")
 
-def wall_timestamp(d: Column, hhmm: Column) -> Column:
-    """Date and 'HH:mm' as a timestamp without time zone."""
-    return F.make_timestamp_ntz(
-        F.year(d), F.month(d), F.dayofmonth(d),
-        F.substring(hhmm, 1, 2).cast("int"), F.substring(hhmm, 4, 2).cast("int"), F.lit(0),
-    )
+    def instant(wall: Column) -> Column:
+        return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall * 60), tz))
+    return (instant(end) - instant(start)) / 60
 
 
 def edition_year(d: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,6 @@ def trim_fields(df: DataFrame, fields: Sequence[str] = KEPT_FIELDS, keep: Sequen
     return df.select(*[F.trim(F.col(c)).alias(c) for c in fields], *keep)
 
 
-def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(mapping))
-
-
 def exclude_values(df: DataFrame, column: str, lowered_values: Iterable[str]) -> DataFrame:
     """Drop rows whose lower-cased ``column`` is one of ``lowered_values``; NULLs are dropped too."""
     c = F.col(column)

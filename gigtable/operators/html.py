@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -210,10 +211,6 @@ def extract_record(html: str | None, spec: PageSpec) -> tuple[str | None, list[s
     return None, out
 
 
-def has_scope(html: str | None, scope: Step) -> bool:
-    return html is not None and _walk(_Page(html), -1, [scope]) is not None
-
-
 def links(html: str | None, css_class: str, prefix: str) -> list[str]:
     """hrefs of <a> elements whose class attribute is exactly ``css_class`` and whose href
     starts with ``prefix``, in document order, repeats kept."""
@@ -257,19 +254,33 @@ def extract_fields(pages: DataFrame, spec: PageSpec, keep: Sequence[str] = ("pag
     return pages.select(*keep, html_col).mapInArrow(run, schema)
 
 
-def scope_flags(pages: DataFrame, scope: Step, keep: Sequence[str], html_col: str = "html") -> DataFrame:
-    """``keep`` columns plus ``has_scope``: whether the page holds the scope element."""
+def extract_values(pages: DataFrame, specs: Mapping[str, PageSpec], by: str, keep: Sequence[str] = ("page_id", "url"),
+                   html_col: str = "html") -> DataFrame:
+    """One row per page and field: ``keep`` columns, ``error``, ``field`` and ``value``.
+
+    The column ``by`` names each page's specification, so pages of many sites take one pass. A page
+    without a specification is one row with the error ``no_spec``.
+    """
     keep = list(keep)
-    schema = StructType(list(pages.select(*keep).schema.fields) + [StructField("has_scope", StringType())])
+    schema = StructType(list(pages.select(*keep).schema.fields) + [StructField(n, StringType()) for n in ("error", "field", "value")])
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+    specs = dict(specs)
 
     def run(batches):
         for b in batches:
-            flags = ["1" if has_scope(h, scope) else "0" for h in b.column(html_col).to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column(k) for k in keep] + [pa.array(flags, pa.string())],
+            rows = []
+            for i, (site, html) in enumerate(zip(b.column("_by").to_pylist(), b.column("_html").to_pylist())):
+                if site not in specs:
+                    rows.append((i, "no_spec", None, None))
+                    continue
+                error, values = extract_record(html, specs[site])
+                rows += [(i, error, f.name, v) for f, v in zip(specs[site].fields, values)]
+            take, *texts = zip(*rows) if rows else ((), (), (), ())
+            idx = pa.array(take, pa.int64())
+            yield pa.RecordBatch.from_arrays([b.column(k).take(idx) for k in keep] + [pa.array(t, pa.string()) for t in texts],
                                              schema=arrow_schema)
 
-    return pages.select(*keep, html_col).mapInArrow(run, schema)
+    return pages.select(*keep, F.col(by).alias("_by"), F.col(html_col).alias("_html")).mapInArrow(run, schema)
 
 
 def extract_links(pages: DataFrame, css_class: str, prefix: str, keep: Sequence[str] = ("page_id", "year"),

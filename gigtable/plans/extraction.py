@@ -41,18 +41,8 @@ def extract_by_site(pages: DataFrame, specs: Mapping[str, dict]) -> DataFrame:
     its url's host. A page of a host without a spec is one row with the error ``no_spec``."""
     host = F.regexp_extract(F.col("url"), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/:?#]+)", 1)
     keyed = pages.withColumn("site", F.lower(host))
-    parts = []
-    for site, spec_dict in specs.items():
-        spec = html.spec_from_dict(spec_dict)
-        got = html.extract_fields(keyed.where(F.col("site") == site.lower()), spec, keep=("page_id", "url", "site"))
-        pairs = F.array(*[F.struct(F.lit(f.name).alias("field"), F.col(f.name).alias("value")) for f in spec.fields])
-        parts.append(got.select("page_id", "url", "site", "error", F.inline(pairs)))
-    known = F.coalesce(F.col("site").isin([s.lower() for s in specs]), F.lit(False))
-    none = F.lit(None).cast("string")
-    out = keyed.where(~known).select("page_id", "url", "site", F.lit("no_spec").alias("error"), none.alias("field"), none.alias("value"))
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+    parsed = {site.lower(): html.spec_from_dict(spec) for site, spec in specs.items()}
+    return html.extract_values(keyed, parsed, by="site", keep=("page_id", "url", "site"))
 
 
 def configurable_page_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,6 +55,10 @@ class ListingSite:
     umbrella_names: tuple[str, ...] = ("night harbour festival", "night harbour festivals")
     # Origin prefixed to relative event links.
     origin: str = "https://agenda.example.org"
+    # Path of a festival year's first agenda page.
+    agenda_path: str = "/agenda/{year}?page=1"
+    # Zone of the festival's local times.
+    time_zone: str = "Europe/Brussels"
     # Agenda anchors that point at events: their exact class attribute and href prefix.
     link_class: str = "list-group-item agendaitem"
     link_prefix: str = "/party.p"

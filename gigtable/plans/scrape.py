@@ -1,12 +1,14 @@
 """The scrape job on stored pages, and the crawl-monitoring reports around it.
 
 Agenda pages list event links; detail pages carry the event's fields. Both are stored tables
-(``listing_pages``, ``detail_pages``), so the scrape is a join of links to their latest stored
-page followed by one parse per page on the executors.
+(``listing_pages``, ``detail_pages``), so the scrape parses each stored page once where it is read
+and joins the links to the short result of each url's latest fetch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -34,21 +36,26 @@ def latest_pages(detail_pages: DataFrame) -> DataFrame:
             .select("url", "p.page_id", "p.fetched_at", "p.http_status", "p.html", "fetch_count"))
 
 
-def page_fields(detail_pages: DataFrame) -> DataFrame:
-    return html.extract_fields(detail_pages, EVENT_PAGE, keep=("page_id", "url"))
+def latest_parsed(detail_pages: DataFrame, spec: html.PageSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per url: ``error``, ``keep`` and the fields of its most recent fetch (ties to the
+    larger page_id). Pages are parsed where they are read, so no page source is ever shuffled."""
+    parsed = html.extract_fields(detail_pages, spec, keep=("url", "page_id", "fetched_at", *keep))
+    short = F.struct("error", *keep, *[f.name for f in spec.fields])
+    order = F.struct("fetched_at", "page_id")
+    return parsed.groupBy("url").agg(F.max_by(short, order).alias("p"), F.max("fetched_at").alias("fetched_at")) \
+                 .select("url", "fetched_at", "p.*")
 
 
-def stored_pages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A stored page table over all cores when it arrives in a few large row groups."""
-    return read_table(spark, tables_dir, name)
+def page_fields(detail_pages: DataFrame) -> DataFrame:
+    return html.extract_fields(detail_pages, EVENT_PAGE, keep=("page_id", "url"))
 
 
 def listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listing_links_of(stored_pages(spark, tables_dir, "listing_pages"))
+    return listing_links_of(read_table(spark, tables_dir, "listing_pages"))
 
 
 def event_page_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return page_fields(stored_pages(spark, tables_dir, "detail_pages"))
+    return page_fields(read_table(spark, tables_dir, "detail_pages"))
 
 
 def latest_page_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,6 +66,17 @@ def latest_page_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_written(latest, path)
 
 
+def agenda_crawl_plan(spark: SparkSession, tables_dir: str, years: Iterable[int] = range(2005, 2025),
+                      site: ListingSite = SITE) -> DataFrame:
+    """The first agenda page of every year to crawl, how often it was stored and when last."""
+    urls = [(year, site.origin + site.agenda_path.format(year=year)) for year in sorted(set(years))]
+    plan = spark.createDataFrame(urls, "year int, agenda_url string")
+    stored = read_table(spark, tables_dir, "listing_pages").groupBy(F.col("url").alias("agenda_url")).agg(
+        F.count(F.lit(1)).alias("fetches"), F.max("fetched_at").alias("last_fetched_at"))
+    return plan.join(stored, "agenda_url", "left").select(
+        "year", "agenda_url", F.coalesce("fetches", F.lit(0)).alias("fetches"), "last_fetched_at")
+
+
 def crawl_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linked events whose detail page was never stored."""
     links = listing_links(spark, tables_dir)
@@ -78,20 +96,15 @@ def orphan_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refetch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Urls to fetch again: failed, empty or unparseable latest fetches, and never-fetched links."""
     pages = read_table(spark, tables_dir, "detail_pages")
-    latest = latest_pages(pages)
-    parsed = latest.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    flags = html.scope_flags(parsed, EVENT_PAGE.scope, keep=("url", "fetched_at"))
-    no_scope = flags.where(F.col("has_scope") == "0").select("url", F.lit("no_scope").alias("reason"),
-                                                             F.col("fetched_at").alias("last_fetched_at"))
-    failed = latest.where((F.col("http_status") != 200) | F.col("html").isNull()).select(
-        "url",
-        F.when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
-         .otherwise(F.lit("no_html")).alias("reason"),
-        F.col("fetched_at").alias("last_fetched_at"))
+    latest = latest_parsed(pages, html.PageSpec(fields=(), scope=EVENT_PAGE.scope), keep=("http_status",))
+    reason = F.when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string"))) \
+              .otherwise(F.col("error"))
+    failed = latest.select("url", reason.alias("reason"), F.col("fetched_at").alias("last_fetched_at")) \
+                   .where(F.col("reason").isNotNull())
     links = listing_links(spark, tables_dir).select(F.col("event_url").alias("url")).distinct()
     never = links.join(pages.select("url"), "url", "left_anti").select(
         "url", F.lit("never_fetched").alias("reason"), F.lit(None).cast("timestamp").alias("last_fetched_at"))
-    return failed.unionByName(no_scope).unionByName(never)
+    return failed.unionByName(never)
 
 
 def duplicate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +115,7 @@ def duplicate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive successful fetches of one url whose trimmed state differs."""
-    pages = stored_pages(spark, tables_dir, "detail_pages").where(
+    pages = read_table(spark, tables_dir, "detail_pages").where(
         (F.col("http_status") == 200) & F.col("html").isNotNull())
     spec = html.PageSpec(fields=tuple(f for f in EVENT_PAGE.fields if f.name == "state"), scope=EVENT_PAGE.scope)
     states = html.extract_fields(pages, spec, keep=("page_id", "url", "fetched_at")) \
@@ -116,7 +129,7 @@ def page_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def links_per_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lp = stored_pages(spark, tables_dir, "listing_pages")
+    lp = read_table(spark, tables_dir, "listing_pages")
     pages = lp.groupBy("year").agg(F.count(F.lit(1)).alias("pages"))
     links = listing_links_of(lp).groupBy("year").agg(F.count(F.lit(1)).alias("links"), F.count_distinct("event_url").alias("distinct_events"))
     return pages.join(links, "year", "left").select(
@@ -133,10 +146,8 @@ def scrape_records(listing_pages: DataFrame, detail_pages: DataFrame, site: List
     parsed pages on the url.
     """
     links = listing_links_of(listing_pages, site)
-    latest = latest_pages(detail_pages).select("page_id", "url", "html")
     names = [f.name for f in spec.fields]
-    parsed = html.extract_fields(latest, spec, keep=("page_id", "url"))
-    parsed = parsed.select(F.col("url").alias("event_url"), F.lit(True).alias("_found"), "error", *names)
+    parsed = latest_parsed(detail_pages, spec).select(F.col("url").alias("event_url"), F.lit(True).alias("_found"), "error", *names)
     return links.join(parsed, "event_url", "left").select(
         "page_id", "pos", "year", "event_url",
         F.when(F.col("_found").isNull(), F.lit("no_page")).otherwise(F.col("error")).alias("error"), *names)
@@ -148,7 +159,7 @@ def pages_to_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     Records are materialised once; the CSV store (one folder per listing year, only the years
     of this run replaced) is written from them, and the records are returned with their errors.
     """
-    records = scrape_records(stored_pages(spark, tables_dir, "listing_pages"),
+    records = scrape_records(read_table(spark, tables_dir, "listing_pages"),
                              read_table(spark, tables_dir, "detail_pages"))
     staged = new_location(spark, "scraped_records")
     records.write.mode("overwrite").parquet(staged)
@@ -159,7 +170,7 @@ def pages_to_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extraction_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listing year and raw field: parsed records and how many found the field."""
-    rec = scrape_records(stored_pages(spark, tables_dir, "listing_pages"),
+    rec = scrape_records(read_table(spark, tables_dir, "listing_pages"),
                          read_table(spark, tables_dir, "detail_pages")).where(F.col("error").isNull())
     counts = rec.groupBy("year").agg(F.count(F.lit(1)).alias("records"), *[F.count(c).alias(c) for c in RAW_FIELDS])
     pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("present")) for c in RAW_FIELDS])

@@ -70,6 +70,15 @@ def write_clean_table(clean: DataFrame, path: str) -> None:
         .parquet(path))
 
 
+def replace_editions(clean: DataFrame, path: str) -> None:
+    """Replace exactly the editions that ``clean`` holds; every other edition keeps its files."""
+    (clean.hint("rebalance", "Edition")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("Edition")
+        .parquet(path))
+
+
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in CLEAN_COLUMNS)
     return spark.read.schema(schema).parquet(path).select(*CLEAN_NAMES)
