@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigtable.functions import dates
 from gigtable.operators import frames, venues
 from gigtable.plans.preset import CLEAN_NAMES, KEPT_FIELDS, SITE, ListingSite
 from gigtable.sources import stores
@@ -76,6 +77,12 @@ def event_duration_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return featured_rows(raw_listings(spark, tables_dir)).select(_raw("start_date"), _raw("end_date"), "EventDurationMin")
 
 
+def elapsed_event_minutes(spark: SparkSession, tables_dir: str, tz: str = SITE.time_zone) -> DataFrame:
+    """Each event's real length in the festival's time zone, so that clock changes at night count."""
+    elapsed = dates.duration_minutes(F.col("StartDate"), F.col("StartTime"), F.col("EndDate"), F.col("EndTime"), tz)
+    return featured_rows(raw_listings(spark, tables_dir)).select(_raw("start_date"), _raw("end_date"), elapsed.alias("ElapsedMin"))
+
+
 def edition_from_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     return featured_rows(raw_listings(spark, tables_dir), keep=("year",)).select(_raw("start_date"), "year", "Edition")
 

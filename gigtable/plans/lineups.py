@@ -123,6 +123,16 @@ def venue_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("n") / F.col("tagged_events")).alias("share"))
 
 
+def lineup_growth_by_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average line-up size per venue and edition, with its change since the venue's previous edition."""
+    rows = clean_events(spark, tables_dir).where(
+        F.col("Edition").isNotNull() & F.col("VenueName").isNotNull() & F.col("Lineup").isNotNull())
+    per_edition = rows.groupBy("VenueName", "Edition").agg(F.count(F.lit(1)).alias("events"), F.avg(F.size("Lineup")).alias("avg_performers"))
+    w = Window.partitionBy("VenueName").orderBy("Edition")
+    return per_edition.withColumns({"prev_edition": F.lag("Edition").over(w), "prev_avg_performers": F.lag("avg_performers").over(w)}) \
+                      .withColumn("change", F.col("avg_performers") - F.col("prev_avg_performers"))
+
+
 # ---- reference SQL (DuckDB) over the clean relation of clean.with_clean_sql ----------------
 
 _PERFORMERS = "SELECT Edition, unnest(list_distinct(Lineup)) AS performer FROM clean"
@@ -138,6 +148,10 @@ RETURNING_PERFORMERS_SQL = (f"WITH app AS (SELECT DISTINCT Edition, performer FR
                             "SELECT a.Edition, count(*) AS performers, count(b.performer) AS returning, "
                             "count(b.performer) / count(*) AS share FROM app AS a LEFT JOIN app AS b "
                             "ON b.Edition = a.Edition - 1 AND b.performer = a.performer GROUP BY a.Edition")
+LINEUP_GROWTH_SQL = ("SELECT VenueName, Edition, events, a AS avg_performers, lag(Edition) OVER w AS prev_edition, "
+                     "lag(a) OVER w AS prev_avg_performers, a - lag(a) OVER w AS change FROM (SELECT VenueName, Edition, "
+                     "count(*) AS events, avg(len(Lineup)) AS a FROM clean WHERE Edition IS NOT NULL AND VenueName IS NOT NULL "
+                     "AND Lineup IS NOT NULL GROUP BY VenueName, Edition) WINDOW w AS (PARTITION BY VenueName ORDER BY Edition)")
 GENRE_COUNTS_SQL = f"SELECT Edition, tag, count(*) AS events FROM ({_TAGS}) GROUP BY ALL"
 TOP_GENRES_SQL = ("SELECT Edition, CAST(rank AS INTEGER) AS rank, tag, events FROM (SELECT Edition, tag, count(*) AS events, "
                   "row_number() OVER (PARTITION BY Edition ORDER BY count(*) DESC, tag) AS rank "

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from gigtable.plans.clean import featured_rows
 from gigtable.plans.preset import RAW_FIELDS
 from gigtable.sources import stores
 from gigtable.sources.tables import new_location, read_table, read_written
@@ -53,14 +55,24 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     return joined.where(F.col("crawled_at") == F.col("_latest")).select(*cols)
 
 
-def merge_recrawled_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert re-crawls: the merged store keeps each event's latest crawled version."""
-    merged = latest_versions(read_table(spark, tables_dir, "raw_listings"))
-    path = new_location(spark, "raw_merged")
+def all_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of all crawls, the latest re-crawls included."""
+    return read_table(spark, tables_dir, "raw_listings").unionByName(read_table(spark, tables_dir, "recrawled_listings"))
+
+
+def write_merged(raw: DataFrame) -> DataFrame:
+    """A new raw store, by year, with each event's latest crawled version."""
+    merged = latest_versions(raw)
+    path = new_location(raw.sparkSession, "raw_merged")
     merged.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
     return read_written(merged, path).select(*RAW_FIELDS, "year", "crawled_at")
 
 
+def merge_recrawled_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert re-crawls: the merged store keeps each event's latest crawled version."""
+    return write_merged(read_table(spark, tables_dir, "raw_listings"))
+
+
 def crawl_files_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "raw_listings")
     cols = RAW_FIELDS + ["year", "crawled_at", "source_file"]
@@ -89,6 +101,26 @@ def recrawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
+def price_drift(raw: DataFrame) -> DataFrame:
+    """Per edition, how often a re-crawl changed an event's door price and by how much on average.
+
+    An event's price in one crawl is its lowest; each crawl is compared with the event's crawl before.
+    """
+    event = ["year", "raw_name", "raw_start_date", "raw_address", "Edition"]
+    prices = featured_rows(raw, keep=("year", "crawled_at")).groupBy(*event, "crawled_at").agg(F.min("PriceDoor").alias("price"))
+    w = Window.partitionBy(*event).orderBy("crawled_at")
+    steps = prices.select("Edition", F.row_number().over(w).alias("crawl"), (F.col("price") - F.lag("price").over(w)).alias("change"))
+    counts = steps.where(F.col("crawl") > 1).groupBy("Edition").agg(
+        F.count(F.lit(1)).alias("recrawls"), F.count("change").alias("compared"), F.count_if(F.col("change") != 0).alias("changed"),
+        F.sum("change").cast("double").alias("_sum"))
+    return counts.select("Edition", "recrawls", "compared", "changed",
+                         F.try_divide("changed", "compared").alias("change_share"), F.try_divide("_sum", "changed").alias("avg_change"))
+
+
+def recrawl_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_drift(all_crawls(spark, tables_dir))
+
+
 # Expected shapes of raw texts (whole value, ASCII digits).
 RAW_FORMATS = {
     "start_date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z",

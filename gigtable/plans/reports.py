@@ -191,6 +191,23 @@ def price_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("max").alias("max_price"))
 
 
+def fill_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events whose missing coordinates are taken from other events at the same address.
+
+    The pair that most rows of the address carry wins (ties to the smaller one); ``filled`` marks
+    the rows that took it. Pairs are counted before one is chosen, so a hot address costs few rows.
+    """
+    clean = clean_events(spark, tables_dir)
+    point = F.struct((-F.count(F.lit(1))).alias("_n"), "Latitude", "Longitude").alias("point")
+    known = clean.where(F.col("Address").isNotNull() & F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull()) \
+                 .groupBy("Address", "Latitude", "Longitude").agg(point).groupBy("Address").agg(F.min("point").alias("_known"))
+    missing = F.col("Latitude").isNull() | F.col("Longitude").isNull()
+    rows = clean.join(known, "Address", "left").withColumn("filled", missing & F.col("_known").isNotNull())
+    return rows.select("Edition", "EventName", "StartDate", "VenueName", "Address",
+                       *[F.when(F.col("filled"), F.col(f"_known.{c}")).otherwise(F.col(c)).alias(c) for c in ("Latitude", "Longitude")],
+                       "filled")
+
+
 # ---- reference SQL (DuckDB) over the clean relation of clean.with_clean_sql ----------------
 
 VENUE_EDITION_SUMMARY_SQL = ("SELECT Edition, VenueName, count(*) AS events, min(PriceDoor) AS min_door_price "
@@ -257,3 +274,11 @@ PRICE_BY_GENRE_SQL = ("SELECT Edition, tag, count(*) AS priced_events, min(p) AS
                       "max(p) AS max_price FROM (SELECT Edition, unnest(list_distinct(Genre)) AS tag, "
                       "CAST(PriceDoor AS DOUBLE) AS p FROM clean WHERE Edition IS NOT NULL AND PriceDoor IS NOT NULL) "
                       "GROUP BY Edition, tag")
+FILLED_COORDINATES_SQL = (
+    "WITH known AS (SELECT Address, Latitude AS la, Longitude AS lo, row_number() OVER (PARTITION BY Address "
+    "ORDER BY count(*) DESC, Latitude, Longitude) AS k FROM clean WHERE Address IS NOT NULL AND Latitude IS NOT NULL "
+    "AND Longitude IS NOT NULL GROUP BY Address, Latitude, Longitude), "
+    "r AS (SELECT c.*, la, lo, (Latitude IS NULL OR Longitude IS NULL) AND la IS NOT NULL AS filled "
+    "FROM clean AS c LEFT JOIN known ON known.Address = c.Address AND k = 1) "
+    "SELECT Edition, EventName, StartDate, VenueName, Address, CASE WHEN filled THEN la ELSE Latitude END AS Latitude, "
+    "CASE WHEN filled THEN lo ELSE Longitude END AS Longitude, filled FROM r")
