@@ -8,6 +8,7 @@ decides on the looser spans. Everything is Spark expressions; the trained model
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import log
 
@@ -34,10 +35,6 @@ LOOSE = {
     "phone": r"(?<![0-9+.-])\(?[2-9][0-9]{2}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
 }
 
-#: A text without these has no span of the kind.
-HINTS = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9]\.[0-9]|[0-9A-Fa-f]:[0-9A-Fa-f]", "card": r"[0-9]{4}|[0-9][\x20-][0-9]",
-         "phone": r"\+[0-9]|[0-9]{3}[\x20.-][0-9]{4}"}
-
 #: Known beginnings or endings of genuine values.
 GAZETTEER = {
     "email": r"(?i)(?:\.|dot[\])]\x20?)(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl)$",
@@ -61,11 +58,26 @@ class SpanModel:
     weights: dict[str, float]
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def no_spans() -> Column:
+    return F.array().cast("array<struct<kind:string,start:int,end:int,value:string,base:boolean>>")
+
+
+def may_hold(text: Column, kind: str) -> Column:
+    """False only for texts without a span of the kind; most texts are told by plain scans for a sign or a digit."""
+    holds = lambda x: F.contains(text, F.lit(x))
+    return {"email": holds("@") | holds("at)") | holds("at]"),
+            "ip": text.rlike(r"[0-9]\.[0-9]") | (holds(":") & text.rlike("[0-9A-Fa-f]:[0-9A-Fa-f]")),
+            "card": text.rlike("[0-9]") & text.rlike(r"[0-9][\x20./-]?[0-9]"),
+            "phone": text.rlike("[0-9]") & (holds("+") | text.rlike(r"[0-9][\x20.-][0-9]"))}[kind]
+
+
 def pattern_spans(text: Column, pattern: str, kind: str, base: bool) -> Column:
     """All leftmost, non-overlapping matches: kind, start, end (code points, end exclusive), value, base."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.when(F.size(found) > 0, F.split(text, pattern, -1)).otherwise(F.array(F.lit("")))
-    empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,base:boolean>>")
 
     def add(acc: Column, x: Column) -> Column:
         start = acc["at"] + F.length(x["gap"])
@@ -73,8 +85,12 @@ def pattern_spans(text: Column, pattern: str, kind: str, base: bool) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"), F.lit(base).alias("base"))
         return F.struct(end.alias("at"), F.when(x["value"].isNull(), acc["spans"]).otherwise(F.array_append(acc["spans"], span)).alias("spans"))
 
-    pieces = F.zip_with(gaps, found, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda acc: acc["spans"])
+    def located(found: Column) -> Column:
+        pieces = F.zip_with(F.split(text, pattern, -1), found, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
+        spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), no_spans().alias("spans")), add, lambda acc: acc["spans"])
+        return F.when(F.size(found) > 0, spans).otherwise(no_spans())
+
+    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
 
 
 def digits(value: Column) -> Column:
@@ -101,15 +117,14 @@ def well_formed(s: Column) -> Column:
 
 
 def candidate_spans(text: Column) -> Column:
-    """Base spans by kind and start, then looser spans that overlap none of them."""
+    """Base spans and looser spans, by kind."""
     text = F.coalesce(text, F.lit(""))
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,base:boolean>>")
 
-    def of(patterns: dict[str, str], base: bool) -> Column:
-        return F.concat(*[F.when(text.rlike(HINTS[k]), pattern_spans(text, patterns[k], k, base)).otherwise(none) for k in KINDS])
+    def of(kind: str) -> Column:
+        strict = F.filter(pattern_spans(text, BASE[kind], kind, True), well_formed)
+        return F.when(may_hold(text, kind), F.concat(strict, pattern_spans(text, LOOSE[kind], kind, False))).otherwise(no_spans())
 
-    strict = F.filter(of(BASE, True), well_formed)
-    return F.concat(strict, of(LOOSE, False))
+    return F.concat(*[of(k) for k in KINDS])
 
 
 def without_overlaps(spans: Column) -> Column:
@@ -172,7 +187,8 @@ def train_span_model(docs: DataFrame, text: str = "text") -> SpanModel:
     at most a few hundred numbers. Without any span the labelers keep their initial trust.
     """
     t = F.coalesce(F.col(text), F.lit(""))
-    spans = docs.select(t.alias("t"), F.explode(candidate_spans(F.col(text))).alias("s"))
+    # The outer form, as Spark puts a filter before a plain explode, which computes the spans once more.
+    spans = docs.select(t.alias("t"), F.explode_outer(candidate_spans(F.col(text))).alias("s")).where("s is not null")
     patterns = spans.select(F.col("s.kind").alias("kind"), votes(F.col("s"), F.col("t")).alias("vote")) \
         .groupBy("kind", "vote").agg(F.count(F.lit(1)).alias("n")).collect()
     spark = docs.sparkSession
@@ -201,7 +217,7 @@ def personal_spans(text: Column, model: SpanModel) -> Column:
                             lambda a, f: a + F.coalesce(F.try_element_at(weights, f), F.lit(0.0)))
         return s["base"] | (score > 0)
 
-    return F.filter(without_overlaps(candidate_spans(text)), accepted)
+    return bound(candidate_spans(text), lambda spans: F.filter(without_overlaps(spans), accepted))
 
 
 def of_kind(spans: Column, kind: str) -> Column:
