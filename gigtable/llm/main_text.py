@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
 
@@ -30,11 +31,19 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "samp small span strike strong sub sup time tt u var wbr td th".split())
 #: Elements never part of the main text; a header belongs to it only inside an article.
 SKIPPED = frozenset("head nav footer aside form button select dialog menu template svg math object audio video canvas".split()) | RAW
-#: Words in a class, id or role that mark the same.
-SKIPPED_NAMES = frozenset("ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent gdpr notice "
-                          "notices alert newsletter subscribe subscription signup login popup modal overlay sidebar menu nav navbar navigation "
-                          "breadcrumb breadcrumbs footer comment comments respond replies disqus share sharing social related "
-                          "recommended complementary contentinfo search widget".split())
+#: Classes, ids and roles that mark adverts, consent notices and discussions, however long these are.
+NOISE_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr newsletter subscribe "
+                        "subscription signup comment comments respond replies disqus".split())
+#: Those that mark menus and side matter, but at times the frame around a whole page.
+SKIPPED_NAMES = NOISE_NAMES | frozenset("banner notice notices alert login popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs "
+                                        "footer share sharing social related recommended complementary contentinfo search widget".split())
+#: Words that may stand beside them in one name: "site-footer" is a footer, but "no-sidebar" no sidebar.
+PLAIN_NAMES = frozenset("site page main global top bottom left right container wrapper wrap box bar block area section list item items link links "
+                        "button buttons inner outer primary secondary post posts article articles story stories entry form text message slot unit".split())
+MAIN_NAMES = frozenset(("main", "main-content", "main_content"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: Text in these says nothing about where the main text is.
+LIGHT = SKIPPED - {"form"} | {"a"}
 CONTAINERS = frozenset("div section ul ol dl table header figure details center fieldset".split())
 #: A start tag of the key ends an open element of the value, up to the nearest container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -43,6 +52,14 @@ SCOPES = CONTAINERS | {"article", "main", "body", "html", "td", "th", "aside", "
 SPREAD = 64
 
 
+@lru_cache(1 << 14)
+def name_marks(name: str) -> tuple[bool, bool]:
+    """Whether a whole class, id or role marks an element to skip, and whether it marks noise."""
+    parts = set(re.split(r"[_-]+", name)) - {""}
+    skipped = parts <= SKIPPED_NAMES | PLAIN_NAMES and not SKIPPED_NAMES.isdisjoint(parts)
+    return skipped, skipped and not NOISE_NAMES.isdisjoint(parts)
+
+
 @dataclass
 class Element:
     tag: str
@@ -50,6 +67,10 @@ class Element:
     article: bool
     main: bool
     first_block: int
+    number: int = 0  #: of its start tag, if the element is marked to be skipped
+    light: bool = False
+    weight: int = 0  #: characters in it that are not light
+    core: bool = False  #: holds the main element, or an article with the page's heading
     parts: list[str] = field(default_factory=list)  #: hashes of children and texts
 
 
@@ -68,12 +89,14 @@ class Page:
         return "\n".join(b[0] for b in self.blocks)
 
 
-def read_page(html: str, templates: frozenset[int] = frozenset()) -> Page:
+def read_page(html: str, templates: frozenset[int] = frozenset(), spared: frozenset[int] | None = None) -> Page:
     """Parse a page, leaving out containers whose hash is in ``templates``.
 
-    Broken markup is read as browsers do: missing end tags are implied, stray ones ignored.
+    Broken markup is read as browsers do: missing end tags are implied, stray ones ignored. An element marked as
+    menu, notice and the like stays if it holds the main element, an article with the page's heading, or most of the page's text.
+    Such elements show only at the end; then the page is read again with the numbers of their start tags in ``spared``.
     """
-    page, words = Page(), []
+    page, words, number, central = Page(), [], 0, set()
     stack = [Element("", False, False, False, 0)]
 
     def flush() -> None:
@@ -89,6 +112,10 @@ def read_page(html: str, templates: frozenset[int] = frozenset()) -> Page:
         done = stack.pop()
         digest = int.from_bytes(blake2b("\0".join(done.parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
         stack[-1].parts.append(f"{done.tag}:{digest}")
+        stack[-1].weight += done.weight
+        stack[-1].core |= done.core
+        if done.number:
+            central.add((done.number, done.weight, done.core))
         # Plain paragraphs may recur in articles; outside them they are as likely to be template.
         if not done.skipped and (done.tag in CONTAINERS or done.tag == "p" and not done.article) and len(page.blocks) > done.first_block:
             page.containers.add(digest)
@@ -109,6 +136,8 @@ def read_page(html: str, templates: frozenset[int] = frozenset()) -> Page:
         at, (slash, tag, attributes, text) = m.end(), m.groups()
         if text is not None:
             stack[-1].parts.append(text)
+            if not stack[-1].light:
+                stack[-1].weight += len(text.strip())
             if not stack[-1].skipped:
                 words.append(unescape(text))
             continue
@@ -132,16 +161,24 @@ def read_page(html: str, templates: frozenset[int] = frozenset()) -> Page:
         if tag in ENDS:
             close_open(ENDS[tag], SCOPES - ENDS[tag])
         above = stack[-1]
-        named = {w for x in MARKED.findall(attributes) for w in re.split(r"[\s_-]+", "".join(x).lower())} if "=" in attributes else set()
-        skipped = above.skipped or tag in SKIPPED or (tag == "header" and not above.article) or \
-            (tag not in ("html", "body", "main") and not SKIPPED_NAMES.isdisjoint(named))
-        stack.append(Element(tag, skipped, above.article or tag == "article", above.main or tag == "main" or "main" in named, len(page.blocks)))
+        number += 1
+        named = {w for x in MARKED.findall(attributes) for w in "".join(x).lower().split()} if "=" in attributes else set()
+        marks = [] if tag in HEADINGS or tag in ("html", "body", "main") else [name_marks(w) for w in named]
+        marked = tag in SKIPPED or (tag == "header" and not above.article) or any(m[0] for m in marks)
+        main = tag == "main" or not MAIN_NAMES.isdisjoint(named)
+        stack.append(Element(tag, above.skipped or marked and number not in (spared or ()), above.article or tag == "article", above.main or main,
+                             len(page.blocks), number if marked else 0, above.light or tag in LIGHT or any(m[1] for m in marks),
+                             core=tag == "main" or tag == "h1" and above.article))
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(html, at)
             at = end.start() if end else len(html)
     while len(stack) > 1:
         close()
     flush()
+    if spared is None:
+        spared = frozenset(n for n, weight, core in central if core or 2 * weight > stack[0].weight)
+        if spared:
+            return read_page(html, templates, spared)
     return page
 
 

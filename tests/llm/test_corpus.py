@@ -165,6 +165,19 @@ def test_site_templates_go_and_copied_articles_stay(spark):
     assert got[3] == "story 3 & more text" and got[110] == "copied & more text" and got[200] == got[201] == ""
 
 
+@pytest.mark.parametrize("html, want", [
+    ('<div class="content no-sidebar"><p>The story.</div>', "The story."),
+    ('<article class="post comment-open"><p>The story.</article>', "The story."),
+    ('<h2 id="related-work">Related work</h2><p>The story.', "Related work\nThe story."),
+    ('<body><form action="/"><nav>menu</nav><h1>Title</h1><p>The story.</form></body>', "Title\nThe story."),
+    ('<div class="widget"><main>Short.</main></div><div class="site-footer">Imprint and much more</div>', "Short."),
+    ('<div class="cookie-notice">We use cookies, and say so at length.</div><p>The story.<form>Your name</form>', "The story."),
+])
+def test_frames_around_the_story_stay(html, want):
+    # Made-up pages whose story stands in elements named or used like side matter.
+    assert main_text.read_page(html).text() == want
+
+
 def test_stages_keep_columns_and_empty_tables(spark, docs, odd):
     items = spark.read.parquet(f"{odd}/benchmark.parquet")
     stages = [corpus_stages.known_languages, corpus_stages.one_of_each, lambda d: corpus_stages.without_benchmark(d, items), corpus_stages.redacted]
