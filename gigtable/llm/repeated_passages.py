@@ -2,7 +2,8 @@
 
 Each 100-byte string picks its smallest 32-byte hash as anchor, so equal strings pick the same one
 wherever they stand. Only anchors found more than once are looked at again: their surroundings meet
-per anchor, and the strings in them are told apart by a hash of all 100 bytes.
+per anchor, and the strings in them are told apart by a hash of all 100 bytes. Where very many texts
+share an anchor, no task gathers them: each string's first document is found by a partial aggregate instead.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 
 from gigtable.llm.near_duplicates import whole_parts
 from gigtable.llm.words import _BYTE_VALUES, _powers_to, mix, text_chunks
-from gigtable.sources.tables import read_table
+from gigtable.sources.tables import materialize, read_table
 
 LENGTH, GRAM = 100, 32
 REACH = LENGTH - GRAM + 1  #: grams in a string
+#: An anchor is frequent if it has so many places in this share of the texts. That only decides how its strings are compared.
+FREQUENT, LOOKED_AT = 64, 1 / 16
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -93,6 +96,32 @@ def surroundings(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(cut, "part long, doc_id long, row_key long, start long, around binary")
 
 
+def seen_in_earlier_texts(docs: DataFrame) -> DataFrame:
+    """(row_key, start, end) like ``seen_before``, of the strings whose anchor is in ``frequent``.
+
+    Strings are compared one by one, so that an anchor's places stay dealt over all tasks. All strings
+    of a text that are equal have one anchor, so repeats inside a text show without the others.
+    """
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, key, text, found in zip(*(batch.column(c) for c in ("doc_id", "row_key", "text", "frequent")), strict=True):
+                data = np.frombuffer(text.as_py().encode(), dtype=np.uint8)
+                start, end, anchor = string_runs(data)
+                at = np.flatnonzero(np.repeat(np.isin(anchor, found.values.to_numpy()), end - start))
+                string = gram_hashes(data, LENGTH)[at].view(np.int64)
+                again = np.ones(len(at), dtype=bool)
+                again[np.unique(string, return_index=True)[1]] = False
+                order = doc_id.as_py() if doc_id.is_valid else -(1 << 63)
+                yield pa.RecordBatch.from_arrays([pa.array(string), pa.array(np.full(len(at), order)), pa.array(np.full(len(at), key.as_py())), pa.array(at), pa.array(again)],
+                                                 ["string", "doc_id", "row_key", "start", "again"])
+
+    found = docs.mapInArrow(strings, "string long, doc_id long, row_key long, start long, again boolean")
+    first = found.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("string", "first")
+    later = found.where("not again").join(first, "string").where("doc_id > first")
+    return later.select("row_key", "start").unionByName(found.where("again").select("row_key", "start")) \
+        .withColumn("end", F.col("start") + LENGTH)
+
+
 def seen_before(around: DataFrame) -> DataFrame:
     """(row_key, start, end): runs of bytes covered by strings that also start earlier."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,11 +160,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     null ids come first, and rows of one id don't count as earlier than each other.
     """
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
-    shared = anchor_places(keyed).withColumn("n", F.count(F.lit(1)).over(W.partitionBy("anchor"))).where("n > 1")
-    shared = shared.groupBy("row_key").agg(F.collect_set("anchor").alias("anchors"))
-    # Both joins read the texts dealt by row_key, so Spark shuffles them once.
-    around = surroundings(keyed.join(shared, "row_key").select("doc_id", "row_key", "text", "anchors"))
-    runs = seen_before(around).groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
+    frequent = anchor_places(keyed.sample(LOOKED_AT, seed=1)).groupBy("anchor").count().where(F.col("count") >= FREQUENT)
+    frequent = materialize(frequent.select("anchor", F.lit(True).alias("often")), "frequent_anchors")
+    # Frequent anchors are shared anyway, so their places needn't meet to be counted.
+    places = anchor_places(keyed).join(frequent, "anchor", "left").withColumn("apart", F.when(F.col("often"), F.col("row_key")))
+    shared = places.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("anchor", "apart"))).where("often or n > 1")
+    shared = shared.groupBy("row_key").agg(F.collect_set(F.when(F.col("often").isNull(), F.col("anchor"))).alias("anchors"),
+                                           F.collect_set(F.when(F.col("often"), F.col("anchor"))).alias("frequent"))
+    # All joins read the texts dealt by row_key, so Spark shuffles them once.
+    marked = keyed.join(shared, "row_key").select("doc_id", "row_key", "text", "anchors", "frequent")
+    runs = seen_before(surroundings(marked.where(F.size("anchors") > 0)))
+    if not frequent.isEmpty():
+        runs = runs.unionByName(seen_in_earlier_texts(marked.where(F.size("frequent") > 0)))
+    runs = runs.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -188,7 +188,10 @@ def test_stages_keep_columns_and_empty_tables(spark, docs, odd):
     assert kept.where("doc_id = -4").count() == 1 and kept.where("doc_id = -1").count() == 1
 
 
-def test_repeated_passages_match_a_scan(docs, spark):
+@pytest.mark.parametrize("frequent", [repeated_passages.FREQUENT, 1])
+def test_repeated_passages_match_a_scan(docs, spark, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", frequent)
+    monkeypatch.setattr(repeated_passages, "LOOKED_AT", 1 / 16 if frequent > 1 else 0.5)
     # Texts that repeat themselves, each other, and only just too little (made up).
     more = [(-10, "abc " * 60), (-9, "xy" + "abc " * 30), (-8, "0123456789" * 9 + "abcdefghi"), (-7, "0123456789" * 9 + "abcdefghi")]
     rows = docs.where("doc_id is not null").select("doc_id", "text").distinct().unionByName(spark.createDataFrame(more, "doc_id long, text string"))
@@ -203,3 +206,14 @@ def test_repeated_passages_match_a_scan(docs, spark):
         want.append((doc_id, sum(gone), bytes(x for x, g in zip(data, gone, strict=True) if not g)))
     got = repeated_passages.remove_repeats(rows).collect()
     assert sorted((r["doc_id"], r["n_removed"], bytes(r["kept"])) for r in got) == want
+
+
+def test_no_task_gathers_a_passage_of_many_texts(spark, monkeypatch):
+    # Made-up texts that all hold one passage.
+    passage = "".join(hashlib.sha256(bytes([i])).hexdigest() for i in range(4))
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.sha2(F.col("id").cast("string"), 256), F.lit(passage)).alias("text"))
+    sizes, judge = spark.sparkContext.accumulator(0), repeated_passages.surroundings
+    monkeypatch.setattr(repeated_passages, "surroundings", lambda d: judge(d).withColumn("start", F.udf(lambda x: sizes.add(1) or x, "long")("start")))
+    removed = {r["doc_id"]: r["n_removed"] for r in repeated_passages.remove_repeats(rows).select("doc_id", "n_removed").collect()}
+    assert removed.pop(0) == 0 and len(removed) == 2999 and min(removed.values()) >= len(passage)
+    assert sizes.value < 3000
