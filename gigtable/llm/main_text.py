@@ -8,6 +8,7 @@ host are left out, along with what its role marks as menu, notice, advert and th
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -64,7 +65,7 @@ def name_marks(name: str) -> tuple[bool, bool]:
 class Element:
     tag: str
     skipped: bool
-    article: bool
+    article: int  #: number of the outermost article around it, or 0
     main: bool
     first_block: int
     number: int = 0  #: of its start tag, if the element is marked to be skipped
@@ -78,12 +79,20 @@ class Element:
 class Page:
     """Text blocks of a page, in order, and the hashes of its containers."""
 
-    blocks: list[tuple[str, bool, bool]] = field(default_factory=list)  #: text, in an article, in the main element
+    #: Text, number of its article, whether it is in the main element, and characters that are not light.
+    blocks: list[tuple[str, int, bool, int]] = field(default_factory=list)
     containers: set[int] = field(default_factory=set)
 
     def text(self) -> str:
-        """The blocks of the articles; without any, of the main element; else all."""
-        for place in (1, 2):
+        """The blocks of the articles, if one of them is at least as long as all text outside; else of the main element; else all.
+
+        Shorter articles are teasers beside a story. Links don't count for the length.
+        """
+        lengths: Counter[int] = Counter()
+        for _, article, _, length in self.blocks:
+            lengths[article] += length
+        outside = lengths.pop(0, 0)
+        for place in (1, 2) if max(lengths.values(), default=0) >= outside else (2,):
             if chosen := [b[0] for b in self.blocks if b[place]]:
                 return "\n".join(chosen)
         return "\n".join(b[0] for b in self.blocks)
@@ -96,15 +105,17 @@ def read_page(html: str, templates: frozenset[int] = frozenset(), spared: frozen
     menu, notice and the like stays if it holds the main element, an article with the page's heading, or most of the page's text.
     Such elements show only at the end; then the page is read again with the numbers of their start tags in ``spared``.
     """
-    page, words, number, central = Page(), [], 0, set()
-    stack = [Element("", False, False, False, 0)]
+    page, words, number, central, length = Page(), [], 0, set(), 0
+    stack = [Element("", False, 0, False, 0)]
 
     def flush() -> None:
+        nonlocal length
         if words:
             text = " ".join("".join(words).split())
             words.clear()
             if text:
-                page.blocks.append((text, stack[-1].article, stack[-1].main))
+                page.blocks.append((text, stack[-1].article, stack[-1].main, length))
+            length = 0
 
     def close() -> None:
         if stack[-1].tag not in INLINE:
@@ -140,6 +151,7 @@ def read_page(html: str, templates: frozenset[int] = frozenset(), spared: frozen
                 stack[-1].weight += len(text.strip())
             if not stack[-1].skipped:
                 words.append(unescape(text))
+                length += 0 if stack[-1].light else len(text.strip())
             continue
         if tag is None:
             continue
@@ -166,9 +178,9 @@ def read_page(html: str, templates: frozenset[int] = frozenset(), spared: frozen
         marks = [] if tag in HEADINGS or tag in ("html", "body", "main") else [name_marks(w) for w in named]
         marked = tag in SKIPPED or (tag == "header" and not above.article) or any(m[0] for m in marks)
         main = tag == "main" or not MAIN_NAMES.isdisjoint(named)
-        stack.append(Element(tag, above.skipped or marked and number not in (spared or ()), above.article or tag == "article", above.main or main,
+        stack.append(Element(tag, above.skipped or marked and number not in (spared or ()), above.article or (number if tag == "article" else 0), above.main or main,
                              len(page.blocks), number if marked else 0, above.light or tag in LIGHT or any(m[1] for m in marks),
-                             core=tag == "main" or tag == "h1" and above.article))
+                             core=tag == "main" or tag == "h1" and above.article > 0))
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.I).search(html, at)
             at = end.start() if end else len(html)
@@ -217,7 +229,7 @@ def extract_main_text(pages: DataFrame, least_pages: int = 10, least_share: floa
     """``pages`` (with url and html) with the main ``text`` of each page instead of ``html``.
 
     Blocks come in page order, one per line; white space inside a block is one space, character
-    references are decoded. The text of articles counts, else that of the main element, else all. Null or empty
+    references are decoded. The text of articles counts if they are more than teasers, else that of the main element, else all. Null or empty
     html gives an empty text; pages without host share one, repeated rows stay, and an existing
     column ``text`` is replaced.
     """

@@ -178,6 +178,15 @@ def test_frames_around_the_story_stay(html, want):
     assert main_text.read_page(html).text() == want
 
 
+@pytest.mark.parametrize("tag", ["main", "div"])
+def test_teaser_articles_do_not_replace_the_story(tag):
+    # Made-up page: the story stands in no article, teasers of others do.
+    teasers = "".join(f'<article class="card"><a href="/{i}">Other story {i}</a><p>Read on</article>' for i in range(9))
+    text = main_text.read_page(f"<{tag}><p>The story itself, longer than each teaser.</{tag}>{teasers}").text()
+    assert text.startswith("The story itself") and ("Other" in text) == (tag == "div")
+    assert main_text.read_page("<p>Imprint<article><p>The story itself.</article>").text() == "The story itself."
+
+
 def test_stages_keep_columns_and_empty_tables(spark, docs, odd):
     items = spark.read.parquet(f"{odd}/benchmark.parquet")
     stages = [corpus_stages.known_languages, corpus_stages.one_of_each, lambda d: corpus_stages.without_benchmark(d, items), corpus_stages.redacted]
