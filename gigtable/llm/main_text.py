@@ -50,8 +50,6 @@ CONTAINERS = frozenset("div section ul ol dl table header figure details center
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = CONTAINERS | {"article", "main", "body", "html", "td", "th", "aside", "nav", "footer", "blockquote"}
 
-SPREAD = 64
-
 
 @lru_cache(1 << 14)
 def name_marks(name: str) -> tuple[bool, bool]:
@@ -200,32 +198,28 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.R
             yield batch.slice(i, rows)
 
 
-def site_templates(pages: DataFrame, least_pages: int, least_share: float) -> DataFrame:
-    """(host, templates): hashes of containers found on many different pages of a host.
+def page_templates(pages: DataFrame, least_pages: int) -> DataFrame:
+    """(_page, templates): the hashes of a page's containers that stand on ``least_pages`` different pages of its host or more.
 
-    Pages with the same main text count once, so a copied article is no template. As a template
-    needs ``least_share`` of its host's pages, a host has only a few times as many as one page has containers.
+    Pages with the same main text count once, so a copied article is no template. Templates are rows
+    that meet the containers of the pages, so a host may have any number of them.
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             rows = []
-            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+            for key, host, html in zip(*(batch.column(c).to_pylist() for c in ("_page", "host", "html")), strict=True):
                 page = read_page(html or "")
                 text = int.from_bytes(blake2b(page.text().encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
-                rows.append({"host": host, "text": text, "containers": [None, *sorted(page.containers)]})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("text", pa.int64()), ("containers", pa.list_(pa.int64()))]))
+                rows.append({"_page": key, "host": host, "text": text, "containers": sorted(page.containers)})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("_page", pa.int64()), ("host", pa.string()), ("text", pa.int64()), ("containers", pa.list_(pa.int64()))]))
 
-    found = pages.select("host", "html").mapInArrow(hashes, "host string, text long, containers array<long>")
-    # The null container stands for the page itself, so one count gives both numbers.
-    counts = found.select("host", "text", F.explode("containers").alias("container")).distinct() \
-        .groupBy("host", "container").agg(F.count(F.lit(1)).alias("n"))
-    counts = materialize(counts, "containers")
-    sizes = counts.where("container is null").select("host", F.col("n").alias("pages"))
-    return counts.where(F.col("container").isNotNull() & (F.col("n") >= least_pages)).join(sizes, "host") \
-        .where(F.col("n") >= least_share * F.col("pages")).groupBy("host").agg(F.collect_list("container").alias("templates"))
+    found = pages.select("_page", "host", "html").mapInArrow(hashes, "_page long, host string, text long, containers array<long>")
+    found = materialize(found.select("_page", "host", "text", F.explode("containers").alias("container")), "containers")
+    templates = found.select("host", "text", "container").distinct().groupBy("host", "container").count().where(F.col("count") >= least_pages)
+    return found.join(templates, ["host", "container"]).groupBy("_page").agg(F.collect_set("container").alias("templates"))
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = 10, least_share: float = 0.1) -> DataFrame:
+def extract_main_text(pages: DataFrame, least_pages: int = 10) -> DataFrame:
     """``pages`` (with url and html) with the main ``text`` of each page instead of ``html``.
 
     Blocks come in page order, one per line; white space inside a block is one space, character
@@ -233,8 +227,9 @@ def extract_main_text(pages: DataFrame, least_pages: int = 10, least_share: floa
     html gives an empty text; pages without host share one, repeated rows stay, and an existing
     column ``text`` is replaced.
     """
-    pages = pages.drop(*[c for c in pages.columns if c.lower() in ("text", "host", "templates")]).withColumn("host", url_host(F.col("url")))
-    kept = [f.name for f in pages.schema.fields if f.name not in ("html", "host")]
+    pages = pages.drop(*[c for c in pages.columns if c.lower() in ("text", "host", "templates")]) \
+        .withColumns({"host": url_host(F.col("url")), "_page": F.xxhash64("url", "html")})
+    kept = [f.name for f in pages.schema.fields if f.name not in ("html", "host", "_page")]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -242,10 +237,7 @@ def extract_main_text(pages: DataFrame, least_pages: int = 10, least_share: floa
                      zip(batch.column("html").to_pylist(), batch.column("templates").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], [*kept, "text"])
 
-    # A host may hold most pages: its pages and its templates are dealt over SPREAD parts.
-    templates = site_templates(pages, least_pages, least_share).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    dealt = pages.withColumn("_part", F.pmod(F.xxhash64("url", "html"), F.lit(SPREAD)).cast("int"))
-    marked = dealt.join(templates, ["host", "_part"], "left")
+    marked = pages.join(page_templates(pages, least_pages), "_page", "left")
     return marked.select(*kept, "html", "templates").mapInArrow(extract, pages.select(*kept).schema.add("text", "string"))
 
 

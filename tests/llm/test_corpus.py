@@ -165,6 +165,13 @@ def test_site_templates_go_and_copied_articles_stay(spark):
     assert got[3] == "story 3 & more text" and got[110] == "copied & more text" and got[200] == got[201] == ""
 
 
+def test_templates_on_a_small_share_of_a_host_go(spark):
+    # Made-up pages of one site; 12 of 300 hold the same notice.
+    rows = [(i, f"http://a.example/{i}", f"<body>{'<div>Closed on Monday</div>' * (i < 12)}<p>story {i}") for i in range(300)]
+    got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"story {i}" for i in range(300)}
+
+
 @pytest.mark.parametrize("html, want", [
     ('<div class="content no-sidebar"><p>The story.</div>', "The story."),
     ('<article class="post comment-open"><p>The story.</article>', "The story."),
