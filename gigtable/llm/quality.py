@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigtable.llm.words import NOT_NEWLINE, NOT_SPACE, Texts, Words, mix, split_words, text_chunks
-from gigtable.sources.tables import read_table
+from gigtable.sources.tables import materialize, read_table
 
 BUCKETS = 1 << 14
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -116,7 +116,7 @@ def scored(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     return docs.mapInArrow(score, schema.add("score", "double"))
 
 
-def quality_verdicts(docs: DataFrame, trusted: DataFrame, most_trusted: int = 8192, reject_share: float = 0.002) -> DataFrame:
+def quality_verdicts(docs: DataFrame, trusted: DataFrame, reject_share: float = 0.002) -> DataFrame:
     """doc_id, text statistics, ``score``, ``base_failed`` and ``kept`` of every row of ``docs`` (doc_id, text).
 
     Words stand between white space. word_chars counts their code points, n_symbols the characters
@@ -125,19 +125,19 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, most_trusted: int = 81
     words, or over 30 % of them repeated. A kept document also scores no lower than ``reject_share``
     of the trusted documents do.
 
-    ``trusted`` has the doc_id of documents known to be good. At most ``most_trusted`` of them, those with the lowest hashes,
-    are used: half are counted, half set the threshold. The corpus is counted whole. Without trusted documents only the
+    ``trusted`` has the doc_id of documents known to be good. Half of them, by hash, are counted, the
+    others set the threshold. The corpus is counted whole. Without trusted documents only the
     base rules decide. Null texts are empty; repeated rows are judged alike; no rows give no rows.
     """
     docs = docs.select("doc_id", "text")
-    known = trusted.where("doc_id is not null").select("doc_id", F.xxhash64("doc_id").alias("h")).distinct().orderBy("h").limit(most_trusted)
-    known = F.broadcast(known.select("doc_id", (F.pmod("h", F.lit(2)) == 0).alias("trusted")))
+    known = trusted.where("doc_id is not null").select("doc_id", (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("trusted")).distinct()
     marked = docs.join(known, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    ratios = log_ratios(ngram_counts(marked))
-    held_back = scored(docs.join(known.where("not trusted"), "doc_id", "left_semi"), ratios).where("n_words >= 20")
-    least = held_back.agg(F.percentile("score", F.lit(reject_share))).first()[0]
+    # Scores are written once, so the threshold is found without the texts.
+    scores = materialize(scored(docs, log_ratios(ngram_counts(marked))), "quality_scores")
+    held_back = scores.where("n_words >= 20").join(known.where("not trusted"), "doc_id", "left_semi")
+    least = held_back.agg(F.percentile_approx("score", reject_share, 1_000_000)).first()[0]
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return scored(docs, ratios).withColumn("base_failed", failed) \
+    return scores.withColumn("base_failed", failed) \
         .withColumn("kept", ~failed & (F.col("score") >= F.lit(float("-inf") if least is None else least)))
 
 

@@ -143,6 +143,14 @@ def test_quality_keeps_trusted_and_drops_junk(spark, data_root):
     assert sum(kept(1)) >= 0.98 * len(kept(1)) and sum(kept(0)) <= 0.3 * len(kept(0))
 
 
+def test_every_trusted_document_counts(spark):
+    # Made-up words; a tenth or so of many trusted documents, those with the highest hashes, have their own.
+    kind = F.when(F.col("id") >= 12_000, "c").when(F.xxhash64("id") > int(0.7 * 2**63), "b").otherwise("a")
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *(F.concat(kind, F.lit(str(i))) for i in range(25))).alias("text"))
+    got = quality.quality_verdicts(docs, docs.where("doc_id < 12000")).join(docs, "doc_id").groupBy(F.left("text", F.lit(1)).alias("kind"), "kept").count()
+    assert {(r["kind"], r["kept"]) for r in got.collect()} == {("a", True), ("b", True), ("c", False)}
+
+
 def test_languages_held_out(spark, data_root):
     d = f"{data_root}/sf0.01"
     rows = language.document_languages(spark, d).join(spark.read.parquet(f"{d}/documents.parquet").select("doc_id", "lang"), "doc_id").where("held_out").collect()
