@@ -13,6 +13,7 @@ with their numbers of ids, the bit lengths and the ``bits``. Shards are in order
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -31,15 +32,33 @@ MOST_WORDS = 1 << 19  #: words whose ids a task remembers at once
 
 
 class WordIds(dict):
-    """Ids (little-endian, 32 bits each) of words in UTF-8, encoded when first met."""
+    """Ids of words in UTF-8, encoded when first met, as little-endian numbers of ``width`` bytes.
+
+    It serves tokenizers that lower-case, drop white space, and join ASCII letters with other characters only
+    after an apostrophe. Most new words are then known runs of letters with other punctuation.
+    """
+
+    RUNS = re.compile(rb"[A-Za-z]+|[^A-Za-z]+")
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def pack(self, ids: list[int]) -> bytes:
+        return np.array(ids, dtype=f"<u{self.width}").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha():
+            low = word.lower()
+            ids = self.pack([t.id for t in self.model.tokenize(low.decode())]) if low == word else self[low]
+        elif word.isascii() and b"'" not in word and len(runs := self.RUNS.findall(word)) > 1 and not any(s in word for s in self.special):
+            ids = b"".join([self[r] for r in runs])
+        else:
+            ids = self.pack(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
         if len(self) >= MOST_WORDS:
             self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self[word] = ids
         return ids
 
 
@@ -50,21 +69,22 @@ def word_ids(tokenizer: str) -> WordIds:
 
 
 def encode_words(words: WordIds, text: str) -> bytes:
-    """Ids of ``text`` for a tokenizer that drops white space: those of its words between ASCII white space."""
+    """The ids of ``text``: those of its words between ASCII white space."""
     return b"".join(map(words.__getitem__, text.encode().split()))
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """(doc_id, ids) of every row of ``docs`` (doc_id, text), with ``end_id`` after each document. Null texts are empty."""
+    """(doc_id, width, ids) of every row of ``docs`` (doc_id, text), with ``end_id`` after each document. Null texts are empty."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = word_ids(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        words = word_ids(tokenizer)
+        end = words.pack([end_id])
         for batch in batches:
             for i in range(0, len(batch), 256):
                 part = batch.slice(i, 256)
                 ids = [encode_words(words, t.as_py() or "") + end for t in part.column("text")]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([words.width] * len(ids), pa.int32()), pa.array(ids, pa.binary())], ["doc_id", "width", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, width int, ids binary")
 
 
 def id_counts(encoded: DataFrame) -> DataFrame:
@@ -72,14 +92,14 @@ def id_counts(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for value in batch.column("ids"):
-                found = np.bincount(np.frombuffer(value.as_buffer(), dtype="<u4"), minlength=len(totals))
+            for width, value in zip(batch.column("width"), batch.column("ids"), strict=True):
+                found = np.bincount(np.frombuffer(value.as_py(), dtype=f"<u{width}"), minlength=len(totals))
                 found[:len(totals)] += totals
                 totals = found
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["id", "n"])
 
-    return encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return encoded.select("width", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def code_lengths(counts: np.ndarray, limit: int) -> np.ndarray:
@@ -151,7 +171,7 @@ BLOCKS = "shard int, at long, doc_ids array<long>, n_ids array<long>, lanes bina
 
 
 def coded_blocks(code: Code) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turns a shard's documents (shard, doc_id, ids), in order, into rows of ``BLOCKS``."""
+    """Turns a shard's documents (shard, doc_id, width, ids), in order, into rows of ``BLOCKS``."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, size, shard, docs, held = 0, 0, 0, [], []
 
@@ -164,10 +184,10 @@ def coded_blocks(code: Code) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 ("shard", pa.int32()), ("at", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_ids", pa.list_(pa.int64())), ("lanes", pa.binary()), ("bits", pa.binary())]))
 
         for batch in batches:
-            for number, doc_id, ids in zip(batch.column("shard"), batch.column("doc_id"), batch.column("ids"), strict=True):
+            for number, doc_id, width, ids in zip(*(batch.column(c) for c in ("shard", "doc_id", "width", "ids")), strict=True):
                 shard = number.as_py()
                 docs.append(doc_id.as_py())
-                held.append(np.frombuffer(ids.as_py(), dtype="<u4"))
+                held.append(np.frombuffer(ids.as_py(), dtype=f"<u{width}"))
                 size += len(held[-1])
                 if size >= BLOCK_IDS:
                     yield block()
@@ -181,7 +201,7 @@ def coded_blocks(code: Code) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
     """Write the token ids of ``docs`` (doc_id, text) to the folder ``path``, in ascending order of doc_id.
 
-    ``tokenizer`` is the JSON of a tokenizer that drops white space. ``end_id`` follows each document. Null
+    ``tokenizer`` is the JSON of a tokenizer as ``WordIds`` describes. ``end_id`` follows each document. Null
     texts are empty, null ids come first, and rows of one id are in the order of their token ids. The
     driver holds the counts of the vocabulary, nothing of the documents.
     """
@@ -192,7 +212,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     spark = docs.sparkSession
     codes = pa.table({"id": ids, "length": lengths})
     spark.createDataFrame(codes).write.parquet(f"{path}/codes")
-    shards = encoded.repartitionByRange("doc_id", "ids").sortWithinPartitions("doc_id", "ids").select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
+    shards = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids").select(F.spark_partition_id().alias("shard"), "doc_id", "width", "ids")
     shards.mapInArrow(coded_blocks(Code(ids, lengths)), BLOCKS).write.parquet(f"{path}/blocks")
 
 

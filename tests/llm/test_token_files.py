@@ -29,8 +29,8 @@ def test_words_give_the_ids_of_the_whole_text(tokenizer):
     @settings(max_examples=300, deadline=None)
     @given(st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \t\n\x0b\x0c\r\x1c\x85\xa0 ̈'sΣσéE<|endoftext|>")), max_size=40))
     def check(text):
-        for t in (text, text.replace("x", "<|endoftext|>"), f"ΑΣ {text}'S Σ"):
-            assert encode_words(words, t) == np.array(tokenizer.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        for t in (text, text.replace("x", "<|endoftext|>"), f"ΑΣ {text}'S Σ", f"It's a{text}, (Well-known) 1st <|endoftext|>and b.c"):
+            assert encode_words(words, t) == words.pack(tokenizer.encode(t, add_special_tokens=False).ids)
 
     check()
 
