@@ -8,15 +8,20 @@ out over the whole vocabulary. All arithmetic is on whole numbers.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
 from gigtable.sources.tables import materialize, read_table
 
-#: Letters and everything beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Terms are runs of letters and of everything beyond ASCII; only A-Z are lower-cased. Other bytes become spaces.
+TERM_BYTES = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else b if b >= 128 else 32 for b in range(256))
+MOST_TERMS = 1 << 23  #: occurrences that a task adds up before it sends their counts
 SCALE, PRIOR = 1_000_000_000, 5
 
 
@@ -35,15 +40,54 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 
 
 def term_counts(texts: DataFrame) -> DataFrame:
-    """(lang, term, source, n): occurrences of a term per source; the row of null source has the number of documents that hold it."""
-    terms = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    n_docs = F.aggregate("copies", F.lit(0).cast("long"), lambda a, c: a + c["n"])
-    documents = F.array(F.struct(F.lit(None).cast("string").alias("source"), n_docs.alias("n")))
-    cut = texts.select("lang", "copies", documents.alias("documents"), terms.alias("terms")).withColumn("size", F.size("terms"))
-    # Every occurrence, and after those every different term once, so that texts are cut a single time.
-    each = cut.select("lang", "copies", "documents", "size", F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("at", "term"))
-    weighted = F.inline(F.when(F.col("at") < F.col("size"), F.col("copies")).otherwise(F.col("documents")))
-    return each.select("lang", "term", weighted).groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
+    """(lang, term, source, n): occurrences of a term per source; the row of null source has the number of documents that hold it.
+
+    A task adds up the texts it reads, and sends one row per term with all its counts.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: defaultdict[str, defaultdict[str | None, Counter[bytes]]] = defaultdict(lambda: defaultdict(Counter))
+        read = 0
+        for batch in batches:
+            for lang, text, copies in zip(*(batch.column(c) for c in ("lang", "text", "copies")), strict=True):
+                terms, of_lang, n_docs = text.as_py().encode().translate(TERM_BYTES).split(), totals[lang.as_py()], 0
+                for copy in copies.as_py():
+                    n_docs += copy["n"]
+                    add(of_lang[copy["source"]], terms, copy["n"])
+                add(of_lang[None], set(terms), n_docs)
+                read += len(terms)
+                if read >= MOST_TERMS:
+                    yield from packed(totals)
+                    totals.clear()
+                    read = 0
+        yield from packed(totals)
+
+    sums = texts.mapInArrow(count, "lang string, term string, counts array<struct<source:string,n:long>>")
+    # Dealt by term, the counts are added up where they arrive.
+    return sums.repartition("lang", "term").select("lang", "term", F.inline("counts")).groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
+
+
+def add(total: Counter[bytes], terms: Iterable[bytes], times: int) -> None:
+    if times == 1:
+        total.update(terms)
+    else:
+        total.update({t: n * times for t, n in Counter(terms).items()})
+
+
+def packed(totals: dict[str, dict[str | None, Counter[bytes]]]) -> Iterator[pa.RecordBatch]:
+    """One row per language and term, with its count in each source that has it."""
+    for lang, by_source in totals.items():
+        terms = list(by_source[None])
+        number = {t: i for i, t in enumerate(terms)}
+        term = np.concatenate([np.fromiter(map(number.__getitem__, c), np.int64, len(c)) for c in by_source.values()])
+        n = np.concatenate([np.fromiter(c.values(), np.int64, len(c)) for c in by_source.values()])
+        source = np.repeat(np.arange(len(by_source)), [len(c) for c in by_source.values()])
+        order = np.argsort(term, kind="stable")
+        counts = pa.StructArray.from_arrays([pa.array(list(by_source), pa.string()).take(pa.array(source[order])), pa.array(n[order])], ["source", "n"])
+        ends = np.concatenate(([0], np.cumsum(np.bincount(term, minlength=len(terms)))))
+        for i in range(0, len(terms), 1 << 16):
+            j = min(i + (1 << 16), len(terms))
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * (j - i)), pa.array(terms[i:j], pa.binary()).cast(pa.string()),
+                                              pa.ListArray.from_arrays(pa.array(ends[i:j + 1], pa.int32()), counts)], ["lang", "term", "counts"])
 
 
 def share(n: Column, total: Column, vocabulary: Column) -> Column:
