@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gigtable.llm.columns import packed, unpacked
 from gigtable.llm.contamination import find_contamination
 from gigtable.llm.language import identify_languages, train_language_model
 from gigtable.llm.mixing import mix_sources, mixed_texts
-from gigtable.llm.near_duplicates import near_duplicates
+from gigtable.llm.near_duplicates import near_duplicates, row_digest
 from gigtable.llm.personal_data import find_personal_data, redact
 
+#: The columns that stages work with; all others pass through them packed away.
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def known_languages(docs: DataFrame) -> DataFrame:
     """Documents whose language the model is sure of; null texts and texts without letters go.
@@ -24,7 +28,8 @@ def known_languages(docs: DataFrame) -> DataFrame:
     model = train_language_model(docs)
     if not model.languages:
         return docs
-    return identify_languages(docs, model).where("not rejected").select(*docs.columns)
+    kept = identify_languages(packed(docs, DOCUMENT), model).where("not rejected")
+    return unpacked(kept.drop("lang_pred", "score", "rejected"), docs.columns)
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
@@ -32,25 +37,24 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
     Repeated rows are one document. Documents without words have no duplicates but repeated rows.
     """
-    key = F.xxhash64("doc_id", "text")
-    kept = near_duplicates(docs.select("doc_id", "text")).where("row_key = first").select(F.col("row_key").alias("_key")).distinct()
-    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    kept = near_duplicates(docs.select("doc_id", "text")).where("row_key = first").select(F.col("row_key").alias("key")).distinct()
+    keyed = packed(docs, DOCUMENT).withColumn("key", row_digest())
+    return unpacked(keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).drop("key"), docs.columns)
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold no passage of a benchmark item. Null texts stay."""
-    key = F.md5("text")
-    found = find_contamination(docs.select(key.alias("_key"), "text"), items).where("contaminated").select("_key").distinct()
-    return docs.withColumn("_key", key).join(found, "_key", "left_anti").select(*docs.columns)
+    found = find_contamination(docs.select(F.md5("text").alias("key"), "text"), items).where("contaminated").select("key").distinct()
+    return unpacked(packed(docs, DOCUMENT).withColumn("key", F.md5("text")).join(found, "key", "left_anti").drop("key"), docs.columns)
 
 
 def redacted(docs: DataFrame) -> DataFrame:
     """All documents, with personal data replaced by its kind; n_chars is that of the new text."""
-    found = find_personal_data(docs, out="_spans")
-    clean = found.withColumn("text", redact(F.col("text"), F.col("_spans")))
+    found = find_personal_data(packed(docs, DOCUMENT))
+    clean = found.withColumn("text", redact(F.col("text"), F.col("spans"))).drop("spans")
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast("long"))
-    return clean.select(*docs.columns)
+    return unpacked(clean, docs.columns)
 
 
 def training_mix(docs: DataFrame) -> DataFrame:

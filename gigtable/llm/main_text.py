@@ -22,16 +22,22 @@ from pyspark.sql import functions as F
 from gigtable.llm.url_rules import url_host
 from gigtable.sources.tables import materialize, read_table
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)""", re.S)
-MARKED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: An attribute as browsers read it: quotes delimit a value only right after the equals sign, and only if they are closed.
+ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*+))?+"""
+TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{ATTRIBUTE})*+)>|<[!?][^>]*>|([^<]+|<)""", re.S)
+ATTRIBUTES = re.compile(ATTRIBUTE)
+NAMING = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
-                   "samp small span strike strong sub sup time tt u var wbr td th".split())
+                   "samp small span strike strong sub sup time tt u var wbr td th "
+                   "math maction merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup "
+                   "mtable mtd mtext mtr munder munderover semantics annotation annotation-xml".split())
 #: Elements never part of the main text; a header belongs to it only inside an article.
-SKIPPED = frozenset("head nav footer aside form button select dialog menu template svg math object audio video canvas".split()) | RAW
+SKIPPED = frozenset("head nav footer aside form button select dialog menu template svg object audio video canvas "
+                    "annotation annotation-xml".split()) | RAW
 #: Classes, ids and roles that mark adverts, consent notices and discussions, however long these are.
 NOISE_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr newsletter subscribe "
                         "subscription signup comment comments respond replies disqus".split())
@@ -172,7 +178,7 @@ def read_page(html: str, templates: frozenset[int] = frozenset(), spared: frozen
             close_open(ENDS[tag], SCOPES - ENDS[tag])
         above = stack[-1]
         number += 1
-        named = {w for x in MARKED.findall(attributes) for w in "".join(x).lower().split()} if "=" in attributes else set()
+        named = {w for x in ATTRIBUTES.findall(attributes) if (m := NAMING.fullmatch(x)) for w in "".join(filter(None, m.groups())).lower().split()} if "=" in attributes else set()
         marks = [] if tag in HEADINGS or tag in ("html", "body", "main") else [name_marks(w) for w in named]
         marked = tag in SKIPPED or (tag == "header" and not above.article) or any(m[0] for m in marks)
         main = tag == "main" or not MAIN_NAMES.isdisjoint(named)

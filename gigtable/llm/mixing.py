@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from gigtable.llm.columns import packed, unpacked
 from gigtable.sources.tables import materialize, read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -84,10 +85,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
     Only thin rows are shuffled: a source's documents are dealt into shards of about ``shard_words``
     words by a hash, and each shard's quota is a cut in the order of its hashes, which the documents
-    then look up. No text moves, and a source with most of the corpus is many shards.
+    then look up in a join with one row per shard. A source with most of the corpus is many shards.
     """
     new = ("size", "source_size", "target", "taken")
-    keyed = docs.drop(*[c for c in docs.columns if c.lower() in new]) \
+    columns = [c for c in docs.columns if c.lower() not in new]
+    keyed = packed(docs.select(*[f"`{c}`" for c in columns]), ("doc_id", "text", "source")) \
         .withColumn("size", n_words(F.col("text"))).withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text"))
     thin = materialize(keyed.groupBy("source", "_key").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows")),
                        "mix-sizes")
@@ -116,12 +118,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         .where((F.col("start") <= F.col("rest")) & (F.col("rest") < F.col("start") + F.col("words"))) \
         .select("source_no", "shard", "full", F.col("_key").alias("cut"),
                 F.floor((F.col("rest") - F.col("start")) / F.col("rows")).alias("part"))
-    columns = [F.col(c) for c in keyed.columns] + ["source_size", "target", "source_no", "shard"]
-    placed = sharded(keyed, columns).join(cuts, ["source_no", "shard"], "left")
+    placed = sharded(keyed, [F.col(c) for c in keyed.columns] + ["source_size", "target", "source_no", "shard"]).join(cuts, ["source_no", "shard"], "left")
     more = F.when(F.col("_key") < F.col("cut"), F.col("size")).when(F.col("_key") == F.col("cut"), F.least("part", "size")).otherwise(0)
     taken = F.coalesce(F.when(F.col("full") < passes, F.col("full") * F.col("size") + more),
                        F.coalesce("full", F.lit(passes)) * F.col("size"))
-    return placed.withColumn("taken", taken.cast("long")).drop("_key", "source_no", "shard", "cut", "part", "full")
+    mixed = placed.withColumn("taken", taken.cast("long"))
+    return unpacked(mixed.select("doc_id", "text", "source", "others", *new), columns)
 
 
 def first_words(text: Column, n: Column) -> Column:

@@ -13,7 +13,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigtable.llm.words import PLAIN_WORD, Texts, mix, split_words, text_chunks
@@ -252,6 +252,11 @@ def _runs(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     return i[first], np.split(j, first[1:])
 
 
+def row_digest() -> Column:
+    """128 bits of a document's id and text."""
+    return F.md5(F.concat_ws("\n", F.col("doc_id").cast("string"), F.concat(F.lit("="), "text")))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id, row_key, class_id, n_links, copies and ``first`` of every row of ``docs`` (doc_id, text).
 
@@ -261,7 +266,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     shingle. Null texts and texts without words are similar to nothing and form a class each.
     Repeated rows are copies; null ids are passed over unless a class has no other.
     """
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    keyed = docs.select("doc_id", row_digest().alias("row_key"), "text")
     rows = materialize(set_summaries(keyed), "summaries")
     sets = rows.where("set is not null").groupBy("set").agg(
         F.count(F.lit(1)).alias("copies"), F.first("mins").alias("mins"),

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from gigtable.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
+RUN = 256  #: see ``running``
+END = (1 << 31) - 1  #: beyond any text
+PIECE = 1024  #: characters; long texts are redacted piece by piece
 
 #: Strict patterns. Possessive runs and look-behinds only save retries inside a run that has failed.
 BASE = {
@@ -64,7 +67,22 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def no_spans() -> Column:
-    return F.array().cast("array<struct<kind:string,start:int,end:int,value:string,base:boolean>>")
+    return F.array().cast("array<struct<kind:string,start:int,end:int,value:string,base:boolean,before:string>>")
+
+
+def running(values: Column, none: int, step: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``values`` (integers, at least one), ``step`` over all before it; ``none`` is what it gives for no values.
+
+    Arrays are copied as they grow, so long ones are worked off in runs of ``RUN``, which keeps the time in proportion.
+    """
+    def scan(xs: Column, first: Column) -> Column:
+        start = F.struct(first.cast("int").alias("now"), F.array().cast("array<int>").alias("past"))
+        return F.aggregate(xs, start, lambda acc, x: F.struct(step(acc["now"], x).alias("now"), F.array_append(acc["past"], acc["now"]).alias("past")), lambda acc: acc["past"])
+
+    runs = lambda v: F.transform(F.sequence(F.lit(0), F.floor((F.size(v) - 1) / RUN).cast("int")), lambda i: F.slice(v, i * RUN + 1, RUN))
+    whole = lambda rs: F.transform(rs, lambda r: F.aggregate(r, F.lit(none), lambda a, x: step(a, x)))
+    joined = lambda rs: bound(scan(whole(rs), F.lit(none)), lambda firsts: F.flatten(F.zip_with(rs, firsts, scan)))
+    return bound(bound(values, runs), joined)
 
 
 def may_hold(text: Column, kind: str) -> Column:
@@ -77,19 +95,20 @@ def may_hold(text: Column, kind: str) -> Column:
 
 
 def pattern_spans(text: Column, pattern: str, kind: str, base: bool) -> Column:
-    """All leftmost, non-overlapping matches: kind, start, end (code points, end exclusive), value, base."""
+    """All leftmost, non-overlapping matches: kind, start, end (code points, end exclusive), value, base, and up to
+    30 characters before the value, but none of the match before it."""
+    def spans(found: Column, gaps: Column) -> Column:
+        sizes = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda g, v: F.length(g) + F.length(v))
 
-    def add(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["value"]), F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"), F.lit(base).alias("base"))
-        return F.struct(end.alias("at"), F.when(x["value"].isNull(), acc["spans"]).otherwise(F.array_append(acc["spans"], span)).alias("spans"))
+        def span(v: Column, i: Column, starts: Column) -> Column:
+            gap = F.get(gaps, i)
+            start = F.get(starts, i) + F.length(gap)
+            return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(v)).alias("end"), v.alias("value"),
+                            F.lit(base).alias("base"), F.right(gap, F.lit(30)).alias("before"))
 
-    def located(found: Column) -> Column:
-        pieces = F.zip_with(F.split(text, pattern, -1), found, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-        spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), no_spans().alias("spans")), add, lambda acc: acc["spans"])
-        return F.when(F.size(found) > 0, spans).otherwise(no_spans())
+        return bound(running(sizes, 0, lambda a, b: a + b), lambda starts: F.transform(found, lambda v, i: span(v, i, starts)))
 
+    located = lambda found: F.when(F.size(found) > 0, bound(F.split(text, pattern, -1), lambda gaps: spans(found, gaps))).otherwise(no_spans())
     return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
 
 
@@ -129,18 +148,24 @@ def candidate_spans(text: Column) -> Column:
 
 def without_overlaps(spans: Column) -> Column:
     """The base spans, and the looser ones that touch no base span."""
-    return F.filter(spans, lambda s: s["base"] | ~F.exists(
-        spans, lambda b: b["base"] & (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    def judged(line: Column) -> Column:
+        """``line`` is sorted by start, so only the furthest end before a span and the next start after it matter."""
+        ends = running(F.transform(line, lambda s: F.when(s["base"], s["end"]).otherwise(-1)), -1, F.greatest)
+        starts = F.reverse(running(F.reverse(F.transform(line, lambda s: F.when(s["base"], s["start"]).otherwise(END))), END, F.least))
+        return bound(ends, lambda past: bound(starts, lambda ahead: F.filter(
+            line, lambda s, i: s["base"] | ((F.get(past, i) <= s["start"]) & (F.get(ahead, i) >= s["end"])))))
+
+    mixed = F.exists(spans, lambda s: s["base"]) & F.exists(spans, lambda s: ~s["base"])
+    return F.when(mixed, bound(F.array_sort(spans, lambda a, b: a["start"] - b["start"]), judged)).otherwise(spans)
 
 
-def votes(s: Column, text: Column) -> Column:
+def votes(s: Column) -> Column:
     """What format, gazetteer and context say on a span: 1 for, -1 against, 0 nothing."""
-    before = F.substring(text, F.greatest(s["start"] - 29, F.lit(1)), F.least(s["start"], F.lit(30)))
     by_kind = lambda patterns, x: F.coalesce(*[F.when(s["kind"] == k, x.rlike(patterns[k])) for k in KINDS])
     return F.array(
         F.when(s["base"], 1).when((s["kind"] == "card") & ~passes_luhn(digits(s["value"])), -1).otherwise(0),
         F.when(by_kind(GAZETTEER, s["value"]), 1).otherwise(-1),
-        F.when(by_kind(CUES, before), 1).when(before.rlike(COUNTER_CUES), -1).otherwise(0)).cast("array<int>")
+        F.when(by_kind(CUES, s["before"]), 1).when(s["before"].rlike(COUNTER_CUES), -1).otherwise(0)).cast("array<int>")
 
 
 def features(kind: Column, vote: Column) -> Column:
@@ -186,10 +211,9 @@ def train_span_model(docs: DataFrame, text: str = "text") -> SpanModel:
     Spans are reduced to counts per kind and vote pattern before anything moves, so the driver gets
     at most a few hundred numbers. Without any span the labelers keep their initial trust.
     """
-    t = F.coalesce(F.col(text), F.lit(""))
     # The outer form, as Spark puts a filter before a plain explode, which computes the spans once more.
-    spans = docs.select(t.alias("t"), F.explode_outer(candidate_spans(F.col(text))).alias("s")).where("s is not null")
-    patterns = spans.select(F.col("s.kind").alias("kind"), votes(F.col("s"), F.col("t")).alias("vote")) \
+    spans = docs.select(F.explode_outer(candidate_spans(F.col(text))).alias("s")).where("s is not null")
+    patterns = spans.select(F.col("s.kind").alias("kind"), votes(F.col("s")).alias("vote")) \
         .groupBy("kind", "vote").agg(F.count(F.lit(1)).alias("n")).collect()
     spark = docs.sparkSession
     table = spark.createDataFrame([tuple(r) for r in patterns], "kind string, vote array<int>, n long")
@@ -210,14 +234,14 @@ def _logit(p: float) -> float:
 def personal_spans(text: Column, model: SpanModel) -> Column:
     """Spans of personal data in ``text``: every base span, and looser ones that the model accepts."""
     weights = F.create_map(*[F.lit(x) for kv in (model.weights or {"": 0.0}).items() for x in kv])
-    t = F.coalesce(text, F.lit(""))
 
     def accepted(s: Column) -> Column:
-        score = F.aggregate(features(s["kind"], votes(s, t)), F.lit(_logit(model.prior)),
+        score = F.aggregate(features(s["kind"], votes(s)), F.lit(_logit(model.prior)),
                             lambda a, f: a + F.coalesce(F.try_element_at(weights, f), F.lit(0.0)))
         return s["base"] | (score > 0)
 
-    return bound(candidate_spans(text), lambda spans: F.filter(without_overlaps(spans), accepted))
+    plain = lambda s: F.struct(*[s[c].alias(c) for c in ("kind", "start", "end", "value", "base")])
+    return bound(candidate_spans(text), lambda spans: F.transform(F.filter(without_overlaps(spans), accepted), plain))
 
 
 def of_kind(spans: Column, kind: str) -> Column:
@@ -243,15 +267,21 @@ def redact(text: Column, spans: Column) -> Column:
     """
     ordered = F.array_sort(spans, lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
 
-    def add(acc: Column, s: Column) -> Column:
-        gap = F.substring(text, acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
-        mark = F.when(s["start"] >= acc["at"], F.concat(gap, F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.array_append(acc["parts"], mark).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate(ordered, start, add, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, clean).otherwise(text)
+    def part(pieces: Column, start: Column, end: Column) -> Column:
+        """The characters from ``start`` to ``end``, looked up in the pieces that hold them."""
+        first = F.floor(start / PIECE).cast("int")
+        held = F.array_join(F.slice(pieces, first + 1, F.floor(end / PIECE).cast("int") - first + 1), "")
+        return F.substring(held, start - first * PIECE + 1, F.greatest(end - start, F.lit(0)))
+
+    def clean(pieces: Column, line: Column, past: Column) -> Column:
+        marked = F.transform(line, lambda s, i: F.when(s["start"] >= F.get(past, i), F.concat(
+            part(pieces, F.get(past, i), s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(""))
+        return F.concat(F.array_join(marked, ""), part(pieces, F.array_max(line["end"]), F.length(text)))
+
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    ends = lambda line: running(line["end"], 0, F.greatest)
+    return F.when(F.size(spans) > 0, bound(ordered, lambda line: bound(ends(line), lambda past: bound(cut, lambda pieces: clean(pieces, line, past))))) \
+        .otherwise(text)
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

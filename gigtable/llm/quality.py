@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from gigtable.llm.words import NOT_NEWLINE, NOT_SPACE, Texts, Words, mix, split_
 from gigtable.sources.tables import materialize, read_table
 
 BUCKETS = 1 << 14
+COUNTED = 1 << 13  #: trusted documents that the model learns from
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -55,25 +57,25 @@ def statistics(texts: Texts, words: Words) -> dict[str, np.ndarray]:
             "n_dup_lines": np.bincount(line_text[again], minlength=n), "n_repeat_words": np.bincount(text[covered], minlength=n)}
 
 
-def ngram_counts(docs: DataFrame) -> DataFrame:
-    """(bucket, corpus, trusted): n-grams of all texts, and of those with ``trusted`` true.
+def ngram_counts(docs: DataFrame, trusted: list[int]) -> DataFrame:
+    """(bucket, corpus, trusted): n-grams of all texts, and of those whose doc_id is in ``trusted``.
 
     Each task adds up its own rows first and sends at most one row per bucket.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, BUCKETS), dtype=np.int64)
+        totals, chosen = np.zeros((2, BUCKETS), dtype=np.int64), pa.array(trusted, pa.int64())
         for batch in batches:
-            trusted = batch.column("trusted").to_numpy(zero_copy_only=False)
+            known = pc.is_in(batch.column("doc_id"), value_set=chosen).to_numpy(zero_copy_only=False)
             for texts in text_chunks(batch.column("text")):
                 text, bucket = ngram_buckets(texts, split_words(texts, NOT_SPACE))
                 bucket = bucket.astype(np.int64)
                 totals[0] += np.bincount(bucket, minlength=BUCKETS)
-                totals[1] += np.bincount(bucket[trusted[texts.first:texts.first + len(texts)][text]], minlength=BUCKETS)
+                totals[1] += np.bincount(bucket[known[texts.first:texts.first + len(texts)][text]], minlength=BUCKETS)
         used = np.flatnonzero(totals[0])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[0][used]), pa.array(totals[1][used])],
                                          ["bucket", "corpus", "trusted"])
 
-    counts = docs.select("text", "trusted").mapInArrow(count, "bucket long, corpus long, trusted long")
+    counts = docs.select("doc_id", "text").mapInArrow(count, "bucket long, corpus long, trusted long")
     return counts.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
 
 
@@ -125,16 +127,18 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, reject_share: float =
     words, or over 30 % of them repeated. A kept document also scores no lower than ``reject_share``
     of the trusted documents do.
 
-    ``trusted`` has the doc_id of documents known to be good. Half of them, by hash, are counted, the
-    others set the threshold. The corpus is counted whole. Without trusted documents only the
-    base rules decide. Null texts are empty; repeated rows are judged alike; no rows give no rows.
+    ``trusted`` has the doc_id of documents known to be good. At most ``COUNTED`` of them, half of all if there are fewer,
+    are chosen by hash and counted; all others set the threshold. The corpus is counted whole. Without trusted
+    documents only the base rules decide. Null texts are empty; repeated rows are judged alike; no rows give no rows.
     """
     docs = docs.select("doc_id", "text")
-    known = trusted.where("doc_id is not null").select("doc_id", (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("trusted")).distinct()
-    marked = docs.join(known, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    # Scores are written once, so the threshold is found without the texts.
-    scores = materialize(scored(docs, log_ratios(ngram_counts(marked))), "quality_scores")
-    held_back = scores.where("n_words >= 20").join(known.where("not trusted"), "doc_id", "left_semi")
+    known = trusted.where("doc_id is not null").select("doc_id").distinct()
+    order = F.xxhash64("doc_id", F.lit(5))
+    counted = [r["doc_id"] for r in known.where(order % 2 == 0).orderBy(order, "doc_id").limit(COUNTED).collect()]
+    # Scores are written once, so the threshold is found without the texts, which never move.
+    scores = materialize(scored(docs, log_ratios(ngram_counts(docs, counted))), "quality_scores")
+    sample = docs.sparkSession.createDataFrame([(i,) for i in counted], "doc_id long")
+    held_back = scores.where("n_words >= 20").join(known.join(sample, "doc_id", "left_anti"), "doc_id", "left_semi")
     least = held_back.agg(F.percentile_approx("score", reject_share, 1_000_000)).first()[0]
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return scores.withColumn("base_failed", failed) \

@@ -4,6 +4,7 @@ All texts, personal data and chat turns built here are made up for the tests.
 """
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -87,6 +88,43 @@ def test_personal_data_spans(spark):
     assert rows[2]["spans"] == rows[3]["spans"] == [] and rows[2]["clean"] is None
 
 
+def plain_base_spans(text):
+    """Base spans as (kind, start, end), by plain regular expressions."""
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    number = lambda v: re.sub("[^0-9]", "", v)
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(number(v)) <= 19 and luhn(number(v))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(number(v)) <= 15)}
+    return [(k, m.start(), m.end()) for k, (p, fits) in rules.items() for m in re.finditer(p, text) if fits(m.group())]
+
+
+def plain_redaction(text, spans):
+    out, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            out += [text[at:start], f"[{kind.upper()}]"]
+        at = max(at, end)
+    return "".join(out) + text[at:]
+
+
+def test_spans_of_random_texts_match_plain_patterns(spark):
+    # Made-up texts of pieces that look like personal data, run together at random; one has thousands of spans.
+    rng = random.Random(5)
+    pieces = ["a.b@c-d.org", "10.0.0.1", "999.1.2.3", "4111 1111 1111 1111", "+44 20 7946 0958", "555-123-4567", "1.2.3.4.5.6.7.8", "@", ".", " ", "😀é", "jo (at) corp (dot) com", "7", "x"]
+    texts = ["".join(rng.choice(pieces) + rng.choice(["", " ", "\n"]) for _ in range(n)) for n in [5] * 200 + [600] * 5]
+    texts.append(" ".join(f"é 10.{i % 256}.{i // 256}.7" for i in range(50_000)))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.find_personal_data(df).withColumn("clean", personal_data.redact(F.col("text"), F.col("spans")))
+    for r in found.collect():
+        spans = [(s["kind"], s["start"], s["end"], s["base"]) for s in r["spans"]]
+        base = [s[:3] for s in spans if s[3]]
+        assert base == plain_base_spans(r["text"])
+        assert all(r["text"][s["start"]:s["end"]] == s["value"] for s in r["spans"])
+        assert not any(b[1] < s[2] and s[1] < b[2] for s in spans if not s[3] for b in base)
+        assert r["clean"] == plain_redaction(r["text"], [s[:3] for s in spans])
+
+
 def test_near_duplicates_match_all_pairs(docs):
     rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
     sets = []
@@ -187,6 +225,12 @@ def test_templates_on_a_small_share_of_a_host_go(spark):
     ('<body><form action="/"><nav>menu</nav><h1>Title</h1><p>The story.</form></body>', "Title\nThe story."),
     ('<div class="widget"><main>Short.</main></div><div class="site-footer">Imprint and much more</div>', "Short."),
     ('<div class="cookie-notice">We use cookies, and say so at length.</div><p>The story.<form>Your name</form>', "The story."),
+    # Broken attributes: an apostrophe in a plain value, a doubled quote, a quote never closed; and a formula.
+    ("<p title=don't>The story. It's good.</p><p>More.", "The story. It's good.\nMore."),
+    ('<p class="a"">The story.', "The story."),
+    ('<p class="a>The story.', "The story."),
+    ('<p title="1 > 0" data-x=\'class="ad"\'>The story.', "The story."),
+    ("<p>Let <math><semantics><mi>x</mi><annotation>\\x</annotation></semantics></math> be 1.", "Let x be 1."),
 ])
 def test_frames_around_the_story_stay(html, want):
     # Made-up pages whose story stands in elements named or used like side matter.
@@ -202,12 +246,20 @@ def test_teaser_articles_do_not_replace_the_story(tag):
     assert main_text.read_page("<p>Imprint<article><p>The story itself.</article>").text() == "The story itself."
 
 
+#: Names that the operators use themselves, on columns they must carry along.
+CLASHES = ["score", "shard", "part", "cut", "full", "_key", "_spans", "key", "spans", "others", "Rejected", "source_no"]
+
+
 def test_stages_keep_columns_and_empty_tables(spark, docs, odd):
     items = spark.read.parquet(f"{odd}/benchmark.parquet")
+    mark = F.concat(F.col("doc_id").cast("string"), F.lit("!"))
+    more = docs.withColumns({c: mark for c in CLASHES})
     stages = [corpus_stages.known_languages, corpus_stages.one_of_each, lambda d: corpus_stages.without_benchmark(d, items), corpus_stages.redacted]
-    for stage in stages:
-        assert stage(docs.limit(0)).columns == docs.columns
+    for stage in [*stages, corpus_stages.training_mix]:
         assert stage(docs.limit(0)).count() == 0
+        kept = stage(more)
+        assert kept.columns[:len(more.columns)] == more.columns and (stage is corpus_stages.training_mix or kept.columns == more.columns)
+        assert kept.count() > 0 and kept.where(F.concat_ws(",", *CLASHES) != F.concat_ws(",", *[mark] * len(CLASHES))).count() == 0
     kept = corpus_stages.one_of_each(docs)
     assert kept.where("doc_id = -4").count() == 1 and kept.where("doc_id = -1").count() == 1
 
