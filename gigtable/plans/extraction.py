@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigtable.operators import html
-from gigtable.sources.tables import read_table
+from gigtable.operators import html, selectors
+from gigtable.plans.preset import EVENT_PAGE, RAW_FIELDS
+from gigtable.sources.tables import materialize, read_table
 
 # Specification of the agenda site's detail pages as plain data: the page title, the event
 # block's schema.org microdata, and the first paragraph of the description.
@@ -47,3 +48,17 @@ def extract_by_site(pages: DataFrame, specs: Mapping[str, dict]) -> DataFrame:
 
 def configurable_page_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_by_site(read_table(spark, tables_dir, "detail_pages"), SITE_SPECS)
+
+
+def learned_page_selectors(spark: SparkSession, tables_dir: str, known_until: str = "2024-05-01 00:00:00") -> DataFrame:
+    """The raw fields of newer event pages, found where they stood on older ones.
+
+    The values known of pages fetched before ``known_until`` (UTC) teach where each field stands. The learnt places are
+    written as a table, and all later pages are read with that table alone.
+    """
+    pages = read_table(spark, tables_dir, "detail_pages").where("http_status = 200 and html is not null")
+    fetched, split = F.col("fetched_at"), F.lit(f"{known_until}+00:00").cast("timestamp")
+    known = html.extract_fields(pages.where(fetched < split).withColumn("page", F.col("html")), EVENT_PAGE, keep=("page",)) \
+        .where("error is null").withColumnRenamed("page", "html")
+    learnt = materialize(selectors.learn_places(known, RAW_FIELDS, digits=("capacity",)), "page_selectors")
+    return selectors.extract_places(pages.where(fetched >= split), learnt, RAW_FIELDS, digits=("capacity",))
