@@ -93,6 +93,21 @@ def tokenize_names(c: Column, deleted: str = LINEUP_DELETED, separator: str = LI
     return F.array_remove(F.transform(parts, lambda x: F.trim(x)), "")
 
 
+# A separator word as a whole word; ',' and '|-|' separate anywhere.
+LINEUP_WHOLE_SEPARATOR = r"(?<=^|[ ,])(?:VS\.?|EN|B2B)(?=$|[ ,])"
+
+
+def lineup_parts(c: Column, deleted: str = LINEUP_DELETED) -> Column:
+    """Line-up text -> the upper-case texts between its separators, in order.
+
+    Unlike in ``tokenize_names`` a separator word counts only as a whole word, and '|-|' separates too.
+    """
+    t = F.upper(F.regexp_replace(F.regexp_replace(c, deleted, ""), r"\(.*?\)", ""))
+    t = F.replace(F.regexp_replace(t, r"[ \t\n\x0B\f\r]+", " "), F.lit("|-|"), F.lit(","))
+    parts = F.split(F.regexp_replace(t, LINEUP_WHOLE_SEPARATOR, ","), ",", -1)
+    return F.array_remove(F.transform(parts, lambda x: F.trim(x)), "")
+
+
 def title_words(c: Column) -> Column:
     """Non-empty pieces of a name split on runs of spaces."""
     return F.array_remove(F.split(c, " +", -1), "")

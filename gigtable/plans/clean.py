@@ -104,7 +104,7 @@ def attach_canonical_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coordinates_and_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return featured_rows(raw_listings(spark, tables_dir)).select(
-        _raw("latitude"), _raw("longitude"), _raw("capacity"), "Latitude", "Longitude", "Capacity")
+        "raw_latitude", "raw_longitude", "raw_capacity", "Latitude", "Longitude", "Capacity")
 
 
 def status_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ EDITIONS_SQL = "SELECT t_start AS start_date, t_year AS year, Edition FROM clean
 LABELS_SQL = "SELECT t_location AS location, t_address AS address, LocationLabel, Address FROM clean"
 VENUE_LOOKUP_SQL = "SELECT DISTINCT Address, VenueName FROM clean WHERE Address IS NOT NULL"
 ATTACHED_VENUES_SQL = "SELECT t_location AS location, t_address AS address, Address, VenueName FROM clean"
-TYPED_NUMBERS_SQL = ("SELECT t_latitude AS latitude, t_longitude AS longitude, t_capacity AS capacity, "
+TYPED_NUMBERS_SQL = ("SELECT t_latitude AS raw_latitude, t_longitude AS raw_longitude, t_capacity AS raw_capacity, "
                      "Latitude, Longitude, Capacity FROM clean")
 FLAGS_SQL = "SELECT t_state AS state, IsSoldOut, IsCancelled FROM clean"
 PRICES_SQL = "SELECT t_price AS price, PricePresale, PriceDoor FROM clean"

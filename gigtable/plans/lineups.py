@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gigtable.operators import stats
-from gigtable.plans.clean import clean_events
+from gigtable.functions.text import lineup_parts
+from gigtable.operators import segmentation, stats
+from gigtable.plans.clean import clean_events, kept_rows, raw_listings
+from gigtable.sources.tables import materialize
 
 
 def performer_rows(clean: DataFrame) -> DataFrame:
@@ -28,6 +30,26 @@ def performer_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return appearances(clean_events(spark, tables_dir))
 
 
+def whole_names(lineups: DataFrame) -> DataFrame:
+    """``lineups`` (raw_lineup, never NULL) with ``performers``: whole names, also where a separator is missing or stands in a name.
+
+    Parts between separators are cut only where that is likelier by how often the names occur in all line-ups.
+    """
+    rows = lineups.withColumn("parts", lineup_parts(F.col("raw_lineup")))
+    cuts = materialize(segmentation.cut_joined_names(rows.select(F.explode("parts").alias("part"))), "cut_names")
+    parts = rows.distinct().select("raw_lineup", F.posexplode("parts").alias("at", "part")).join(cuts, "part", "left")
+    # Most line-ups have no part to cut and keep their parts; only the others are put together again.
+    changed = parts.groupBy("raw_lineup").agg(
+        F.flatten(F.array_sort(F.collect_list(F.struct("at", F.coalesce("names", F.array("part")).alias("names"))))["names"]).alias("cut"),
+        F.count("names").alias("n_cut")).where("n_cut > 0").select("raw_lineup", "cut")
+    return rows.join(changed, "raw_lineup", "left").select(*lineups.columns, F.coalesce("cut", "parts").alias("performers"))
+
+
+def whole_lineup_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept = kept_rows(raw_listings(spark, tables_dir)).where("lineup is not null")
+    return whole_names(kept.select(F.col("lineup").alias("raw_lineup")))
+
+
 def top_performers(spark: SparkSession, tables_dir: str, top: int = 25) -> DataFrame:
     totals = performer_rows(clean_events(spark, tables_dir)).groupBy("performer").agg(F.count(F.lit(1)).alias("events"))
     return stats.global_top(totals, [F.desc("events"), F.asc("performer")], top).select("rank", "performer", "events")

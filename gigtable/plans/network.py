@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigtable.functions import text
-from gigtable.operators import graph, similarity
-from gigtable.plans.clean import clean_events, featured_rows, raw_listings
+from gigtable.operators import graph, similarity, spatial
+from gigtable.plans.clean import clean_events, featured_rows, inside_city_box, raw_listings
+from gigtable.plans.preset import SITE
 
 
 def co_billed_pairs(spark: SparkSession, tables_dir: str, min_events: int = 2) -> DataFrame:
@@ -70,3 +71,11 @@ def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = names.withColumn("_w", text.title_words(F.col("EventName")))
     pairs = similarity.similar_pairs(words, "Edition", "EventName", "_w", 4, 5)
     return pairs.select("Edition", F.col("key_a").alias("name_a"), F.col("key_b").alias("name_b"), "jaccard")
+
+
+def event_hotspots(spark: SparkSession, tables_dir: str, near_m: float = 400, least: int = 5) -> DataFrame:
+    """Where venues cluster in the city: each place with its events, and the dense area that it belongs to."""
+    events = inside_city_box(spark, tables_dir).groupBy(F.struct("Latitude", "Longitude").alias("point")).agg(F.count(F.lit(1)).alias("events"))
+    areas = spatial.density_clusters(events, near_m, least, SITE.city.lat_high)
+    return events.join(areas, "point").select("point.Latitude", "point.Longitude", "events", "is_core",
+                                              F.col("area.Latitude").alias("area_latitude"), F.col("area.Longitude").alias("area_longitude"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gigtable.functions import text
+from gigtable.functions.numbers import haversine_m
 from gigtable.operators import stats, venues
 from gigtable.plans.clean import clean_events, clean_listings, featured_rows, raw_listings
 from gigtable.plans.preset import CLEAN_NAMES
@@ -208,6 +209,19 @@ def fill_missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "filled")
 
 
+def venue_coordinate_outliers(spark: SparkSession, tables_dir: str, far_m: float = 1000) -> DataFrame:
+    """Listings more than ``far_m`` metres from the median position of their address, or with impossible coordinates.
+
+    Exact medians merge counts of distinct values, so an address with very many listings stays small.
+    """
+    clean = clean_events(spark, tables_dir).where("Address is not null and Latitude is not null and Longitude is not null")
+    possible = F.col("Latitude").between(-90, 90) & F.col("Longitude").between(-180, 180)
+    centres = clean.where(possible).groupBy("Address").agg(F.median("Latitude").alias("lat"), F.median("Longitude").alias("lon"))
+    distance = F.when(possible, haversine_m(F.col("Latitude"), F.col("Longitude"), F.col("lat"), F.col("lon")))
+    return clean.join(centres, "Address", "left").withColumn("distance_m", distance).where(~possible | (F.col("distance_m") > far_m)).select(
+        "Edition", "EventName", "StartDate", "StartTime", "VenueName", "Address", "Latitude", "Longitude", "distance_m")
+
+
 # ---- reference SQL (DuckDB) over the clean relation of clean.with_clean_sql ----------------
 
 VENUE_EDITION_SUMMARY_SQL = ("SELECT Edition, VenueName, count(*) AS events, min(PriceDoor) AS min_door_price "
@@ -282,3 +296,11 @@ FILLED_COORDINATES_SQL = (
     "FROM clean AS c LEFT JOIN known ON known.Address = c.Address AND k = 1) "
     "SELECT Edition, EventName, StartDate, VenueName, Address, CASE WHEN filled THEN la ELSE Latitude END AS Latitude, "
     "CASE WHEN filled THEN lo ELSE Longitude END AS Longitude, filled FROM r")
+COORDINATE_OUTLIERS_SQL = """
+WITH placed AS (SELECT *, Latitude BETWEEN -90 AND 90 AND Longitude BETWEEN -180 AND 180 AS possible FROM clean
+                WHERE Address IS NOT NULL AND Latitude IS NOT NULL AND Longitude IS NOT NULL),
+centres AS (SELECT Address, median(Latitude) AS lat, median(Longitude) AS lon FROM placed WHERE possible GROUP BY Address),
+far AS (SELECT placed.*, CASE WHEN possible THEN 2 * 6371000 * asin(least(1, sqrt(
+          pow(sin(radians(lat - Latitude) / 2), 2) + cos(radians(Latitude)) * cos(radians(lat)) * pow(sin(radians(lon - Longitude) / 2), 2)))) END AS distance_m
+        FROM placed LEFT JOIN centres USING (Address))
+SELECT Edition, EventName, StartDate, StartTime, VenueName, Address, Latitude, Longitude, distance_m FROM far WHERE NOT possible OR distance_m > 1000"""
