@@ -38,24 +38,32 @@ class WordIds(dict):
     after an apostrophe. Most new words are then known runs of letters with other punctuation.
     """
 
-    RUNS = re.compile(rb"[A-Za-z]+|[^A-Za-z]+")
+    RUNS = re.compile(r"[A-Za-z]+|[^A-Za-z]+")
+    ENDINGS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalpha() and chr(c) != "'")
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.normalize, self.cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
 
     def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, dtype=f"<u{self.width}").tobytes()
+        return b"".join([i.to_bytes(self.width, "little") for i in ids])
 
     def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
         if word.isalpha():
             low = word.lower()
-            ids = self.pack([t.id for t in self.model.tokenize(low.decode())]) if low == word else self[low]
-        elif word.isascii() and b"'" not in word and len(runs := self.RUNS.findall(word)) > 1 and not any(s in word for s in self.special):
-            ids = b"".join([self[r] for r in runs])
+            ids = self.pack([t.id for t in self.model.tokenize(text)]) if low == word else self[low]
+        elif self.special.search(text):
+            ids = self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        elif text != (letters := text.rstrip(self.ENDINGS)) and letters.isalpha():
+            ids = self[letters.encode()] + self[text[len(letters):].encode()]
+        elif word.isascii() and "'" not in text and len(runs := self.RUNS.findall(text)) > 1:
+            ids = b"".join([self[r.encode()] for r in runs])
         else:
-            ids = self.pack(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+            # What the tokenizer does with a text that holds no special token, without keeping track of places.
+            ids = self.pack([t.id for piece, _ in self.cut(self.normalize(text)) for t in self.model.tokenize(piece)])
         if len(self) >= MOST_WORDS:
             self.clear()
         self[word] = ids
