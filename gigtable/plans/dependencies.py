@@ -24,13 +24,13 @@ def least_exceptions(values: DataFrame, tries: Sequence[tuple[int, int, int]]) -
     """
     if not tries:
         return {}
-    each = F.explode(F.from_json(F.lit(str([list(t) for t in tries])), "array<array<int>>"))
-    rows = values.select("one", "two", "given", each.alias("t")).where(F.get("given", F.get("t", F.lit(2))))
+    each = F.posexplode(F.from_json(F.lit(str([list(t) for t in tries])), "array<array<int>>"))
+    rows = values.select("one", "two", "given", each.alias("no", "t")).where(F.get("given", F.get("t", F.lit(2))))
     pick = lambda hashes: F.xxhash64(F.get(hashes, F.get("t", F.lit(0))), F.get(hashes, F.get("t", F.lit(1))))
     value = lambda hashes: F.get(hashes, F.get("t", F.lit(2)))
-    counts = rows.groupBy("t", pick("one").alias("k1"), pick("two").alias("k2"), value("one").alias("v1"), value("two").alias("v2")).agg(F.count(F.lit(1)).alias("n"))
-    groups = counts.groupBy("t", "k1", "k2").agg((F.sum("n") - F.max("n")).alias("left_out"))
-    return {tuple(r["t"]): r["left_out"] for r in groups.groupBy("t").agg(F.sum("left_out").alias("left_out")).collect()}
+    counts = rows.groupBy("no", pick("one").alias("k1"), pick("two").alias("k2"), value("one").alias("v1"), value("two").alias("v2")).agg(F.count(F.lit(1)).alias("n"))
+    groups = counts.groupBy("no", "k1", "k2").agg((F.sum("n") - F.max("n")).alias("left_out"))
+    return {tries[r["no"]]: r["left_out"] for r in groups.groupBy("no").agg(F.sum("left_out").alias("left_out")).collect()}
 
 
 def find_dependencies(df: DataFrame, most_error: float = 0.01) -> DataFrame:
