@@ -96,8 +96,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     known up front and only connected nodes iterate, starting from degree-proportional ranks.
     The edge list (with 1/deg of its source) is checkpointed once, partitioned by source, so an
     iteration moves only the node ranks to the edges and one partial sum per target node.
-    Every ``check_every`` iterations the ranks are checkpointed and iteration stops once no
-    rank moved by more than ``tol`` (relative) since the previous check.
+    Every ``check_every`` iterations the ranks are checkpointed. What is still to come shrinks by
+    ``damping`` with each iteration, so the last move of a rank tells how far it may still be from
+    its limit; iteration stops once that is at most ``tol`` of every rank.
     """
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
     e = _checkpoint(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
@@ -110,14 +111,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         return ids.withColumn("rank", F.lit(None).cast("double"))
     lone = (1 - damping) / (n - damping * d_count)
     base = ((1 - damping) + damping * d_count * lone) / n
-    parts = max(e.sparkSession.sparkContext.defaultParallelism, int(e.rdd.getNumPartitions()))
     weighted = _checkpoint(e.join(deg, "u").select("u", "v", (F.lit(1.0) / F.col("deg")).alias("w"))
-                           .repartition(parts, "u"))
+                           .repartition("u"))
     total_deg = deg.agg(F.sum("deg")).first()[0]
     spread = 1.0 - d_count * lone - (n - d_count) * base
     ranks = deg.select(F.col("u").alias("id"), (F.lit(base) + F.lit(spread) * F.col("deg") / F.lit(total_deg)).alias("rank"))
     checked = _checkpoint(ranks)
     ranks = checked
+    still = damping ** check_every / (1 - damping ** check_every)
     step = 0
     while True:
         step += 1
@@ -130,7 +131,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             moved = ranks.join(checked.withColumnRenamed("rank", "_old"), "id") \
                 .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
             checked = ranks
-            if moved is None or moved < tol:
+            if moved is None or moved * still <= tol:
                 break
     lonely = ids.join(deg, ids["id"] == deg["u"], "left_anti").withColumn("rank", F.lit(lone))
     return ranks.select("id", "rank").unionByName(lonely)

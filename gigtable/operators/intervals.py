@@ -1,6 +1,6 @@
 """Interval arithmetic over events, without pairing rows.
 
-Both operators reduce rows to counts per (group, instant) before any window, so a group that
+All operators reduce rows to counts per (group, instant) before any window, so a group that
 holds a large share of all rows (a hall hosting many events) is summarised map-side and the
 windows only see one row per distinct instant.
 """
@@ -13,6 +13,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+PIECE = 4096  #: slots written out at a time
+
+
+def _instants(df: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:
+    """(by, _t, _ns, _ne, _started, _ended): intervals that start and end at each instant, and those that did so up to it."""
+    marks = df.select(*by, F.col(end).alias("_t"), F.lit(1).alias("_ne"), F.lit(0).alias("_ns")).unionByName(
+        df.select(*by, F.col(start).alias("_t"), F.lit(0).alias("_ne"), F.lit(1).alias("_ns")))
+    w = Window.partitionBy(*by).orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return marks.groupBy(*by, "_t").agg(F.sum("_ne").alias("_ne"), F.sum("_ns").alias("_ns")) \
+        .withColumns({"_started": F.sum("_ns").over(w), "_ended": F.sum("_ne").over(w)})
+
+
+def overlaps_of_each(df: DataFrame, by: Sequence[str], start: str, end: str, name: str) -> DataFrame:
+    """``df`` with ``name``: how many other rows of its group each row's [start, end) intersects.
+
+    Intervals must be non-empty and no group column NULL. Those that intersect a row's start before its
+    end and don't end by its start, so two look-ups of running counts answer each row.
+    """
+    at = _instants(df, by, start, end)
+    before = at.select(*by, F.col("_t").alias(end), (F.col("_started") - F.col("_ns")).alias("_before"))
+    ended = at.select(*by, F.col("_t").alias(start), "_ended")
+    return df.join(before, [*by, end]).join(ended, [*by, start]) \
+        .select(*[df[c] for c in df.columns], (F.col("_before") - F.col("_ended") - 1).alias(name))
+
 
 def overlapping_pairs(df: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:
     """Number of unordered pairs of rows per group whose [start, end) intervals intersect.
@@ -21,12 +45,7 @@ def overlapping_pairs(df: DataFrame, by: Sequence[str], start: str, end: str) ->
     or before the other starts, so overlaps = n(n-1)/2 - sum over rows j of #{i : end_i <= start_j}.
     """
     by = list(by)
-    marks = df.select(*by, F.col(end).alias("_t"), F.lit(1).alias("_ne"), F.lit(0).alias("_ns")).unionByName(
-        df.select(*by, F.col(start).alias("_t"), F.lit(0).alias("_ne"), F.lit(1).alias("_ns")))
-    events = marks.groupBy(*by, "_t").agg(F.sum("_ne").alias("_ne"), F.sum("_ns").alias("_ns"))
-    w = Window.partitionBy(*by).orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    events = events.withColumn("_ended", F.sum("_ne").over(w))
-    per_group = events.groupBy(*by).agg(
+    per_group = _instants(df, by, start, end).groupBy(*by).agg(
         F.sum("_ns").alias("_n"), F.sum(F.col("_ns") * F.col("_ended")).alias("_apart"))
     pairs = F.shiftright(F.col("_n") * (F.col("_n") - 1), 1) - F.col("_apart")
     return per_group.select(*by, pairs.alias("overlapping_pairs"))
@@ -35,8 +54,9 @@ def overlapping_pairs(df: DataFrame, by: Sequence[str], start: str, end: str) ->
 def running_per_slot(df: DataFrame, by: str, start: str, end: str, slot: int) -> DataFrame:
     """For integer instants, count intervals [start, end) intersecting each slot [k*slot, (k+1)*slot).
 
-    Each interval adds +1 at its first slot and -1 after its last; a per-group running sum over
-    the group's slot range turns those deltas into counts. Returns (by, slot_index, running) for
+    Each interval adds +1 at its first slot and -1 after its last; a running sum over a group's changes
+    gives the count that holds until the next one, and only then are slots written out, in
+    short pieces, so that an interval of centuries needs no long array. Returns (by, slot_index, running) for
     slots with running > 0.
     """
     first = F.floor(F.col(start) / slot)
@@ -44,9 +64,8 @@ def running_per_slot(df: DataFrame, by: str, start: str, end: str, slot: int) ->
     deltas = df.select(by, first.alias("_k"), F.lit(1).alias("_d")).unionByName(
         df.select(by, (last + 1).alias("_k"), F.lit(-1).alias("_d")))
     deltas = deltas.groupBy(by, "_k").agg(F.sum("_d").alias("_d"))
-    grid = deltas.groupBy(by).agg(F.min("_k").alias("_lo"), F.max("_k").alias("_hi")) \
-        .select(by, F.explode(F.sequence("_lo", "_hi")).alias("_k"))
-    w = Window.partitionBy(by).orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = grid.join(deltas, [by, "_k"], "left") \
-        .withColumn("running", F.sum(F.coalesce("_d", F.lit(0))).over(w))
-    return running.where(F.col("running") > 0).select(by, F.col("_k").alias("slot_index"), "running")
+    w = Window.partitionBy(by).orderBy("_k")
+    steps = deltas.withColumns({"running": F.sum("_d").over(w), "_last": F.lead("_k").over(w) - 1}).where("running > 0 and _k <= _last")
+    pieces = steps.select(by, "running", "_last", F.explode(F.sequence("_k", "_last", F.lit(PIECE).cast("long"))).alias("_k"))
+    slots = F.sequence("_k", F.least("_last", F.col("_k") + PIECE - 1))
+    return pieces.select(by, F.explode(slots).alias("slot_index"), "running")

@@ -3,7 +3,7 @@
 For a Jaccard threshold t = num/den, two sets with similarity >= t must share a token among
 the first |x| - ceil(t*|x|) + 1 tokens of each, once every set is sorted by one global token
 order (rarest first). Joining on those prefix tokens finds every qualifying pair; the exact
-similarity then removes the rest. Rare-first prefixes keep the candidate groups small.
+similarity then removes the rest. Rare-first prefixes and joining on the size too keep the candidate groups small.
 """
 
 from __future__ import annotations
@@ -24,13 +24,14 @@ def similar_pairs(df: DataFrame, group: str, key: str, tokens: str, num: int = 4
     ready = ordered.select(group, key, F.transform("_o", lambda s: s["_tok"]).alias("_t"), k.alias("_k"),
                            prefix_len.alias("_p"))
     probes = ready.select(group, key, "_t", "_k", F.explode(F.slice("_t", 1, F.col("_p"))).alias("_tok"))
-    a = probes.select(F.col(group), F.col("_tok"), F.col(key).alias("key_a"), F.col("_t").alias("t_a"), F.col("_k").alias("k_a"))
-    b = probes.select(F.col(group), F.col("_tok"), F.col(key).alias("key_b"), F.col("_t").alias("t_b"), F.col("_k").alias("k_b"))
-    size_ok = (F.lit(den) * F.least("k_a", "k_b") >= F.lit(num) * F.greatest("k_a", "k_b"))
-    cand = a.join(b, [group, "_tok"]).where((F.col("key_a") < F.col("key_b")) & size_ok) \
-        .select(group, "key_a", "key_b", "t_a", "t_b").dropDuplicates([group, "key_a", "key_b"])
-    inter = F.size(F.array_intersect("t_a", "t_b"))
-    union = F.size("t_a") + F.size("t_b") - inter
-    scored = cand.select(group, "key_a", "key_b", inter.alias("_i"), union.alias("_u"))
-    return scored.where(F.lit(den) * F.col("_i") >= F.lit(num) * F.col("_u")).select(
-        group, "key_a", "key_b", (F.col("_i") / F.col("_u")).alias("jaccard"))
+    # The smaller set looks for partners of each size that it can match, so sets of other sizes never meet.
+    a = probes.select(group, "_tok", F.explode(F.sequence(F.col("_k"), F.floor(F.col("_k") * den / num).cast("int"))).alias("_size"),
+                      F.col(key).alias("key_a"), F.col("_t").alias("t_a"))
+    b = probes.select(group, "_tok", F.col("_k").alias("_size"), F.col(key).alias("key_b"), F.col("_t").alias("t_b"))
+    both = F.array_intersect("t_a", "t_b")
+    inter, union = F.size(both), F.size("t_a") + F.size("t_b") - F.size(both)
+    # A pair may meet at several tokens; it counts at the first that both hold.
+    found = a.join(b, [group, "_tok", "_size"]) \
+        .where(((F.size("t_a") < F.size("t_b")) | (F.col("key_a") < F.col("key_b"))) & (F.col("key_a") != F.col("key_b"))) \
+        .where((F.lit(den) * inter >= F.lit(num) * union) & (F.get(both, F.lit(0)) == F.col("_tok")))
+    return found.select(group, F.least("key_a", "key_b").alias("key_a"), F.greatest("key_a", "key_b").alias("key_b"), (inter / union).alias("jaccard"))

@@ -9,6 +9,7 @@ from gigtable.functions import dates
 from gigtable.operators import frames, intervals, spatial
 from gigtable.plans.clean import clean_events
 from gigtable.plans.preset import SITE
+from gigtable.sources.tables import materialize
 
 
 def timed_events(clean: DataFrame) -> DataFrame:
@@ -36,6 +37,21 @@ def venue_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.where(F.col("overlapping_pairs") > 0)
 
 
+def performer_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings of a performer that overlap another of theirs at a different address, with how many those are.
+
+    A booking is a distinct performer, address, start and end. Those at other addresses are all that
+    overlap less those at the same address, so no two bookings are ever paired.
+    """
+    when = ["StartDate", "StartTime", "EndDate", "EndTime"]
+    ev = timed_events(clean_events(spark, tables_dir)).where("Address is not null")
+    booked = materialize(ev.select(F.explode("Lineup").alias("performer"), "Address", *when, "_s", "_e")
+                         .where("performer is not null").distinct(), "bookings")
+    everywhere = intervals.overlaps_of_each(booked, ["performer"], "_s", "_e", "_all")
+    both = intervals.overlaps_of_each(everywhere, ["performer", "Address"], "_s", "_e", "_here")
+    return both.select("performer", "Address", *when, (F.col("_all") - F.col("_here")).alias("clashes")).where("clashes > 0")
+
+
 def venues_within_100m(spark: SparkSession, tables_dir: str, max_m: float = 100.0) -> DataFrame:
     """Distinct canonical venues whose mean positions lie within ``max_m`` metres."""
     box = SITE.city
@@ -43,3 +59,14 @@ def venues_within_100m(spark: SparkSession, tables_dir: str, max_m: float = 100.
     pos = c.groupBy("VenueName").agg(F.avg("Latitude").alias("lat"), F.avg("Longitude").alias("lon"))
     pairs = spatial.pairs_within(pos, "VenueName", "lat", "lon", max_m, max(abs(box.lat_low), abs(box.lat_high)))
     return pairs.select(F.col("a").alias("venue_a"), F.col("b").alias("venue_b"), "distance_m")
+
+
+# ---- reference SQL (DuckDB) over the clean relation of clean.with_clean_sql ----------------
+
+DOUBLE_BOOKINGS_SQL = (
+    "WITH b AS (SELECT DISTINCT unnest(Lineup) AS performer, Address, StartDate, StartTime, EndDate, EndTime FROM clean "
+    "WHERE Address IS NOT NULL AND StartDate IS NOT NULL AND StartTime IS NOT NULL AND EndDate IS NOT NULL "
+    "AND EndTime IS NOT NULL AND EventDurationMin > 0), "
+    "t AS (SELECT *, StartDate + CAST(StartTime AS TIME) AS s, EndDate + CAST(EndTime AS TIME) AS e FROM b) "
+    "SELECT x.performer, x.Address, x.StartDate, x.StartTime, x.EndDate, x.EndTime, count(*) AS clashes FROM t AS x "
+    "JOIN t AS y ON x.performer = y.performer AND x.Address <> y.Address AND x.s < y.e AND y.s < x.e GROUP BY ALL")

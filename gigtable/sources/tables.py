@@ -42,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has written itself in this run."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def read_written(df: DataFrame, path: str) -> DataFrame:
     """The table at ``path``, to which ``df`` was written. Its schema is declared, so a table
     written from no rows reads back as an empty one."""

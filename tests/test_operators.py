@@ -99,6 +99,23 @@ def test_running_per_slot(spark):
     assert got == {("e", 0): 2, ("e", 1): 1, ("e", 2): 1, ("f", 0): 1, ("f", 1): 1}
 
 
+def test_slots_of_a_very_long_interval(spark):
+    # Made-up minutes: an interval of about 1,000 years beside short ones, with a gap before the last.
+    rows = [("e", 0, 60 * 8_766_000), ("e", 60 * 5000, 60 * 5002), ("f", 0, 1), ("f", 60 * 9, 60 * 10)]
+    got = intervals.running_per_slot(spark.createDataFrame(rows, "g string, s long, e long"), "g", "s", "e", 60)
+    assert {(r.g, r.running): r.n for r in got.groupBy("g", "running").agg(F.count_distinct("slot_index").alias("n")).collect()} == {
+        ("e", 1): 8_765_998, ("e", 2): 2, ("f", 1): 2}
+
+
+def test_overlaps_of_each_interval(spark):
+    rng = random.Random(12)
+    rows = [(i, rng.choice("xyz"), s := rng.randrange(0, 300), s + rng.randrange(1, 60)) for i in range(200)]
+    rows += [(200, "x", 10, 20), (201, "x", 10, 20), (202, "x", 20, 30), (203, "alone", 1, 2)]
+    df = spark.createDataFrame(rows, "i long, g string, s long, e long")
+    got = {r.i: r.n for r in intervals.overlaps_of_each(df, ["g"], "s", "e", "n").collect()}
+    assert got == {i: sum(i != j and g == h and s < f and t < e for j, h, t, f in rows) for i, g, s, e in rows}
+
+
 def test_pairs_within_distance(spark):
     rng = random.Random(2)
     pts = [(f"v{i:02d}", 52.3 + rng.random() * 0.004, 4.9 + rng.random() * 0.006) for i in range(60)]

@@ -39,14 +39,17 @@ def test_sample_is_the_same_in_any_partitioning(spark, small):
         spark.conf.set("spark.sql.files.maxPartitionBytes", sizes)
 
 
-def test_retried_upsert_publishes_its_staged_copy(spark, small, tmp_path):
+def test_retried_upsert_publishes_its_staged_copy(spark, small, tmp_path, monkeypatch):
     raw = spark.read.parquet(f"{small}/raw_listings.parquet")
     raw.coalesce(1).write.parquet(f"{tmp_path}/landing")
     cols = [*RAW_FIELDS, "year", "crawled_at"]
     stream = lambda: jobs.landing_stream(spark, f"{tmp_path}/landing", raw.schema)
-    jobs.run_recrawl_upsert(stream(), f"{tmp_path}/store", f"{tmp_path}/first")
+    with monkeypatch.context() as stopped:  # before it could remove the copy
+        stopped.setattr(jobs, "remove_written", lambda spark, path: None)
+        jobs.run_recrawl_upsert(stream(), f"{tmp_path}/store", f"{tmp_path}/first")
     whole = bag(spark.read.parquet(f"{tmp_path}/store").select(*cols))
     # The job stopped after a year's folder was removed; the same batch runs again.
+    assert os.listdir(f"{tmp_path}/first/merged") == ["batch=0"]
     shutil.copytree(f"{tmp_path}/first/merged", f"{tmp_path}/again/merged")
     year = sorted(x for x in os.listdir(f"{tmp_path}/store") if x.startswith("year="))[0]
     shutil.rmtree(f"{tmp_path}/store/{year}")
@@ -54,6 +57,13 @@ def test_retried_upsert_publishes_its_staged_copy(spark, small, tmp_path):
     assert bag(spark.read.parquet(f"{tmp_path}/store").select(*cols)) == whole
 
 
+def test_upsert_leaves_no_staged_copies(spark, small, tmp_path):
+    raw = spark.read.parquet(f"{small}/raw_listings.parquet")
+    raw.repartition(3).write.parquet(f"{tmp_path}/landing")
+    jobs.run_recrawl_upsert(jobs.landing_stream(spark, f"{tmp_path}/landing", raw.schema, 1), f"{tmp_path}/store", f"{tmp_path}/progress")
+    assert os.listdir(f"{tmp_path}/progress/merged") == []
+
+
 def test_event_block_may_be_any_element(spark):
     # Made-up page whose event block is a section.
     page = '<section id="eventinfo"><div class="titlewithnav">Night Walk</div></section>'
