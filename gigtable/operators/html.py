@@ -18,12 +18,13 @@ import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset(("script", "style"))
@@ -152,6 +153,20 @@ class PageSpec:
     scope: Step | None = None
 
 
+@dataclass(frozen=True)
+class Element:
+    """The ``nth`` element of a page (from 1, in document order) with this tag and exactly this attribute value.
+
+    It gives the attribute ``value_attr``, or its text. Names of tags and attributes ignore case.
+    """
+
+    tag: str
+    attr: str
+    attr_value: str
+    nth: int = 1
+    value_attr: str | None = None
+
+
 def _walk(page: _Page, start: int, steps: Sequence[Step]) -> int | None:
     cur = start
     for s in steps:
@@ -211,6 +226,17 @@ def extract_record(html: str | None, spec: PageSpec) -> tuple[str | None, list[s
     return None, out
 
 
+def element_value(page: _Page, e: Element) -> str | None:
+    """What ``e`` gives on ``page``, without spaces around it; None without such an element or attribute."""
+    tag, attr = e.tag.lower(), e.attr.lower()
+    fitting = (i for i in range(len(page.tag)) if page.tag[i] == tag and page.attrs[i].get(attr) == e.attr_value)
+    node = next(islice(fitting, e.nth - 1, None), None)
+    if node is None:
+        return None
+    value = page.text(node) if e.value_attr is None else page.attrs[node].get(e.value_attr.lower())
+    return None if value is None else value.strip(" ")
+
+
 def links(html: str | None, css_class: str, prefix: str) -> list[str]:
     """hrefs of <a> elements whose class attribute is exactly ``css_class`` and whose href
     starts with ``prefix``, in document order, repeats kept."""
@@ -283,6 +309,29 @@ def extract_values(pages: DataFrame, specs: Mapping[str, PageSpec], by: str, kee
     return pages.select(*keep, F.col(by).alias("_by"), F.col(html_col).alias("_html")).mapInArrow(run, schema)
 
 
+def extract_elements(pages: DataFrame, elements: Mapping[str, Sequence[Element]], by: str, keep: Sequence[str],
+                     html_col: str = "html") -> DataFrame:
+    """One row per page: ``keep`` columns and the array ``found``, what each element gives.
+
+    The column ``by`` names the page's entry in ``elements``; a page without an entry gives an empty array, and one
+    without HTML only NULLs.
+    """
+    keep, elements = list(keep), {k: tuple(v) for k, v in elements.items()}
+    schema = StructType(list(pages.select(*keep).schema.fields) + [StructField("found", ArrayType(StringType()))])
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+
+    def run(batches):
+        for b in batches:
+            found = []
+            for site, source in zip(b.column("_by").to_pylist(), b.column("_html").to_pylist()):
+                wanted = elements.get(site, ())
+                page = _Page(source or "") if wanted else None
+                found.append([element_value(page, e) for e in wanted])
+            yield pa.RecordBatch.from_arrays([b.column(k) for k in keep] + [pa.array(found, pa.list_(pa.string()))], schema=arrow_schema)
+
+    return pages.select(*keep, F.col(by).alias("_by"), F.col(html_col).alias("_html")).mapInArrow(run, schema)
+
+
 def extract_links(pages: DataFrame, css_class: str, prefix: str, keep: Sequence[str] = ("page_id", "year"),
                   html_col: str = "html") -> DataFrame:
     """One row per qualifying anchor: ``keep`` columns, 0-based ``pos`` and ``href``."""
