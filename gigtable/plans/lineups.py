@@ -102,47 +102,42 @@ def top_genres_per_edition(spark: SparkSession, tables_dir: str, top: int = 5) -
     return ranked.select("Edition", "rank", "tag", "events")
 
 
+def tag_totals(events: DataFrame, *by: str) -> DataFrame:
+    """(``by``, tag, n): tagged events per group and tag, and in the row without a tag those of the whole group.
+
+    Both counts come from one pass over the events; what follows reads only this short table.
+    """
+    tags = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("Genre"))
+    return events.where(F.size("Genre") > 0).select(*by, F.explode(tags).alias("tag")).groupBy(*by, "tag").agg(F.count(F.lit(1)).alias("n"))
+
+
 def genre_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = clean_events(spark, tables_dir).where(F.col("Edition").isNotNull())
-    tagged = clean.where(F.size("Genre") > 0).groupBy("Edition").agg(F.count(F.lit(1)).alias("tagged"))
-    share = genre_counts(clean).join(tagged, "Edition").withColumn("share", F.col("events") / F.col("tagged"))
-    prev = share.select((F.col("Edition") + 1).alias("Edition"), "tag", F.col("share").alias("_prev"))
-    prev_tagged = tagged.select((F.col("Edition") + 1).alias("Edition"), F.col("tagged").alias("_prev_tagged"))
-    out = share.join(prev, ["Edition", "tag"], "left").join(prev_tagged, "Edition", "left")
-    prev_share = F.when(F.col("_prev_tagged") > 0, F.coalesce(F.col("_prev"), F.lit(0.0)))
-    return out.select("Edition", "tag", "share", prev_share.alias("prev_share")) \
+    totals = tag_totals(clean_events(spark, tables_dir).where(F.col("Edition").isNotNull()), "Edition")
+    edition, year_before = Window.partitionBy("Edition"), Window.partitionBy("tag").orderBy("Edition").rangeBetween(-1, -1)
+    whole = lambda c: F.max(F.when(F.col("tag").isNull(), F.col(c))).over(edition)
+    shares = totals.withColumn("share", F.col("n") / whole("n")).withColumn("before", F.max("share").over(year_before)) \
+        .withColumn("compared", whole("before").isNotNull())
+    return shares.where("tag is not null").select(
+        "Edition", "tag", "share", F.when(F.col("compared"), F.coalesce("before", F.lit(0.0))).alias("prev_share")) \
         .withColumn("delta", F.col("share") - F.col("prev_share"))
 
 
-def _top_tag(counts: DataFrame, key: str) -> DataFrame:
-    # rows per key are already aggregated (one per tag), so this window stays small
-    w = Window.partitionBy(key).orderBy(F.desc("n"), F.asc("tag"))
-    return counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+def top_tags(totals: DataFrame, key: str) -> DataFrame:
+    """(``key``, top_tag, top_tag_events, tagged_events) from ``tag_totals``; the first in order of equally frequent tags."""
+    first = F.min(F.when(F.col("tag").isNotNull(), F.struct((-F.col("n")).alias("n"), "tag")))
+    found = totals.groupBy(key).agg(first.alias("top"), F.max(F.when(F.col("tag").isNull(), F.col("n"))).alias("tagged_events"))
+    return found.select(key, F.col("top.tag").alias("top_tag"), (-F.col("top.n")).alias("top_tag_events"), "tagged_events")
 
 
 def performer_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each performer's most frequent genre tag over the tagged events they played."""
-    c = clean_events(spark, tables_dir).where((F.size("Lineup") > 0) & (F.size("Genre") > 0))
-    rows = c.select(F.array_distinct("Lineup").alias("ps"), F.array_distinct("Genre").alias("ts"))
-    # identical (line-up, tags) rows are counted once with a weight before any explode
-    rows = rows.groupBy("ps", "ts").agg(F.count(F.lit(1)).alias("w"))
-    per_p = rows.select(F.explode("ps").alias("performer"), "ts", "w")
-    tagged = per_p.groupBy("performer").agg(F.sum("w").alias("tagged_events"))
-    pt = per_p.select("performer", F.explode("ts").alias("tag"), "w").groupBy("performer", "tag").agg(F.sum("w").alias("n"))
-    top = _top_tag(pt, "performer")
-    return top.join(tagged, "performer").select(
-        "performer", F.col("tag").alias("top_tag"), F.col("n").alias("top_tag_events"), "tagged_events")
+    played = clean_events(spark, tables_dir).where(F.size("Lineup") > 0).select(F.explode(F.array_distinct("Lineup")).alias("performer"), "Genre")
+    return top_tags(tag_totals(played, "performer"), "performer")
 
 
 def venue_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = clean_events(spark, tables_dir).where(F.col("VenueName").isNotNull() & (F.size("Genre") > 0))
-    tagged = c.groupBy("VenueName").agg(F.count(F.lit(1)).alias("tagged_events"))
-    vt = c.select("VenueName", F.explode(F.array_distinct("Genre")).alias("tag")).groupBy("VenueName", "tag") \
-        .agg(F.count(F.lit(1)).alias("n"))
-    top = _top_tag(vt, "VenueName")
-    return top.join(tagged, "VenueName").select(
-        "VenueName", F.col("tag").alias("top_tag"), F.col("n").alias("top_tag_events"), "tagged_events",
-        (F.col("n") / F.col("tagged_events")).alias("share"))
+    venues = clean_events(spark, tables_dir).where(F.col("VenueName").isNotNull())
+    return top_tags(tag_totals(venues, "VenueName"), "VenueName").withColumn("share", F.col("top_tag_events") / F.col("tagged_events"))
 
 
 def lineup_growth_by_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
