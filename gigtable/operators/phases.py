@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 #: Costs closer than this are equal.
@@ -52,3 +54,6 @@ def share_phases(daily: DataFrame, by: Sequence[str], penalty: float) -> DataFra
 
     keys = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in daily.select(*by).schema.fields)
     return daily.groupBy(*by).applyInPandas(divide, f"{keys}, first_day date, last_day date, n long, share double")
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
