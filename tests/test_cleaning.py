@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from gigtable.plans import clean
@@ -113,3 +114,11 @@ def test_venue_options(spark):
     plain = venues.shortest_per_key(df)
     own = venues.attach_canonical(df, plain, fallback="LocationLabel").collect()
     assert sorted((r.Address or "", r.VenueName or "") for r in own) == [("", "Barn"), ("a", ""), ("a", "Dock"), ("b", "")]
+
+
+@pytest.mark.parametrize("step", [clean.genre_tags])
+def test_columns_differing_in_case_can_be_written(spark, small, tmp_path, step):
+    rows = step(spark, small)
+    rows.write.parquet(f"{tmp_path}/rows")
+    back = rows.sparkSession.read.parquet(f"{tmp_path}/rows")
+    assert back.columns == rows.columns and _sorted(back) == _sorted(rows)
