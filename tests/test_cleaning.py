@@ -116,7 +116,7 @@ def test_venue_options(spark):
     assert sorted((r.Address or "", r.VenueName or "") for r in own) == [("", "Barn"), ("a", ""), ("a", "Dock"), ("b", "")]
 
 
-@pytest.mark.parametrize("step", [clean.genre_tags, clean.lineup_names, clean.attach_canonical_venue])
+@pytest.mark.parametrize("step", [clean.genre_tags, clean.lineup_names, clean.attach_canonical_venue, clean.venue_labels])
 def test_columns_differing_in_case_can_be_written(spark, small, tmp_path, step):
     rows = step(spark, small)
     rows.write.parquet(f"{tmp_path}/rows")
