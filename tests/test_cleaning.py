@@ -116,9 +116,10 @@ def test_venue_options(spark):
     assert sorted((r.Address or "", r.VenueName or "") for r in own) == [("", "Barn"), ("a", ""), ("a", "Dock"), ("b", "")]
 
 
-@pytest.mark.parametrize("step", [clean.genre_tags, clean.lineup_names, clean.attach_canonical_venue, clean.venue_labels])
+@pytest.mark.parametrize("step", [clean.genre_tags, clean.lineup_names, clean.venue_labels, clean.attach_canonical_venue])
 def test_columns_differing_in_case_can_be_written(spark, small, tmp_path, step):
     rows = step(spark, small)
     rows.write.parquet(f"{tmp_path}/rows")
     back = rows.sparkSession.read.parquet(f"{tmp_path}/rows")
     assert back.columns == rows.columns and _sorted(back) == _sorted(rows)
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
