@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gigtable.plans import clean
 from gigtable.plans.preset import CLEAN_NAMES, RAW_FIELDS
+from gigtable.sources.tables import case_sensitive
 
 RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_FIELDS) + ", year int"
 
@@ -123,3 +124,13 @@ def test_columns_differing_in_case_can_be_written(spark, small, tmp_path, step):
     back = rows.sparkSession.read.parquet(f"{tmp_path}/rows")
     assert back.columns == rows.columns and _sorted(back) == _sorted(rows)
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_case_sensitive_session_takes_over_settings(spark):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        own = case_sensitive(spark)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert (own.conf.get("spark.sql.shuffle.partitions"), own.conf.get("spark.sql.caseSensitive")) == ("5", "true")
