@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gigtable.functions.numbers import haversine_m
-from gigtable.operators import graph, intervals, similarity, spatial, stats
+from gigtable.operators import graph, intervals, models, similarity, spatial, stats
 
 
 def test_pair_counts(spark):
@@ -165,3 +165,11 @@ def test_exact_quantiles(spark):
 def test_haversine_known_distance(spark):
     d = spark.range(1).select(haversine_m(F.lit(52.0), F.lit(4.0), F.lit(52.0), F.lit(4.001))).first()[0]
     assert abs(d - 68.46) < 0.1
+
+
+def test_predicted_tags_are_never_broadcast(spark):
+    rows = spark.createDataFrame([(["A", "B"], ["DUB"]), (["B", "A"], ["DUB"]), (["C"], ["TECHNO", "DUB"])], "Lineup array<string>, Genre array<string>")
+    unseen = spark.createDataFrame([(["D"],)], "Lineup array<string>")
+    got = models.predict_tags(models.fit_tag_votes(rows), "DUB", 0.25, rows.select("Lineup").union(unseen))
+    assert sorted(tuple(r) for r in got.collect()) == [(["A", "B"], "DUB", 1.0), (["B", "A"], "DUB", 1.0), (["C"], "DUB", 0.5), (["D"], "DUB", 0.25)]
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
