@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from gigtable.operators import frames
 from gigtable.plans import checks, rawstore, scrape
 from gigtable.plans.clean import clean_events, clean_listings
 from gigtable.plans.preset import CLEAN_NAMES, RAW_FIELDS
@@ -30,10 +31,18 @@ def pages_to_clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written
 
 
-def changed_editions(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The editions whose rows differ between two clean tables, repeated rows counted."""
-    both = old.select(*CLEAN_NAMES, F.lit(1).alias("_n")).unionByName(new.select(*CLEAN_NAMES, F.lit(-1).alias("_n")))
-    return both.groupBy(*CLEAN_NAMES).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0).select("Edition").distinct()
+def changed_editions(old: DataFrame, new: DataFrame) -> list[int | None]:
+    """The editions whose rows differ between two clean tables, repeated rows counted.
+
+    An edition's rows are compared by their number and two sums of 64-bit hashes, so no row is shuffled.
+    """
+    def sums(df: DataFrame, sign: int) -> DataFrame:
+        hashes = [(frames.clean_row_hash(seed).cast("decimal(20,0)") * sign).alias(f"_h{seed}") for seed in (1, 2)]
+        return df.select("Edition", F.lit(sign).alias("_n"), *hashes)
+
+    both = sums(old, 1).unionByName(sums(new, -1))
+    totals = both.groupBy("Edition").agg(*[F.sum(c).alias(c) for c in ("_n", "_h1", "_h2")])
+    return [r["Edition"] for r in totals.where("_n != 0 or _h1 != 0 or _h2 != 0").select("Edition").collect()]
 
 
 def refresh_clean_table(store: DataFrame, crawled: DataFrame, clean_path: str) -> DataFrame:
@@ -47,9 +56,9 @@ def refresh_clean_table(store: DataFrame, crawled: DataFrame, clean_path: str) -
     spark = store.sparkSession
     merged = rawstore.write_merged(store.unionByName(crawled.select(*store.columns)))
     fresh = materialize(clean_listings(merged), "fresh_events")
-    changed = changed_editions(stores.read_clean_table(spark, clean_path), fresh).select(F.col("Edition").alias("_changed"))
-    rows = fresh.join(changed, F.col("Edition").eqNullSafe(F.col("_changed")), "left_semi")
-    stores.replace_editions(materialize(rows, "changed_events"), clean_path)
+    changed = changed_editions(stores.read_clean_table(spark, clean_path), fresh)
+    years = [e for e in changed if e is not None]
+    stores.replace_editions(fresh.where(F.col("Edition").isin(years) | (F.col("Edition").isNull() & F.lit(None in changed))), clean_path)
     return merged
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gigtable.functions import dates
 from gigtable.plans import clean, rawstore, scrape, warehouse
-from gigtable.plans.preset import CLEAN_NAMES, RAW_FIELDS
+from gigtable.plans.preset import CLEAN_COLUMNS, CLEAN_NAMES, RAW_FIELDS
 
 
 def bag(df, cols=None):
@@ -136,3 +136,12 @@ def test_star_schema_keys_stand_for_values(spark, odd):
             pairs[name] |= set(zip(items or [], keys or []))
     for found in pairs.values():
         assert len({v for v, _ in found}) == len({k for _, k in found}) == len(found)
+
+
+def test_changed_editions_count_repeats_and_places_of_values(spark):
+    columns = ", ".join(f"{name} {kind}" for name, kind in CLEAN_COLUMNS)
+    event = lambda edition, **values: tuple({"Edition": edition, "Genre": ["DUB"], "Lineup": ["A"], **values}.get(name) for name, _ in CLEAN_COLUMNS)
+    old = spark.createDataFrame([event(2015), event(2016), event(2017, StartTime="20:00"), event(2018, Genre=["DUB", "A"], Lineup=[]), event(None)], columns)
+    new = spark.createDataFrame([event(2015), event(2016), event(2016), event(2017, EndTime="20:00"), event(2018), event(None, Capacity=1)], columns)
+    assert set(warehouse.changed_editions(old, new)) == {2016, 2017, 2018, None}
+    assert warehouse.changed_editions(old, old) == []
