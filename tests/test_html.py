@@ -1,5 +1,8 @@
 """Extraction from invented agenda and detail pages."""
 
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gigtable.operators import html
@@ -92,3 +95,13 @@ def test_round_trip_through_pages(spark):
     for i, r in enumerate(recs):
         for f in ("name", "start_date", "end_date", "location"):
             assert getattr(out[i], f) == r[f]
+
+
+def test_pages_of_a_batch_are_taken_one_at_a_time():
+    batch = pa.record_batch({"html": ["x" * 100_000] * 100})
+    for texts in (html.in_turn(batch.column("html")), (row["html"] for row in html.rows_in_turn(batch))):
+        tracemalloc.start()
+        length = sum(map(len, texts))
+        _, most = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert length == 10_000_000 and most < 1_000_000
