@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-from gigtable.operators.html import _Page
+from gigtable.operators.html import _Page, in_turn, rows_in_turn
 
 #: Attributes that say what an element is for.
 MARKS = ("id", "class", "itemprop", "property", "name", "title")
@@ -120,7 +120,7 @@ def learn_places(pages: DataFrame, fields: Sequence[str], digits: Sequence[str]
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: Counter[tuple[str, str]] = Counter()
-            for row in batch.to_pylist():
+            for row in rows_in_turn(batch):
                 counts.update(holding_places(row.pop("html"), row, numeric))
             yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in counts], pa.string()), pa.array([p for _, p in counts], pa.string()),
                                               pa.array(list(counts.values()), pa.int64())], ["field", "place", "n"])
@@ -135,7 +135,7 @@ def learn_places(pages: DataFrame, fields: Sequence[str], digits: Sequence[str]
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: Counter[tuple[str, str]] = Counter()
-            for row in batch.to_pylist():
+            for row in rows_in_turn(batch):
                 there = dict(zip(every, values_at(row["html"], every), strict=True))
                 for field, tries in places.items():
                     known = comparable(row[field], field in numeric)
@@ -163,7 +163,7 @@ def extract_places(pages: DataFrame, learnt: DataFrame, fields: Sequence[str], d
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: dict[str, list[str | None]] = {f: [] for f in fields}
-            for html in batch.column("html").to_pylist():
+            for html in in_turn(batch.column("html")):
                 there = dict(zip(every, values_at(html, every), strict=True)) if html is not None else {}
                 for field, values in columns.items():
                     value = next((v for p in lists.get(field, ()) if (v := there.get(p)) is not None), None)
