@@ -217,3 +217,9 @@ def test_venue_address_clusters(spark, odd):
     want = {a: (min(g), len(g)) for g in groups.values() for a in g}
     got = {r.Address: (r.cluster, r.cluster_size) for r in network.venue_address_clusters(spark, odd).collect()}
     assert got == want
+
+
+def test_versions_of_a_listing_are_counted_without_whole_rows(spark, small):
+    plan = reports.duplicate_listings(spark, small)._jdf.queryExecution().executedPlan().toString()
+    by = [line for line in plan.splitlines() if "hashpartitioning(Edition#" in line]
+    assert by and not any("Lineup#" in line for line in by)
