@@ -9,6 +9,7 @@ from gigtable.functions import text
 from gigtable.operators import graph, similarity, spatial
 from gigtable.plans.clean import clean_events, featured_rows, inside_city_box, raw_listings
 from gigtable.plans.preset import SITE
+from gigtable.sources.tables import materialize
 
 
 def co_billed_pairs(spark: SparkSession, tables_dir: str, min_events: int = 2) -> DataFrame:
@@ -66,8 +67,8 @@ def venue_address_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Different event names of one edition whose word sets have Jaccard similarity >= 0.8."""
-    names = clean_events(spark, tables_dir).where(F.col("Edition").isNotNull() & F.col("EventName").isNotNull()) \
-        .select("Edition", "EventName").distinct()
+    names = materialize(clean_events(spark, tables_dir).where(F.col("Edition").isNotNull() & F.col("EventName").isNotNull())
+                        .select("Edition", "EventName").distinct(), "names")
     words = names.withColumn("_w", text.title_words(F.col("EventName")))
     pairs = similarity.similar_pairs(words, "Edition", "EventName", "_w", 4, 5)
     return pairs.select("Edition", F.col("key_a").alias("name_a"), F.col("key_b").alias("name_b"), "jaccard")

@@ -150,6 +150,25 @@ def test_similar_pairs_are_exact_and_complete(spark):
     assert got == want and want
 
 
+def test_similar_pairs_of_long_sets(spark):
+    rng = random.Random(4)
+    vocab = [f"W{i:02d}" for i in range(14)]
+    sets = {f"n{i:03d}": frozenset(rng.sample(vocab, rng.randrange(7, 14))) for i in range(120)}
+    df = spark.createDataFrame([(1, n, sorted(s)) for n, s in sets.items()], "g int, name string, w array<string>")
+    for num, den in ((4, 5), (2, 3)):
+        got = sorted(tuple(r) for r in similarity.similar_pairs(df, "g", "name", "w", num, den).drop("g").collect())
+        assert got == [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in itertools.combinations(sets, 2)
+                       if den * len(sets[a] & sets[b]) >= num * len(sets[a] | sets[b])]
+
+
+def test_many_names_of_few_words(spark):
+    """Comparing all names that share a word would take hundreds of millions of comparisons here."""
+    sets = list(itertools.islice(itertools.combinations([f"W{i:02d}" for i in range(40)], 4), 0, None, 2))
+    rows = [(" ".join(s), list(s)) for s in sets] + [(" ".join(reversed(sets[0])), list(sets[0]))]
+    df = spark.createDataFrame(rows, "name string, w array<string>").withColumn("g", F.lit(1))
+    assert [tuple(r) for r in similarity.similar_pairs(df, "g", "name", "w").collect()] == [(1, "W00 W01 W02 W03", "W03 W02 W01 W00", 1.0)]
+
+
 def test_exact_quantiles(spark):
     rng = random.Random(4)
     rows = [(g, round(rng.random() * 40, 2)) for g in (1, 2) for _ in range(rng.randrange(1, 60))] + [(3, 5.0)]
