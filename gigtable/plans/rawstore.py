@@ -21,11 +21,6 @@ def with_event_key(raw: DataFrame) -> DataFrame:
                             "_k_address": F.trim("address")})
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    return left.join(right, cond).select(left["*"], *[right[c] for c in right.columns if c not in keys])
-
-
 def raw_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every raw record to the CSV store by year and read the whole store back."""
     path = new_location(spark, "raw_store")
@@ -45,14 +40,15 @@ def recrawl_year_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_versions(raw: DataFrame) -> DataFrame:
     """Each event's rows from its most recent crawl, exact repeats collapsed.
 
-    Repeats collapse before the shuffle; the latest crawl time per event is a partial
-    aggregate, joined back on the event key.
+    Of records that differ only in their crawl the last one stands for all, so they collapse before the
+    shuffle. An event is told apart by 128 bits of hash, so that its texts are shuffled once per row.
     """
     cols = RAW_FIELDS + ["year", "crawled_at"]
-    rows = with_event_key(raw.select(*cols).distinct())
-    latest = rows.groupBy(*EVENT_KEY).agg(F.max("crawled_at").alias("_latest"))
-    joined = _null_safe_join(rows, latest, EVENT_KEY)
-    return joined.where(F.col("crawled_at") == F.col("_latest")).select(*cols)
+    rows = with_event_key(raw.groupBy(*RAW_FIELDS, "year").agg(F.max("crawled_at").alias("crawled_at")))
+    hashed = [F.xxhash64(F.lit(seed), *EVENT_KEY, F.array(*[F.isnull(c) for c in EVENT_KEY])) for seed in (1, 2)]
+    keyed = rows.select(*cols, F.struct(*[h.alias(n) for h, n in zip(hashed, "ab", strict=True)]).alias("_event"))
+    latest = keyed.withColumn("_latest", F.max("crawled_at").over(Window.partitionBy("_event")))
+    return latest.where(F.col("crawled_at") == F.col("_latest")).select(*cols)
 
 
 def all_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:

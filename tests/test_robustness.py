@@ -1,5 +1,6 @@
 """Jobs on empty tables, retried batches, and results that must not depend on partitions."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -64,6 +65,21 @@ def test_upsert_leaves_no_staged_copies(spark, small, tmp_path):
     assert os.listdir(f"{tmp_path}/progress/merged") == []
 
 
+def test_latest_versions_take_no_join(spark, small):
+    latest = rawstore.latest_versions(spark.read.parquet(f"{small}/raw_listings.parquet"))
+    assert "Join" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_latest_versions_tell_null_from_empty(spark):
+    # Made-up records: one event without an address, one with an empty one.
+    fields = dict.fromkeys(RAW_FIELDS) | {"name": "Night Walk", "year": 2020}
+    schema = ", ".join(f"{c} string" for c in RAW_FIELDS) + ", year int, crawled_at timestamp"
+    rows = [fields | {"address": a, "state": s, "crawled_at": dt.datetime(2024, 3, day)} for a, s, day in (
+        (None, "open", 1), (None, "open", 2), (None, "full", 2), ("", "open", 1), (" ", "open", 1))]
+    got = rawstore.latest_versions(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((repr(r.address), r.state, r.crawled_at.day) for r in got) == [("' '", "open", 1), ("''", "open", 1), ("None", "full", 2), ("None", "open", 2)]
+
+
 def test_event_block_may_be_any_element(spark):
     # Made-up page whose event block is a section.
     page = '<section id="eventinfo"><div class="titlewithnav">Night Walk</div></section>'
