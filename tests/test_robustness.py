@@ -80,6 +80,14 @@ def test_latest_versions_tell_null_from_empty(spark):
     assert sorted((repr(r.address), r.state, r.crawled_at.day) for r in got) == [("' '", "open", 1), ("''", "open", 1), ("None", "full", 2), ("None", "open", 2)]
 
 
+def test_daily_counts_gather_no_state_in_one_task(spark, small, tmp_path, monkeypatch):
+    raw = spark.read.parquet(f"{small}/raw_listings.parquet")
+    raw.write.parquet(f"{tmp_path}/landing")
+    monkeypatch.setattr(type(raw), "coalesce", None)  # it would run the aggregation of all state in a single task
+    jobs.run_daily_counts(jobs.landing_stream(spark, f"{tmp_path}/landing", raw.schema), f"{tmp_path}/counts", f"{tmp_path}/progress")
+    assert len([f for f in os.listdir(f"{tmp_path}/counts") if f.endswith(".parquet")]) == 1
+
+
 def test_event_block_may_be_any_element(spark):
     # Made-up page whose event block is a section.
     page = '<section id="eventinfo"><div class="titlewithnav">Night Walk</div></section>'
