@@ -192,3 +192,11 @@ def test_predicted_tags_are_never_broadcast(spark):
     got = models.predict_tags(models.fit_tag_votes(rows), "DUB", 0.25, rows.select("Lineup").union(unseen))
     assert sorted(tuple(r) for r in got.collect()) == [(["A", "B"], "DUB", 1.0), (["B", "A"], "DUB", 1.0), (["C"], "DUB", 0.5), (["D"], "DUB", 0.25)]
     assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_training_rows_are_rebalanced(spark, monkeypatch):
+    trained_on = []
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, rows: trained_on.append(rows))
+    rows = "VenueName string, IsSoldOut boolean, StartDate date, PriceDoor double, Capacity int"
+    models.fit_sold_out(spark.createDataFrame([("Dock", True, None, 5.0, 100), (None, False, None, None, None)], rows))
+    assert "REBALANCE_PARTITIONS" in trained_on[0]._jdf.queryExecution().executedPlan().toString()
