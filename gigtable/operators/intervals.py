@@ -1,6 +1,6 @@
 """Interval arithmetic over events, without pairing rows.
 
-All operators reduce rows to counts per (group, instant) before any window, so a group that
+What is counted per group is reduced to counts per (group, instant) before any window, so a group that
 holds a large share of all rows (a hall hosting many events) is summarised map-side and the
 windows only see one row per distinct instant.
 """
@@ -29,13 +29,15 @@ def overlaps_of_each(df: DataFrame, by: Sequence[str], start: str, end: str, nam
     """``df`` with ``name``: how many other rows of its group each row's [start, end) intersects.
 
     Intervals must be non-empty and no group column NULL. Those that intersect a row's start before its
-    end and don't end by its start, so two look-ups of running counts answer each row.
+    end and don't end by its start. So a row leaves a mark at either instant, and running counts over its group's marks
+    answer both. Rows are shuffled by group once, and not again for a finer grouping of the result.
     """
-    at = _instants(df, by, start, end)
-    before = at.select(*by, F.col("_t").alias(end), (F.col("_started") - F.col("_ns")).alias("_before"))
-    ended = at.select(*by, F.col("_t").alias(start), "_ended")
-    return df.join(before, [*by, end]).join(ended, [*by, start]) \
-        .select(*[df[c] for c in df.columns], (F.col("_before") - F.col("_ended") - 1).alias(name))
+    marks = F.array(F.struct((F.col(start) * 2 + 1).alias("_t"), F.lit(False).alias("_ends")), F.struct((F.col(end) * 2).alias("_t"), F.lit(True).alias("_ends")))
+    w = Window.partitionBy(*by).orderBy("_t")
+    seen = F.when(F.col("_ends"), F.count_if(~F.col("_ends")).over(w)).otherwise(-F.count_if("_ends").over(w))
+    # Equal rows have equal counts.
+    each = df.select("*", F.inline(marks)).withColumn("_seen", seen).groupBy(*df.columns).agg(F.sum("_seen").alias("_seen"), F.count_if("_ends").alias("_rows"))
+    return each.select(*df.columns, F.explode(F.array_repeat((F.col("_seen") / F.col("_rows")).cast("long") - 1, F.col("_rows").cast("int"))).alias(name))
 
 
 def overlapping_pairs(df: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:

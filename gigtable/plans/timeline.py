@@ -9,7 +9,6 @@ from gigtable.functions import dates
 from gigtable.operators import frames, intervals, spatial
 from gigtable.plans.clean import clean_events
 from gigtable.plans.preset import SITE
-from gigtable.sources.tables import materialize
 
 
 def timed_events(clean: DataFrame) -> DataFrame:
@@ -43,13 +42,13 @@ def performer_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame
     A booking is a distinct performer, address, start and end. Those at other addresses are all that
     overlap less those at the same address, so no two bookings are ever paired.
     """
-    when = ["StartDate", "StartTime", "EndDate", "EndTime"]
     ev = timed_events(clean_events(spark, tables_dir)).where("Address is not null")
-    booked = materialize(ev.select(F.explode("Lineup").alias("performer"), "Address", *when, "_s", "_e")
-                         .where("performer is not null").distinct(), "bookings")
+    booked = ev.select(F.explode("Lineup").alias("performer"), "Address", "_s", "_e").where("performer is not null").distinct()
     everywhere = intervals.overlaps_of_each(booked, ["performer"], "_s", "_e", "_all")
     both = intervals.overlaps_of_each(everywhere, ["performer", "Address"], "_s", "_e", "_here")
-    return both.select("performer", "Address", *when, (F.col("_all") - F.col("_here")).alias("clashes")).where("clashes > 0")
+    return both.select("performer", "Address", dates.wall_date(F.col("_s")).alias("StartDate"), dates.wall_time(F.col("_s")).alias("StartTime"),
+                       dates.wall_date(F.col("_e")).alias("EndDate"), dates.wall_time(F.col("_e")).alias("EndTime"),
+                       (F.col("_all") - F.col("_here")).alias("clashes")).where("clashes > 0")
 
 
 def venues_within_100m(spark: SparkSession, tables_dir: str, max_m: float = 100.0) -> DataFrame:

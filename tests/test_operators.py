@@ -200,3 +200,10 @@ def test_training_rows_are_rebalanced(spark, monkeypatch):
     rows = "VenueName string, IsSoldOut boolean, StartDate date, PriceDoor double, Capacity int"
     models.fit_sold_out(spark.createDataFrame([("Dock", True, None, 5.0, 100), (None, False, None, None, None)], rows))
     assert "REBALANCE_PARTITIONS" in trained_on[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_overlaps_shuffle_rows_once(spark):
+    df = spark.createDataFrame([("a", "x", 1, 3), ("a", "y", 2, 4)], "g string, h string, s long, e long")
+    both = intervals.overlaps_of_each(intervals.overlaps_of_each(df, ["g"], "s", "e", "n"), ["g", "h"], "s", "e", "m")
+    assert both._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.h, r.n, r.m) for r in both.collect()) == [("x", 1, 0), ("y", 1, 0)]
