@@ -28,33 +28,41 @@ from gigtable.sources.tables import materialize, new_location, read_table
 
 LANE = 64  #: ids between two checkpoints
 BLOCK_IDS = 1 << 18  #: a block ends with the document that reaches this many ids
-MOST_WORDS = 1 << 19  #: words whose ids a task remembers at once
+MOST_WORDS = 1 << 20  #: words whose ids a task remembers at once
 
 
 class WordIds(dict):
     """Ids of words in UTF-8, encoded when first met, as little-endian numbers of ``width`` bytes.
 
     It serves tokenizers that lower-case, drop white space, and join ASCII letters with other characters only
-    after an apostrophe. Most new words are then known runs of letters with other punctuation.
+    after an apostrophe. Most new words are then known runs of letters with other punctuation. What the tokenizer
+    makes of each Latin letter is looked up once, so words of such letters go straight to its model.
     """
 
     RUNS = re.compile(r"[A-Za-z]+|[^A-Za-z]+")
     ENDINGS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalpha() and chr(c) != "'")
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
         self.normalize, self.cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-        self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+        vocabulary = tokenizer.get_vocab_size()
+        self.width = 2 if vocabulary <= 1 << 16 else 4
+        self.packed = [i.to_bytes(self.width, "little") for i in range(vocabulary)]
         self.special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+        pieces = {c: self.cut(self.normalize(chr(c))) for c in range(ord("A"), 0x180) if chr(c).isalpha()}
+        self.letters = {c: found[0][0] for c, found in pieces.items() if len(found) == 1}
+        self.latin = re.compile(f"[{''.join(map(chr, self.letters))}]+")
 
     def pack(self, ids: list[int]) -> bytes:
-        return b"".join([i.to_bytes(self.width, "little") for i in ids])
+        return b"".join([self.packed[i] for i in ids])
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
         if word.isalpha():
             low = word.lower()
-            ids = self.pack([t.id for t in self.model.tokenize(text)]) if low == word else self[low]
+            ids = self.pack([t.id for t in self.tokenize(text)]) if low == word else self[low]
+        elif self.latin.fullmatch(text):
+            ids = self.pack([t.id for t in self.tokenize(text.translate(self.letters))])
         elif self.special.search(text):
             ids = self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         elif text != (letters := text.rstrip(self.ENDINGS)) and letters.isalpha():
@@ -63,7 +71,7 @@ class WordIds(dict):
             ids = b"".join([self[r.encode()] for r in runs])
         else:
             # What the tokenizer does with a text that holds no special token, without keeping track of places.
-            ids = self.pack([t.id for piece, _ in self.cut(self.normalize(text)) for t in self.model.tokenize(piece)])
+            ids = self.pack([t.id for piece, _ in self.cut(self.normalize(text)) for t in self.tokenize(piece)])
         if len(self) >= MOST_WORDS:
             self.clear()
         self[word] = ids

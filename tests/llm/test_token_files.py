@@ -35,6 +35,15 @@ def test_words_give_the_ids_of_the_whole_text(tokenizer):
     check()
 
 
+def test_latin_words_go_straight_to_the_model(tokenizer, monkeypatch):
+    # The lower case of "İ" is two characters, so words with it need the whole tokenizer; so does punctuation.
+    words, latin, other = WordIds(tokenizer), "Élan, ÇA où straße Œuvre ŁÓDŹ ſo! Ŋŉ", "İİ aİb , !"
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in (latin, other)]
+    assert encode_words(words, other) == words.pack(want[1])
+    monkeypatch.setattr(words, "normalize", None)
+    assert encode_words(words, latin) == words.pack(want[0])
+
+
 @pytest.mark.parametrize("n, limit", [(1, 16), (2, 16), (5, 3), (300, 9), (5000, 16)])
 def test_code_is_complete_limited_and_read_back(n, limit):
     rng = np.random.default_rng(n)
