@@ -28,6 +28,16 @@ def item_sets(df: DataFrame, items: str) -> DataFrame:
     return df.where(F.size(F.col(items)) > 0).groupBy(s.alias("items")).agg(F.count(F.lit(1)).alias("w"))
 
 
+def numbered(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct ``items`` sets with a number for each item, and which ``item`` each ``id`` stands for.
+
+    Pairs of numbers take less room than pairs of names, which counts where there are many more pairs than items.
+    """
+    members = _checkpoint(sets.select(F.monotonically_increasing_id().alias("set"), "items")).select("set", F.explode("items").alias("item"))
+    names = _checkpoint(members.select("item").distinct().select(F.monotonically_increasing_id().alias("id"), "item"))
+    return members.join(names, "item").groupBy("set").agg(F.array_sort(F.collect_list("id")).alias("items")), names
+
+
 def pairs_of(items: Column) -> Column:
     """All unordered pairs (a < b) of a sorted, distinct array, as an array of structs."""
     return F.flatten(F.transform(items, lambda a, i: F.transform(
@@ -88,50 +98,51 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return ids.join(e, ids["id"] == e["a"], "left").select("id", F.coalesce("b", "id").alias("component"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 5e-4, check_every: int = 10) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 5e-4, check_every: int = 5) -> DataFrame:
     """(id, rank) of an undirected graph: rank(i) = (1-d)/N + d*(sum of rank(j)/deg(j) over
     neighbours j + S/N), S the rank held by nodes without neighbours; ranks sum to 1.
 
     Nodes without neighbours all share one rank c = (1-d)/(N - d*D) (D of them), so S = D*c is
     known up front and only connected nodes iterate, starting from degree-proportional ranks.
-    The edge list (with 1/deg of its source) is checkpointed once, partitioned by source, so an
-    iteration moves only the node ranks to the edges and one partial sum per target node.
-    Every ``check_every`` iterations the ranks are checkpointed. What is still to come shrinks by
-    ``damping`` with each iteration, so the last move of a rank tells how far it may still be from
-    its limit; iteration stops once that is at most ``tol`` of every rank.
+    Edges go both ways, so Chebyshev's acceleration applies: each step also moves on from the ranks before the
+    last, and the error shrinks by 0.56 a step instead of 0.85. Every node has an edge to itself
+    that carries its last two ranks, so a step reads the edges once, where they lie by source.
+
+    Every ``check_every`` steps the ranks are checkpointed. Iteration stops once no rank misses its own
+    equation by more than ``tol`` of the rank that every node has at least; then all are within ``tol`` of their limits.
     """
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(F.col("u") != F.col("v"))
     e = _checkpoint(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
     deg = _checkpoint(e.groupBy("u").agg(F.count(F.lit(1)).alias("deg")))
     ids = nodes.select("id").distinct()
     counts = ids.join(deg, ids["id"] == deg["u"], "left").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("deg").isNull()).alias("d")).first()
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("deg").isNull()).alias("d"), F.sum("deg").alias("ends")).first()
     n, d_count = counts["n"], counts["d"]
     if n == 0:
         return ids.withColumn("rank", F.lit(None).cast("double"))
     lone = (1 - damping) / (n - damping * d_count)
+    lonely = ids.join(deg, ids["id"] == deg["u"], "left_anti").withColumn("rank", F.lit(lone))
+    if d_count == n:
+        return lonely
     base = ((1 - damping) + damping * d_count * lone) / n
-    weighted = _checkpoint(e.join(deg, "u").select("u", "v", (F.lit(1.0) / F.col("deg")).alias("w"))
-                           .repartition("u"))
-    total_deg = deg.agg(F.sum("deg")).first()[0]
+    own = deg.select("u", F.col("u").alias("v"), F.lit(None).cast("double").alias("w"))
+    weighted = _checkpoint(e.join(deg, "u").select("u", "v", (F.lit(1.0) / F.col("deg")).alias("w")).unionByName(own).repartition("u"))
     spread = 1.0 - d_count * lone - (n - d_count) * base
-    ranks = deg.select(F.col("u").alias("id"), (F.lit(base) + F.lit(spread) * F.col("deg") / F.lit(total_deg)).alias("rank"))
-    checked = _checkpoint(ranks)
-    ranks = checked
-    still = damping ** check_every / (1 - damping ** check_every)
-    step = 0
+    start = F.lit(base) + F.lit(spread) * F.col("deg") / F.lit(counts["ends"])
+    ranks = deg.select(F.col("u").alias("id"), start.alias("rank"), start.alias("before"))
+    step, pace = 0, 1.0
     while True:
         step += 1
-        current = ranks.select(F.col("id").alias("u"), F.col("rank").alias("ru"))
-        contrib = weighted.join(current, "u") \
-            .groupBy("v").agg(F.sum(F.col("ru") * F.col("w")).alias("c"))
-        ranks = contrib.select(F.col("v").alias("id"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"))
+        sums = weighted.join(ranks.withColumnRenamed("id", "u"), "u").groupBy("v").agg(
+            F.coalesce(F.sum(F.col("rank") * F.col("w")), F.lit(0.0)).alias("c"),
+            F.max(F.when(F.col("w").isNull(), F.col("rank"))).alias("last"), F.max(F.when(F.col("w").isNull(), F.col("before"))).alias("older"))
+        due = F.lit(base) + F.lit(damping) * F.col("c")
+        ranks = sums.select(F.col("v").alias("id"), (F.lit(pace) * (due - F.col("older")) + F.col("older")).alias("rank"),
+                            F.col("last").alias("before"), F.abs(due - F.col("last")).alias("miss"))
+        pace = 1 / (1 - damping ** 2 * pace / (2 if step == 1 else 4))
         if step % check_every == 0:
             ranks = _checkpoint(ranks)
-            moved = ranks.join(checked.withColumnRenamed("rank", "_old"), "id") \
-                .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
-            checked = ranks
-            if moved is None or moved * still <= tol:
+            if ranks.agg(F.max("miss")).first()[0] <= tol * base:
                 break
-    lonely = ids.join(deg, ids["id"] == deg["u"], "left_anti").withColumn("rank", F.lit(lone))
-    return ranks.select("id", "rank").unionByName(lonely)
+        ranks = ranks.drop("miss")
+    return ranks.select("id", F.col("before").alias("rank")).unionByName(lonely)

@@ -40,12 +40,10 @@ def performer_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def performer_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of performers in the undirected co-billing graph (every co-billed pair an edge)."""
-    sets = graph.checkpointed(graph.item_sets(clean_events(spark, tables_dir), "Lineup"))
-    nodes = sets.select(F.explode("items").alias("id")).distinct()
+    sets, names = graph.numbered(graph.item_sets(clean_events(spark, tables_dir), "Lineup"))
     edges = sets.select(F.explode(graph.pairs_of(F.col("items"))).alias("p")).select(
         F.col("p.a").alias("src"), F.col("p.b").alias("dst")).distinct()
-    ranks = graph.pagerank(nodes, edges)
-    return ranks.select(F.col("id").alias("performer"), "rank")
+    return graph.pagerank(names, edges).join(names, "id").select(F.col("item").alias("performer"), "rank")
 
 
 def venue_address_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,6 +75,16 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[name] - r[i]) / r[i] < 1e-6
 
 
+def test_pagerank_settles_in_few_steps(spark, monkeypatch):
+    # A made-up star with a long tail, on which plain iteration needs over 40 steps.
+    edges = [(0, i) for i in range(1, 30)] + [(i, i + 1) for i in range(30, 60)] + [(29, 30)]
+    states, keep = [], graph._checkpoint
+    monkeypatch.setattr(graph, "_checkpoint", lambda df: states.append("miss" in df.columns) or keep(df))
+    ranks = graph.pagerank(spark.range(62), spark.createDataFrame(edges, "src long, dst long"))
+    assert abs(sum(r["rank"] for r in ranks.collect()) - 1) < 5e-4
+    assert 5 * sum(states) <= 25
+
+
 def test_overlapping_pairs(spark):
     rng = random.Random(11)
     rows = []
