@@ -34,6 +34,28 @@ def test_dependencies_match_a_plain_search(spark, odd):
     assert {(r[0], r[1]): r[2:] for r in dependencies.find_dependencies(made).collect()}["a", "b"] == (100, 0.01)
 
 
+def listings(spark, n=1500):
+    """Made-up rows: a place has one town but for a few rows, day and place together have one price, most names are rare or NULL."""
+    rows = [(i % 5, i * 7 % 23, (i * 7 % 23) // 4 if i % 97 else 9, (i % 5) * (i * 7 % 23) % 11, f"name {i * i % 701}" if i % 4 else None, i % 89 == 0) for i in range(n)]
+    return spark.createDataFrame(rows, "day int, place int, town int, price int, name string, closed boolean")
+
+
+def test_dependencies_of_common_and_rare_values(spark, monkeypatch):
+    df = listings(spark)
+    monkeypatch.setattr(dependencies, "TOGETHER", 20)
+    got = {(r[0], r[1]): (r[2], round(r[3], 9)) for r in dependencies.find_dependencies(df, 0.05).collect()}
+    assert got == plain_dependencies([tuple(r) for r in df.collect()], df.columns, 0.05)
+    assert {("place", "town"), ("day,place", "price")} <= got.keys()
+
+
+def test_hopeless_tries_end_without_a_shuffle(spark, monkeypatch):
+    counted, whole = [], dependencies.exceptions
+    monkeypatch.setattr(dependencies, "exceptions", lambda values, tries, most: counted.extend(tries) or whole(values, tries, most))
+    dependencies.find_dependencies(listings(spark))
+    assert (0, 1, 3) in counted
+    assert not {(0, 0, 1), (0, 0, 4), (2, 3, 4)} & set(counted)
+
+
 def test_hotspots_match_all_pairs(spark, odd):
     rows = network.event_hotspots(spark, odd).collect()
     places = Counter((r["Latitude"], r["Longitude"]) for r in clean.inside_city_box(spark, odd).collect())
