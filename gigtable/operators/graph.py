@@ -50,9 +50,9 @@ def pair_counts(df: DataFrame, items: str) -> DataFrame:
 
     Work is linear in the pairs each distinct set holds; counts combine map-side.
     """
-    sets = item_sets(df, items)
-    pairs = sets.select(F.explode(pairs_of(F.col("items"))).alias("p"), "w")
-    return pairs.groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b")).agg(F.sum("w").alias("events"))
+    firsts = item_sets(df, items).select("items", "w", F.posexplode("items").alias("i", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("b"), "w")
+    return pairs.groupBy("a", "b").agg(F.sum("w").alias("events"))
 
 
 def star_edges(sets: DataFrame, items: str = "items") -> DataFrame:

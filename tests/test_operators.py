@@ -22,6 +22,12 @@ def test_pair_counts(spark):
     assert got == want
 
 
+def test_pairs_are_made_by_generated_code(spark):
+    df = spark.createDataFrame([(["A", "B", "C"],)], "Lineup array<string>")
+    plan = graph.pair_counts(df, "Lineup")._jdf.queryExecution().executedPlan().toString()
+    assert "transform(" not in plan
+
+
 def union_find(nodes, edges):
     parent = {n: n for n in nodes}
 
